@@ -14,6 +14,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SCRYPT_PATTERN = r"^scrypt\$[0-9]+\$[0-9]+\$[0-9]+\$[0-9a-fA-F]+\$[0-9a-fA-F]+$"
 BCRYPT_PATTERN = r"^\$2[aby]\$"
@@ -35,8 +36,7 @@ def _verify_one(stored: str, password: str) -> bool:
     return hmac.compare_digest(got, key)
 
 
-@F.pandas_udf("boolean")
-def _verify(stored: pd.Series, password: pd.Series) -> pd.Series:
+def _verify_series(stored: pd.Series, password: pd.Series) -> pd.Series:
     out = [None if s is None or p is None else _verify_one(s, p)
            for s, p in zip(stored, password)]
     return pd.Series(out, dtype="boolean")
@@ -44,12 +44,12 @@ def _verify(stored: pd.Series, password: pd.Series) -> pd.Series:
 
 def verify_password(stored_hash: Column, password: Column) -> Column:
     """True when the scrypt hash verifies the password; legacy hashes fail."""
-    return F.coalesce(_verify(F.when(stored_hash.rlike(SCRYPT_PATTERN), stored_hash), password),
+    verify = F.pandas_udf(_verify_series, T.BooleanType())
+    return F.coalesce(verify(F.when(stored_hash.rlike(SCRYPT_PATTERN), stored_hash), password),
                       F.lit(False))
 
 
 def _hash_udf(n: int, r: int, p: int):
-    @F.pandas_udf("string")
     def hash_password(password: pd.Series) -> pd.Series:
         out = []
         for pw in password:
@@ -62,7 +62,7 @@ def _hash_udf(n: int, r: int, p: int):
             out.append(f"scrypt${n}${r}${p}${salt.hex()}${key.hex()}")
         return pd.Series(out, dtype="object")
 
-    return hash_password.asNondeterministic()
+    return F.pandas_udf(hash_password, T.StringType()).asNondeterministic()
 
 
 def hash_password(password: Column, n: int, r: int = 8, p: int = 1) -> Column:

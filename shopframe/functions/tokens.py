@@ -15,6 +15,7 @@ import hmac
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopframe.functions.values import epoch_seconds
 
@@ -22,7 +23,6 @@ from shopframe.functions.values import epoch_seconds
 def _signature_udf(key: str):
     key_bytes = key.encode("utf-8")
 
-    @F.pandas_udf("boolean")
     def signature_matches(signing_input: pd.Series, signature: pd.Series) -> pd.Series:
         cache: dict[str, str] = {}
         out = []
@@ -38,7 +38,7 @@ def _signature_udf(key: str):
             out.append(hmac.compare_digest(expected, sig))
         return pd.Series(out, dtype="boolean")
 
-    return signature_matches
+    return F.pandas_udf(signature_matches, T.BooleanType())
 
 
 def _b64url_json(part: Column) -> Column:
