@@ -84,3 +84,62 @@ def upload_size_quantiles(parts: DataFrame, accuracy: int = 10000) -> DataFrame:
     g = parts.groupBy("mimetype").agg(F.count(F.lit(1)).alias("parts"), q.alias("q"))
     return g.select("mimetype", "parts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB, tables as views under their dump names) for the
+# upload and image reports above, used to test them.
+SCREENED_UPLOADS_SQL = """
+SELECT seq, fieldname, originalname, mimetype, size, reason = 'ok' AS accepted, reason
+FROM (SELECT *, CASE WHEN mimetype IS NULL OR mimetype NOT IN ('image/jpeg', 'image/png') THEN 'bad_type'
+                     WHEN size > 5242880 THEN 'too_large' ELSE 'ok' END AS reason
+      FROM upload_parts)
+"""
+
+UPLOADED_IMAGES_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts FROM http_requests)
+SELECT p.seq, r.ts, p.fieldname, p.originalname, p.mimetype, p.size, p.head,
+       'uploads/' || strftime(r.ts, '%Y-%m-%dT%H:%M:%S.%g') || 'Z' || p.originalname AS stored_path
+FROM upload_parts p LEFT JOIN r USING (seq)
+"""
+
+PRODUCT_IMAGES_SQL = """
+SELECT p._id, p.productImage, s.path IS NOT NULL AS found, s.size, s.mimetype, s.head
+FROM product_docs p LEFT JOIN upload_store s ON s.path = p.productImage
+"""
+
+MISSING_IMAGES_SQL = """
+SELECT _id, productImage, CASE WHEN productImage IS NULL THEN 'no_path' ELSE 'no_file' END AS reason
+FROM product_docs p
+WHERE productImage IS NULL
+   OR NOT EXISTS (SELECT 1 FROM upload_store s WHERE s.path = p.productImage)
+"""
+
+ORPHAN_UPLOADS_SQL = """
+SELECT path, size, mtime FROM upload_store s
+WHERE NOT EXISTS (SELECT 1 FROM product_docs p WHERE p.productImage = s.path)
+"""
+
+CONTENT_MISMATCH_SQL = """
+WITH files AS (
+  SELECT 'store' AS source, path AS ref, mimetype, head FROM upload_store
+  UNION ALL
+  SELECT 'part' AS source, CAST(seq AS VARCHAR) AS ref, mimetype, head FROM upload_parts),
+d AS (
+  SELECT source, ref,
+         CASE WHEN lower(mimetype) = 'image/jpg' THEN 'image/jpeg' ELSE lower(mimetype) END AS declared,
+         CASE WHEN octet_length(head) = 0 THEN 'empty'
+              WHEN hex(head) LIKE '89504E470D0A1A0A%' THEN 'png'
+              WHEN hex(head) LIKE 'FFD8FF%' THEN 'jpeg'
+              WHEN hex(head) LIKE '47494638%' THEN 'gif'
+              WHEN hex(head) LIKE '52494646%' AND substr(hex(head), 17, 8) = '57454250' THEN 'webp'
+              ELSE 'other' END AS detected
+  FROM files)
+SELECT source, ref, declared, detected, true AS mismatch FROM d
+WHERE NOT (detected = 'empty' OR coalesce(declared = 'image/' || detected, false))
+"""
+
+UPLOAD_SIZE_PROFILE_SQL = """
+SELECT mimetype, count(*) AS parts, sum(size) AS bytes, min(size) AS min_size, max(size) AS max_size,
+       count(*) FILTER (WHERE size > 5242880) AS over_limit, count(*) FILTER (WHERE size = 0) AS empty
+FROM upload_parts GROUP BY mimetype
+"""

@@ -162,3 +162,35 @@ def hot_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
     total = orders.agg(F.count(F.lit(1)).alias("n")).scalar()
     counts = orders.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
     return counts.where(F.col("orders") >= F.lit(share) * total).select("product", "orders")
+
+
+# Reference SQL (DuckDB, tables as views under their dump names) for the
+# order listings and per-product reports above, used to test them.
+ORDER_COUNT_SQL = "SELECT count(*) AS count FROM order_docs"
+
+ORDER_LISTING_SQL = """
+SELECT o._id AS order_id, p._id AS product_id, p.name AS product_name, o.quantity,
+       'http://localhost:3000/orders/' || o._id AS url
+FROM order_docs o LEFT JOIN product_docs p ON o.product = p._id
+"""
+
+ORDERS_PER_PRODUCT_SQL = """
+SELECT p._id, p.name, count(o._id) AS orders, coalesce(sum(o.quantity), 0) AS quantity_sum
+FROM product_docs p LEFT JOIN order_docs o ON o.product = p._id
+GROUP BY p._id, p.name
+"""
+
+DANGLING_ORDERS_SQL = """
+SELECT product, count(*) AS orders, coalesce(sum(quantity), 0) AS quantity_sum
+FROM order_docs o
+WHERE NOT EXISTS (SELECT 1 FROM product_docs p WHERE p._id = o.product)
+GROUP BY product
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH c AS (SELECT product, count(*) AS orders FROM order_docs GROUP BY product),
+r AS (SELECT row_number() OVER (ORDER BY orders DESC, product ASC) AS rank, product, orders FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, r.product, p.name, r.orders
+FROM r LEFT JOIN product_docs p ON p._id = r.product
+WHERE rank <= 10
+"""

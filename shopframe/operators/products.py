@@ -260,3 +260,14 @@ def delete_products(products: DataFrame, typed: DataFrame) -> tuple[DataFrame, D
     """Remove products named by authorised deletes; orders and files are untouched."""
     deletes = delete_requests(typed, "delete_products")
     return remove_keys(products, deletes), deletes.select("seq", "target_id", "outcome")
+
+
+# Reference SQL (DuckDB, tables as views under their dump names) for the
+# listings above, used to test them.
+PRODUCT_LISTING_SQL = """
+SELECT _id, name, price, productImage, 'GET' AS request_type,
+       'http://localhost:3000/products/' || _id AS request_url
+FROM product_docs
+"""
+
+PRODUCT_COUNT_SQL = "SELECT count(*) AS count FROM product_docs"

@@ -54,9 +54,10 @@ class ProductReplay:
 
 
 def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame) -> ProductReplay:
-    created_out, new_products, new_images = P.create_products(typed, parts)
-    rows = products.select("*", F.lit(NEVER).cast("long").alias("birth")).unionByName(
-        new_products.join(created_out.select("_id", F.col("seq").alias("birth")), "_id"))
+    created_out, _, new_images = P.create_products(typed, parts)
+    born = created_out.where(F.col("outcome") == "created").select(
+        "_id", "name", "price", "productImage", F.col("seq").alias("birth"))
+    rows = products.select("*", F.lit(NEVER).cast("long").alias("birth")).unionByName(born)
     deletes = P.delete_requests(typed, "delete_products")
     life = lifetimes(rows, deletes)
     patches = P.patch_outcomes(typed)
@@ -106,12 +107,24 @@ class UserReplay:
     outcomes: DataFrame
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise under the session's checkpoint folder, cutting lineage."""
-    return df.checkpoint(eager=True)
+class _Materialiser:
+    """Writes intermediate tables under one folder and reads them back,
+    cutting lineage in a single pass over each plan."""
 
+    def __init__(self, work_dir: str):
+        self.work_dir = work_dir.rstrip("/")
+        self.n = 0
 
-def replay_users(users: DataFrame, typed: DataFrame) -> UserReplay:
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.work_dir}/t{self.n:05d}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+
+def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserReplay:
+    """Replay signups and account deletes; intermediate tables go to ``work_dir``."""
+    _cut = _Materialiser(work_dir)
     signups = U.credential_requests(typed, "signup_users").select("seq", "email", "password")
     valid = _cut(signups.where(U.valid_signup()).select(
         "seq", "email", ids.new_id("users", F.col("seq")).alias("_id")))

@@ -168,3 +168,39 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their dump names) for the
+# reports above that plain SQL can state, used to test them.
+DUPLICATE_PRODUCT_NAMES_SQL = r"""
+WITH k AS (
+  SELECT lower(regexp_replace(name, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g')) AS name_key, _id
+  FROM product_docs)
+SELECT name_key, count(*) AS products, list(_id ORDER BY _id) AS ids
+FROM k WHERE name_key IS NOT NULL AND name_key <> ''
+GROUP BY name_key HAVING count(*) >= 2
+"""
+
+DUPLICATE_LOG_ROWS_SQL = """
+SELECT seq, count(*) AS copies,
+       count(DISTINCT (ts, method, path, "authorization", content_type, body)) = 1 AS identical
+FROM http_requests GROUP BY seq HAVING count(*) >= 2
+"""
+
+LATE_LOG_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts FROM http_requests),
+w AS (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prior_max_ts FROM r)
+SELECT seq, ts, prior_max_ts, (epoch_us(prior_max_ts) - epoch_us(ts)) / 1e6 AS lag_seconds
+FROM w WHERE ts < prior_max_ts
+"""
+
+SNAPSHOT_COUNTS_SQL = """
+SELECT 'products' AS collection, count(*) AS rows,
+       count(*) FILTER (WHERE name IS NULL OR price IS NULL OR productImage IS NULL) AS violations
+FROM product_docs
+UNION ALL
+SELECT 'shop_orders', count(*), count(*) FILTER (WHERE product IS NULL) FROM order_docs
+UNION ALL
+SELECT 'users', count(*), count(*) FILTER (WHERE email IS NULL OR password IS NULL) FROM user_docs
+"""

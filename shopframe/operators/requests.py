@@ -87,3 +87,46 @@ def audit_access(typed: DataFrame) -> DataFrame:
         "seq", F.col("access.allowed").alias("allowed"),
         F.col("access.email").alias("email"), F.col("access.user_id").alias("user_id"),
         F.col("access.iat").alias("iat"), F.col("access.exp").alias("exp"))
+
+
+# Reference SQL (DuckDB, tables as views under their dump names) for request
+# routing, used to test classification and the per-day counts built on it.
+_ROUTED_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) seq, ts, method, path FROM http_requests),
+b AS (SELECT seq, ts, method, split_part(path, '?', 1) AS p0 FROM r),
+c AS (SELECT seq, ts, method,
+             CASE WHEN p0 <> '/' AND p0 LIKE '%/' THEN left(p0, length(p0) - 1) ELSE p0 END AS bp
+      FROM b),
+d AS (SELECT seq, ts, method, bp, lower(bp) AS rp FROM c),
+a AS (SELECT seq, ts, bp, CASE
+        WHEN method = 'OPTIONS' THEN 'options'
+        WHEN method = 'GET' AND rp = '/products' THEN 'list_products'
+        WHEN method = 'POST' AND rp = '/products' THEN 'create_products'
+        WHEN method = 'GET' AND regexp_matches(rp, '^/products/[^/]+$') THEN 'get_products'
+        WHEN method = 'PATCH' AND regexp_matches(rp, '^/products/[^/]+$') THEN 'update_products'
+        WHEN method = 'DELETE' AND regexp_matches(rp, '^/products/[^/]+$') THEN 'delete_products'
+        WHEN method = 'GET' AND rp = '/orders' THEN 'list_orders'
+        WHEN method = 'POST' AND rp = '/orders' THEN 'create_orders'
+        WHEN method = 'GET' AND regexp_matches(rp, '^/orders/[^/]+$') THEN 'get_orders'
+        WHEN method = 'DELETE' AND regexp_matches(rp, '^/orders/[^/]+$') THEN 'delete_orders'
+        WHEN method = 'POST' AND rp = '/user/signup' THEN 'signup_users'
+        WHEN method = 'POST' AND rp = '/user/login' THEN 'verify_logins'
+        WHEN method = 'DELETE' AND regexp_matches(rp, '^/user/[^/]+$') THEN 'delete_users'
+        WHEN method = 'GET' AND starts_with(rp, '/uploads/') THEN 'static'
+        ELSE 'no_route' END AS action
+      FROM d)
+"""
+
+CLASSIFIED_REQUESTS_SQL = _ROUTED_REQUESTS_SQL + """
+SELECT seq, action,
+       CASE WHEN action IN ('get_products', 'update_products', 'delete_products', 'get_orders',
+                            'delete_orders', 'delete_users')
+            THEN regexp_extract(bp, '^/[^/]+/([^/]+)$', 1) END AS target_id,
+       action IN ('create_products', 'update_products', 'delete_products', 'list_orders',
+                  'create_orders', 'get_orders', 'delete_orders', 'delete_users') AS needs_token
+FROM a
+"""
+
+REQUESTS_PER_ACTION_DAILY_SQL = _ROUTED_REQUESTS_SQL + """
+SELECT CAST(ts AS DATE) AS day, action, count(*) AS requests FROM a GROUP BY ALL
+"""

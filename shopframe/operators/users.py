@@ -175,3 +175,31 @@ def password_hash_audit(users: DataFrame) -> DataFrame:
     scheme = passwords.hash_scheme(F.col("password"))
     return users.select("_id", scheme.alias("scheme"), (scheme == "scrypt").alias("verifiable"),
                         passwords.hash_cost(F.col("password")).alias("cost"))
+
+
+# Reference SQL (DuckDB, tables as views under their dump names) for the
+# account audits above, used to test them.
+CASE_COLLIDING_EMAILS_SQL = r"""
+WITH k AS (
+  SELECT lower(regexp_replace(email, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g')) AS email_key,
+         email, _id
+  FROM user_docs)
+SELECT email_key, count(*) AS accounts,
+       list(email ORDER BY email, _id) AS emails, list(_id ORDER BY email, _id) AS user_ids
+FROM k WHERE email_key IS NOT NULL
+GROUP BY email_key HAVING count(*) >= 2
+"""
+
+PASSWORD_HASH_AUDIT_SQL = r"""
+WITH s AS (
+  SELECT _id, password,
+         CASE WHEN regexp_matches(password, '^scrypt\$[0-9]+\$[0-9]+\$[0-9]+\$[0-9a-fA-F]+\$[0-9a-fA-F]+$') THEN 'scrypt'
+              WHEN regexp_matches(password, '^\$2[aby]\$') THEN 'bcrypt'
+              ELSE 'unknown' END AS scheme
+  FROM user_docs)
+SELECT _id, scheme, scheme = 'scrypt' AS verifiable,
+       CASE WHEN scheme = 'scrypt' THEN TRY_CAST(split_part(password, '$', 2) AS BIGINT)
+            WHEN scheme = 'bcrypt' THEN TRY_CAST(nullif(regexp_extract(password, '^\$2[aby]\$([0-9]+)', 1), '') AS BIGINT)
+       END AS cost
+FROM s
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopframe import config
 from shopframe.operators import requests as R
+from shopframe.session import run_folder
 from shopframe.sources import tables
 
 
@@ -50,3 +51,16 @@ class ShopData:
     @property
     def base_url(self) -> str:
         return config.base_url(self.spark)
+
+    @cached_property
+    def typed_once(self) -> DataFrame:
+        """``typed``, written once under the checkpoint folder and read back.
+
+        Jobs that read the requests several times (the replay reads creates,
+        patches and deletes separately) parse bodies and check signatures
+        once instead of once per reader.  Writing a table costs one pass,
+        where ``checkpoint()`` of an uncached plan computes it twice.
+        """
+        path = run_folder(self.spark, "typed-requests") + "/requests"
+        self.typed.write.parquet(path)
+        return self.spark.read.parquet(path)

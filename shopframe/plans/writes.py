@@ -20,7 +20,7 @@ from shopframe.operators import requests as R
 from shopframe.operators import users as U
 from shopframe.operators.replay import replay_orders, replay_products, replay_users
 from shopframe.plans.inputs import ShopData
-from shopframe.session import checkpoint_root, run_folder
+from shopframe.session import run_folder
 from shopframe.sources.sinks import TableStore, export_documents, write_table
 
 OUTCOMES = "seq long, action string, outcome string, _id string"
@@ -197,10 +197,9 @@ def replay_into(spark: SparkSession, d: ShopData, typed: DataFrame, store: Table
                 base: dict[str, DataFrame], version: int, root: str) -> DataFrame:
     """Apply every mutation of ``typed`` to ``base`` and write ``version`` of all
     three tables plus the outcomes; returns the written outcomes."""
-    checkpoint_root(spark)
     prod = replay_products(base["products"], typed, d.parts)
     orders = replay_orders(base["shop_orders"], typed, prod.lifetimes)
-    users = replay_users(base["users"], typed)
+    users = replay_users(base["users"], typed, f"{root}/claims")
     store.write("products", prod.table, version)
     store.write("shop_orders", orders.table, version)
     store.write("users", users.table, version)
@@ -219,7 +218,7 @@ def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "replay")
     store = TableStore(spark, f"{root}/store")
     base = load_snapshot_into(d, store)
-    return replay_into(spark, d, d.typed, store, base, 1, root)
+    return replay_into(spark, d, d.typed_once, store, base, 1, root)
 
 
 def products_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +226,7 @@ def products_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "products-after-log")
     store = TableStore(spark, f"{root}/store")
     base = load_snapshot_into(d, store)
-    prod = replay_products(base["products"], d.typed, d.parts)
+    prod = replay_products(base["products"], d.typed_once, d.parts)
     store.write("products", prod.table, 1)
     return store.read("products", schemas.PRODUCTS, 1)
 
@@ -237,8 +236,9 @@ def orders_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "orders-after-log")
     store = TableStore(spark, f"{root}/store")
     base = load_snapshot_into(d, store)
-    prod = replay_products(base["products"], d.typed, d.parts)
-    orders = replay_orders(base["shop_orders"], d.typed, prod.lifetimes)
+    typed = d.typed_once
+    prod = replay_products(base["products"], typed, d.parts)
+    orders = replay_orders(base["shop_orders"], typed, prod.lifetimes)
     store.write("shop_orders", orders.table, 1)
     return store.read("shop_orders", schemas.SHOP_ORDERS, 1)
 
@@ -248,8 +248,7 @@ def users_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "users-after-log")
     store = TableStore(spark, f"{root}/store")
     base = load_snapshot_into(d, store)
-    checkpoint_root(spark)
-    users = replay_users(base["users"], d.typed)
+    users = replay_users(base["users"], d.typed_once, f"{root}/claims")
     store.write("users", users.table, 1)
     _append_accounts(spark, store, 1, users.created)
     return store.read("users", schemas.USERS, 1).select("_id", "email")
