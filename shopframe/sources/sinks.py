@@ -55,11 +55,13 @@ class TableStore:
         v = self.versions(table)
         return v[-1] if v else None
 
-    def read(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+    def read(self, table: str, schema: T.StructType | None = None,
+             version: int | None = None) -> DataFrame:
         version = self.latest(table) if version is None else version
         if version is None:
             raise FileNotFoundError(f"no complete version of table {table} under {self.root}")
-        return self.spark.read.schema(schema).parquet(self.version_path(table, version))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.version_path(table, version))
 
     def write(self, table: str, df: DataFrame, version: int) -> str:
         path = self.version_path(table, version)
