@@ -15,7 +15,7 @@ A body field is described by a struct ``(kind, text, num)``:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_START = r"^[ \t\n\r]*[\[{]"
@@ -56,42 +56,50 @@ def parse_form(body: Column) -> Column:
                 .otherwise(F.lit(""))).alias("v")))
 
 
-def _json_kind(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit("absent"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("number")))
-
-
-def json_field(parsed: Column, name: str) -> Column:
-    v = F.try_variant_get(parsed, f"$.{name}", "variant")
-    kind = _json_kind(v)
-    text = (F.when(kind == "string", F.try_variant_get(v, "$", "string"))
-            .when(kind.isin("number", "boolean"), F.to_json(v)))
-    num = F.when(kind == "number", F.try_variant_get(v, "$", "double"))
-    return F.struct(kind.alias("kind"), text.alias("text"), num.alias("num"))
-
-
-def form_field(form: Column, name: str) -> Column:
-    values = F.transform(F.filter(form, lambda e: e["k"] == name), lambda e: e["v"])
-    n = F.size(values)
-    kind = (F.when(form.isNull() | (n == 0), F.lit("absent"))
-            .when(n == 1, F.lit("string")).otherwise(F.lit("array")))
-    text = F.when(n == 1, F.element_at(values, 1))
-    return F.struct(kind.alias("kind"), text.alias("text"), F.lit(None).cast("double").alias("num"))
-
-
-def field(kind: Column, parsed: Column, form: Column, name: str) -> Column:
-    """Field ``name`` of a body of the given kind; absent for other kinds."""
-    absent = F.struct(F.lit("absent").alias("kind"), F.lit(None).cast("string").alias("text"),
-                      F.lit(None).cast("double").alias("num"))
-    return (F.when(kind == "json", json_field(parsed, name))
-            .when(kind == "form", form_field(form, name))
-            .otherwise(absent))
+def with_fields(df: DataFrame, names: list[str], kind: str = "body_kind",
+                parsed: str = "parsed", form: str = "form", prefix: str = "f_") -> DataFrame:
+    """Adds one struct(kind, text, num) column ``<prefix><name>`` per body field.
+
+    Kinds: 'absent', 'null', 'string', 'number', 'boolean', 'object',
+    'array'.  Each field's value is extracted once in its own projection and
+    typed in the next, so no parse is repeated inside conditional branches.
+    """
+    cols = df.columns
+    k = F.col(kind)
+    stage = []
+    for n in names:
+        stage.append(F.when(k == "json", F.try_variant_get(F.col(parsed), f"$.{n}", "variant"))
+                     .alias(f"_v_{n}"))
+        stage.append(F.when(k == "form", F.transform(F.filter(F.col(form), lambda e: e["k"] == n),
+                                                     lambda e: e["v"])).alias(f"_fv_{n}"))
+    df = df.select("*", *stage)
+    stage = []
+    for n in names:
+        v = F.col(f"_v_{n}")
+        stage.append(F.when(v.isNotNull() & ~F.is_variant_null(v), F.schema_of_variant(v)).alias(f"_t_{n}"))
+    df = df.select("*", *stage)
+    out = []
+    for n in names:
+        v, t, fv = F.col(f"_v_{n}"), F.col(f"_t_{n}"), F.col(f"_fv_{n}")
+        nf = F.size(fv)
+        jkind = (F.when(v.isNull(), F.lit("absent"))
+                 .when(t.isNull(), F.lit("null"))
+                 .when(t == "STRING", F.lit("string"))
+                 .when(t == "BOOLEAN", F.lit("boolean"))
+                 .when(t.startswith("OBJECT"), F.lit("object"))
+                 .when(t.startswith("ARRAY"), F.lit("array"))
+                 .otherwise(F.lit("number")))
+        fkind = F.when(nf == 0, F.lit("absent")).when(nf == 1, F.lit("string")).otherwise(F.lit("array"))
+        fkind_all = (F.when(k == "json", jkind).when((k == "form") & fv.isNotNull(), fkind)
+                     .otherwise(F.lit("absent")))
+        text = (F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+                .when((t == "BOOLEAN") | ~(t.startswith("OBJECT") | t.startswith("ARRAY")), F.to_json(v))
+                .when(nf == 1, F.element_at(fv, 1)))
+        num = F.when(t.isNotNull() & ~t.isin("STRING", "BOOLEAN") & ~t.startswith("OBJECT")
+                     & ~t.startswith("ARRAY"), F.try_variant_get(v, "$", "double"))
+        out.append(F.struct(fkind_all.alias("kind"), text.alias("text"), num.alias("num"))
+                   .alias(f"{prefix}{n}"))
+    return df.select(*[F.col(f"`{c}`") for c in cols], *out)
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:

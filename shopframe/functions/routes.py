@@ -45,9 +45,9 @@ def route_path(path: Column) -> Column:
     return F.lower(bare_path(path))
 
 
-def action(method: Column, path: Column) -> Column:
-    """Endpoint action, 'options', 'static' or 'no_route'."""
-    rp = route_path(path)
+def action(method: Column, rp: Column) -> Column:
+    """Endpoint action, 'options', 'static' or 'no_route', from the method and
+    the route path (see ``route_path``)."""
     expr = F.when(method == "OPTIONS", F.lit("options"))
     for verb, pattern, name in ENDPOINTS:
         expr = expr.when((method == verb) & rp.rlike(pattern), F.lit(name))
@@ -55,9 +55,10 @@ def action(method: Column, path: Column) -> Column:
     return expr.otherwise(F.lit("no_route"))
 
 
-def target_id(act: Column, path: Column) -> Column:
-    """Id segment of an item route, exactly as sent, for item actions only."""
-    seg = F.regexp_extract(bare_path(path), r"^/[^/]+/([^/]+)$", 1)
+def target_id(act: Column, bare: Column) -> Column:
+    """Id segment of an item route, exactly as sent (taken from the bare path),
+    for item actions only."""
+    seg = F.regexp_extract(bare, r"^/[^/]+/([^/]+)$", 1)
     item = act.isin("get_products", "update_products", "delete_products",
                     "get_orders", "delete_orders", "delete_users")
     return F.when(item, seg)

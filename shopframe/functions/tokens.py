@@ -13,7 +13,7 @@ import hashlib
 import hmac
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,7 @@ def _signature_udf(key: str):
                 digest = hmac.new(key_bytes, msg.encode("utf-8"), hashlib.sha256).digest()
                 expected = base64.urlsafe_b64encode(digest).rstrip(b"=").decode("ascii")
                 cache[msg] = expected
-            out.append(hmac.compare_digest(expected, sig))
+            out.append(hmac.compare_digest(expected.encode("ascii"), sig.encode("utf-8")))
         return pd.Series(out, dtype="boolean")
 
     return F.pandas_udf(signature_matches, T.BooleanType())
@@ -55,39 +55,49 @@ def token_word(authorization: Column) -> Column:
     return F.when(w != "", w)
 
 
-def check_token(authorization: Column, ts: Column, key: str) -> Column:
-    """struct(reason, allowed, email, user_id, iat, exp) for one request.
+def with_token_check(df: DataFrame, authorization: str, ts: str, key: str,
+                     out: str = "access") -> DataFrame:
+    """Adds ``out``: struct(reason, allowed, email, user_id, iat, exp).
 
     reason is null for an allowed token, else the first failure among
     'missing', 'malformed', 'bad_signature' and 'expired'.  Claims are set
-    only when the token is allowed.
+    only when the token is allowed.  Header and payload are decoded once per
+    row in their own projection, and later steps read those columns.
     """
-    word = token_word(authorization)
-    parts = F.split(word, r"\.")
-    three = F.size(parts) == 3
-    header = F.when(three, _b64url_json(F.get(parts, 0)))
-    payload = F.when(three, _b64url_json(F.get(parts, 1)))
-    well_formed = three & header.isNotNull() & payload.isNotNull()
+    cols = df.columns
+    word = token_word(F.col(authorization))
+    df = df.select("*", F.split(word, r"\.").alias("_tok_parts"), word.isNull().alias("_tok_missing"))
+    parts = F.col("_tok_parts")
+    three = F.coalesce(F.size(parts) == 3, F.lit(False))
+    df = df.select("*", F.when(three, _b64url_json(F.get(parts, 0))).alias("_tok_header"),
+                   F.when(three, _b64url_json(F.get(parts, 1))).alias("_tok_payload"))
+    header, payload = F.col("_tok_header"), F.col("_tok_payload")
+    well_formed = header.isNotNull() & payload.isNotNull()
     signing_input = F.when(well_formed, F.concat_ws(".", F.get(parts, 0), F.get(parts, 1)))
-    sig_ok = _signature_udf(key)(signing_input, F.when(well_formed, F.get(parts, 2)))
-    alg = F.try_variant_get(header, "$.alg", "string")
-    exp_v = F.try_variant_get(payload, "$.exp", "variant")
-    exp_type = F.schema_of_variant(exp_v)
+    df = df.select(
+        "*",
+        well_formed.alias("_tok_ok"),
+        _signature_udf(key)(signing_input, F.when(well_formed, F.get(parts, 2))).alias("_tok_sig"),
+        F.try_variant_get(header, "$.alg", "string").alias("_tok_alg"),
+        F.try_variant_get(payload, "$.exp", "variant").alias("_tok_exp"))
+    exp_type = F.schema_of_variant(F.col("_tok_exp"))
     exp_numeric = ~(exp_type.isin("STRING", "BOOLEAN", "VOID") | exp_type.startswith("OBJECT")
                     | exp_type.startswith("ARRAY"))
-    exp_d = F.when(exp_numeric, F.try_variant_get(exp_v, "$", "double"))
-    signed = F.coalesce(sig_ok, F.lit(False)) & (alg == "HS256")
-    reason = (F.when(word.isNull(), F.lit("missing"))
-              .when(~well_formed, F.lit("malformed"))
+    exp_d = F.when(exp_numeric, F.try_variant_get(F.col("_tok_exp"), "$", "double"))
+    signed = F.coalesce(F.col("_tok_sig"), F.lit(False)) & F.coalesce(F.col("_tok_alg") == "HS256", F.lit(False))
+    reason = (F.when(F.col("_tok_missing"), F.lit("missing"))
+              .when(~F.col("_tok_ok"), F.lit("malformed"))
               .when(~signed, F.lit("bad_signature"))
-              .when(~F.coalesce(epoch_seconds(ts).cast("double") < exp_d, F.lit(False)),
+              .when(~F.coalesce(epoch_seconds(F.col(ts)).cast("double") < exp_d, F.lit(False)),
                     F.lit("expired")))
-    allowed = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
+    df = df.select("*", reason.alias("_tok_reason"))
+    allowed = F.col("_tok_reason").isNull()
+    access = F.struct(
+        F.col("_tok_reason").alias("reason"),
         allowed.alias("allowed"),
         F.when(allowed, F.try_variant_get(payload, "$.email", "string")).alias("email"),
         F.when(allowed, F.try_variant_get(payload, "$.userId", "string")).alias("user_id"),
         F.when(allowed, F.try_variant_get(payload, "$.iat", "bigint")).alias("iat"),
         F.when(allowed, F.try_variant_get(payload, "$.exp", "bigint")).alias("exp"),
     )
+    return df.select(*[F.col(f"`{c}`") for c in cols], access.alias(out))

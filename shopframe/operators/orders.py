@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopframe.functions import ids
 from shopframe.functions.values import cast_number
 from shopframe.operators.products import delete_requests, remove_keys
-from shopframe.operators.requests import body_field
+from shopframe.operators.requests import with_body_fields
 
 
 def list_orders(orders: DataFrame, products: DataFrame, base_url: str) -> DataFrame:
@@ -46,7 +46,8 @@ def get_orders(typed: DataFrame, orders: DataFrame, products: DataFrame) -> Data
 
 def order_fields(typed: DataFrame) -> DataFrame:
     """Adds product_id, quantity, has_quantity and error of an order request."""
-    pid, qty = body_field("productId"), body_field("quantity")
+    typed = with_body_fields(typed, "productId", "quantity")
+    pid, qty = F.col("f_productId"), F.col("f_quantity")
     pid_ok = (pid["kind"] == "string") & ids.is_object_id(pid["text"])
     q = cast_number(qty)
     has_q = qty["kind"] != "absent"
@@ -56,7 +57,7 @@ def order_fields(typed: DataFrame) -> DataFrame:
         "*",
         F.when(pid_ok, F.lower(pid["text"])).alias("product_id"),
         F.when(~has_q, F.lit(1.0)).otherwise(q["value"]).alias("quantity"),
-        has_q.alias("has_quantity"), error.alias("error"))
+        has_q.alias("has_quantity"), error.alias("error")).drop("f_productId", "f_quantity")
 
 
 def order_requests(typed: DataFrame) -> DataFrame:

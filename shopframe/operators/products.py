@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopframe.config import UPLOAD_LIMIT_BYTES, ACCEPTED_IMAGE_TYPES
 from shopframe.functions import ids, images
 from shopframe.functions.values import cast_number
-from shopframe.operators.requests import body_field, body_is_array, body_is_object
+from shopframe.operators.requests import body_is_array, body_is_object, with_body_fields
 
 PRODUCT_FIELDS = ("name", "price", "productImage")
 
@@ -57,7 +57,8 @@ def _string_value(f: Column) -> Column:
 
 def product_fields(typed: DataFrame) -> DataFrame:
     """Adds ``name``, ``price`` and the list of failing ``errors``."""
-    name_f, price_f = body_field("name"), body_field("price")
+    typed = with_body_fields(typed, "name", "price")
+    name_f, price_f = F.col("f_name"), F.col("f_price")
     price = cast_number(price_f)
     name_fail = (name_f["kind"].isin("absent", "null", "object", "array")
                  | ((name_f["kind"] == "string") & (name_f["text"] == "")))
@@ -66,7 +67,7 @@ def product_fields(typed: DataFrame) -> DataFrame:
                                      F.when(price_fail, F.lit("price"))))
     return typed.select("*", _string_value(name_f).alias("name"),
                         F.when(price["ok"], price["value"]).alias("price"),
-                        errors.alias("errors"))
+                        errors.alias("errors")).drop("f_name", "f_price")
 
 
 def validate_product_requests(typed: DataFrame) -> DataFrame:

@@ -26,36 +26,31 @@ def typed_requests(raw: DataFrame, key: str | None = None, dedupe: bool = True)
     Added columns: ``route_path``, ``action``, ``target_id``, ``needs_token``,
     ``body_kind``, ``parsed`` (VARIANT of a JSON body), ``form`` (decoded
     pairs of a form body) and, with a key, ``access`` (see
-    ``tokens.check_token``).
+    ``tokens.with_token_check``).  Each derived value is computed once in its
+    own projection and referenced by later ones.
     """
     df = distinct_requests(raw) if dedupe else raw
-    act = routes.action(F.col("method"), F.col("path"))
-    df = df.select(
-        "*",
-        routes.route_path(F.col("path")).alias("route_path"),
-        act.alias("action"),
-    )
-    parsed = bodies.parse_json_body(F.col("body"))
+    df = df.select("*", routes.bare_path(F.col("path")).alias("_bare"))
+    df = df.select("*", F.lower(F.col("_bare")).alias("route_path"))
+    df = df.select("*", routes.action(F.col("method"), F.col("route_path")).alias("action"),
+                   F.when(F.lower(F.col("content_type")).startswith("application/json"),
+                          bodies.parse_json_body(F.col("body"))).alias("parsed"))
+    kind = bodies.body_kind(F.col("content_type"), F.col("body"), F.col("parsed"))
     df = df.select(
         "*",
-        routes.target_id(F.col("action"), F.col("path")).alias("target_id"),
+        routes.target_id(F.col("action"), F.col("_bare")).alias("target_id"),
         routes.needs_token(F.col("action")).alias("needs_token"),
-        F.when(F.lower(F.col("content_type")).startswith("application/json"),
-               parsed).alias("parsed"),
-    )
-    kind = bodies.body_kind(F.col("content_type"), F.col("body"), F.col("parsed"))
-    df = df.select("*", kind.alias("body_kind"))
+        kind.alias("body_kind"))
     df = df.select("*", F.when(F.col("body_kind") == "form",
-                               bodies.parse_form(F.col("body"))).alias("form"))
+                               bodies.parse_form(F.col("body"))).alias("form")).drop("_bare")
     if key is not None:
-        df = df.select("*", tokens.check_token(F.col("authorization"), F.col("ts"), key)
-                       .alias("access"))
+        df = tokens.with_token_check(df, "authorization", "ts", key)
     return df
 
 
-def body_field(name: str) -> Column:
-    """Field ``name`` of a typed request's body: struct(kind, text, num)."""
-    return bodies.field(F.col("body_kind"), F.col("parsed"), F.col("form"), name)
+def with_body_fields(typed: DataFrame, *names: str) -> DataFrame:
+    """Adds ``f_<name>``: struct(kind, text, num) of each named body field."""
+    return bodies.with_fields(typed, list(names))
 
 
 def body_is_object(df_body: str = "body") -> Column:

@@ -16,7 +16,7 @@ from shopframe.config import TOKEN_LIFETIME_SECONDS
 from shopframe.functions import ids, passwords
 from shopframe.functions.values import email_ok, epoch_seconds
 from shopframe.operators.products import delete_requests, remove_keys
-from shopframe.operators.requests import body_field
+from shopframe.operators.requests import with_body_fields
 
 
 def _string(f: Column) -> Column:
@@ -27,15 +27,16 @@ def credential_requests(typed: DataFrame, action: str) -> DataFrame:
     """Requests of ``action`` with a parsable body, with ``email`` (string or
     null), ``password`` (string or null) and ``email_is_string``."""
     reqs = typed.where((F.col("action") == action) & (F.col("body_kind") != "malformed"))
-    e, p = body_field("email"), body_field("password")
-    return reqs.select("*", _string(e).alias("email"), _string(p).alias("password"))
+    reqs = with_body_fields(reqs, "email", "password")
+    return reqs.select("*", _string(F.col("f_email")).alias("email"),
+                       _string(F.col("f_password")).alias("password")).drop("f_email", "f_password")
 
 
 def find_users(typed: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct e-mail string sent to signup or login, with the stored account id."""
     emails = typed.where(F.col("action").isin("signup_users", "verify_logins")
                          & F.col("body_kind").isin("json", "form"))
-    emails = emails.select(_string(body_field("email")).alias("email")) \
+    emails = with_body_fields(emails, "email").select(_string(F.col("f_email")).alias("email")) \
         .where(F.col("email").isNotNull()).distinct()
     u = users.select("email", F.col("_id").alias("user_id"))
     return emails.join(u, "email", "left")
