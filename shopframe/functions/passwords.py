@@ -22,30 +22,34 @@ KEY_BYTES = 32
 SALT_BYTES = 16
 
 
-def _verify_one(stored: str, password: str) -> bool:
-    parts = stored.split("$")
-    if len(parts) != 6 or parts[0] != "scrypt":
-        return False
-    try:
-        n, r, p = int(parts[1]), int(parts[2]), int(parts[3])
-        salt, key = bytes.fromhex(parts[4]), bytes.fromhex(parts[5])
-        got = hashlib.scrypt(password.encode("utf-8"), salt=salt, n=n, r=r, p=p,
-                             dklen=len(key), maxmem=256 * 1024 * 1024)
-    except (ValueError, MemoryError):
-        return False
-    return hmac.compare_digest(got, key)
-
-
-def _verify_series(stored: pd.Series, password: pd.Series) -> pd.Series:
-    out = [None if s is None or p is None else _verify_one(s, p)
-           for s, p in zip(stored, password)]
-    return pd.Series(out, dtype="boolean")
+def _verify_udf():
+    """The verification UDF.  Its helpers are nested so that the function is
+    shipped to Python workers by value and needs no installed package there."""
+
+    def verify_one(stored: str, password: str) -> bool:
+        parts = stored.split("$")
+        if len(parts) != 6 or parts[0] != "scrypt":
+            return False
+        try:
+            n, r, p = int(parts[1]), int(parts[2]), int(parts[3])
+            salt, key = bytes.fromhex(parts[4]), bytes.fromhex(parts[5])
+            got = hashlib.scrypt(password.encode("utf-8"), salt=salt, n=n, r=r, p=p,
+                                 dklen=len(key), maxmem=256 * 1024 * 1024)
+        except (ValueError, MemoryError):
+            return False
+        return hmac.compare_digest(got, key)
+
+    def verify_series(stored: pd.Series, password: pd.Series) -> pd.Series:
+        out = [None if s is None or p is None else verify_one(s, p)
+               for s, p in zip(stored, password)]
+        return pd.Series(out, dtype="boolean")
+
+    return F.pandas_udf(verify_series, T.BooleanType())
 
 
 def verify_password(stored_hash: Column, password: Column) -> Column:
     """True when the scrypt hash verifies the password; legacy hashes fail."""
-    verify = F.pandas_udf(_verify_series, T.BooleanType())
-    return F.coalesce(verify(F.when(stored_hash.rlike(SCRYPT_PATTERN), stored_hash), password),
+    return F.coalesce(_verify_udf()(F.when(stored_hash.rlike(SCRYPT_PATTERN), stored_hash), password),
                       F.lit(False))
 
 
