@@ -16,6 +16,13 @@ TOKEN_ACTIONS = (
     "delete_users",
 )
 
+# Actions that change a stored collection when they succeed.
+MUTATION_ACTIONS = (
+    "create_products", "update_products", "delete_products",
+    "create_orders", "delete_orders",
+    "signup_users", "delete_users",
+)
+
 # (method, route pattern on the lower-cased route path, action).  A pattern
 # with a group takes its target id from that path segment.
 ENDPOINTS = (

@@ -135,16 +135,20 @@ def patch_requests(typed: DataFrame) -> DataFrame:
 
     Adds ``product_id`` (lower-cased X or null), ``entries``
     (array<struct<propName, value VARIANT>>) and ``array_ok`` (the body is a
-    JSON array of objects).
+    JSON array of objects).  The entry list is extracted once and checked in
+    the next projection, so the parse is not repeated per use.
     """
-    entries = _patch_entries(F.col("parsed"))
+    reqs = typed.where(F.col("action") == "update_products")
+    reqs = reqs.select("*", _patch_entries(F.col("parsed")).alias("_entries"))
+    entries = F.col("_entries")
     ok = body_is_array() & (F.col("body_kind") == "json") & _all_objects(entries)
+    reqs = reqs.select("*", F.coalesce(ok, F.lit(False)).alias("array_ok"))
     ops = F.transform(entries, lambda e: F.struct(
         F.try_variant_get(e, "$.propName", "string").alias("propName"),
         F.try_variant_get(e, "$.value", "variant").alias("value")))
-    return typed.where(F.col("action") == "update_products").select(
+    return reqs.select(
         "*", ids.normalise_id(F.col("target_id")).alias("product_id"),
-        F.when(ok, ops).alias("entries"), F.coalesce(ok, F.lit(False)).alias("array_ok"))
+        F.when(F.col("array_ok"), ops).alias("entries")).drop("_entries")
 
 
 def fold_patches(typed: DataFrame) -> DataFrame:
@@ -162,22 +166,34 @@ def _last_op(entries: Column, field: str) -> Column:
     return F.try_element_at(F.filter(entries, lambda o: o["propName"] == field), F.lit(-1))
 
 
-def _variant_kind(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit("null"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("number")))
-
+def with_variant_fields(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Adds ``_vf_<name>``: struct(kind, text, num) of each VARIANT value.
 
-def _variant_field(v: Column) -> Column:
-    kind = _variant_kind(v)
-    text = (F.when(kind == "string", F.try_variant_get(v, "$", "string"))
-            .when(kind.isin("number", "boolean"), F.to_json(v)))
-    return F.struct(kind.alias("kind"), text.alias("text"),
-                    F.when(kind == "number", F.try_variant_get(v, "$", "double")).alias("num"))
+    kind is 'null' for a missing or JSON null value, else 'string',
+    'boolean', 'object', 'array' or 'number'; text is the string value or the
+    JSON text of a number or boolean; num is a number's value.  The value and
+    its type are computed once each, in their own projections.
+    """
+    df = df.select("*", *[v.alias(f"_vv_{n}") for n, v in values.items()])
+    df = df.select("*", *[
+        F.when(F.col(f"_vv_{n}").isNotNull() & ~F.is_variant_null(F.col(f"_vv_{n}")),
+               F.schema_of_variant(F.col(f"_vv_{n}"))).alias(f"_vt_{n}") for n in values])
+    out = []
+    for n in values:
+        v, t = F.col(f"_vv_{n}"), F.col(f"_vt_{n}")
+        scalar = ~(t.isin("STRING", "BOOLEAN") | t.startswith("OBJECT") | t.startswith("ARRAY"))
+        kind = (F.when(t.isNull(), F.lit("null"))
+                .when(t == "STRING", F.lit("string"))
+                .when(t == "BOOLEAN", F.lit("boolean"))
+                .when(t.startswith("OBJECT"), F.lit("object"))
+                .when(t.startswith("ARRAY"), F.lit("array"))
+                .otherwise(F.lit("number")))
+        text = (F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+                .when((t == "BOOLEAN") | scalar, F.to_json(v)))
+        num = F.when(scalar, F.try_variant_get(v, "$", "double"))
+        out.append(F.struct(kind.alias("kind"), text.alias("text"), num.alias("num"))
+                   .alias(f"_vf_{n}"))
+    return df.select("*", *out).drop(*[f"_vv_{n}" for n in values], *[f"_vt_{n}" for n in values])
 
 
 def patch_outcomes(typed: DataFrame) -> DataFrame:
@@ -190,39 +206,47 @@ def patch_outcomes(typed: DataFrame) -> DataFrame:
     the field, else null.
     """
     reqs = patch_requests(typed).where(F.col("access.allowed"))
-    price_op = _last_op(F.col("entries"), "price")
-    price = cast_number(_variant_field(price_op["value"]))
-    id_op = _last_op(F.col("entries"), "_id")
+    ops = {"price": "price", "id": "_id", "name": "name", "image": "productImage"}
+    df = reqs.select("seq", "product_id", "array_ok",
+                     *[_last_op(F.col("entries"), f).alias(f"_op_{n}") for n, f in ops.items()])
+    df = with_variant_fields(df, {n: F.col(f"_op_{n}.value") for n in ("price", "name", "image")})
+    df = df.select("*", cast_number(F.col("_vf_price")).alias("_price"))
+    id_op = F.col("_op_id")
     id_ok = id_op.isNull() | F.coalesce(
         F.try_variant_get(id_op["value"], "$", "string") == F.col("product_id"), F.lit(False))
-    price_ok = price_op.isNull() | price["ok"]
+    price_ok = F.col("_op_price").isNull() | F.col("_price.ok")
     outcome = (F.when(F.col("product_id").isNull(), F.lit("invalid_id"))
                .when(~F.col("array_ok") | ~price_ok | ~id_ok, F.lit("invalid"))
                .otherwise(F.lit("ok")))
-    name_op = _last_op(F.col("entries"), "name")
-    image_op = _last_op(F.col("entries"), "productImage")
-    ok = outcome == "ok"
+    df = df.select("*", outcome.alias("outcome"))
+    ok = F.col("outcome") == "ok"
 
-    def text_of(op: Column) -> Column:
-        return F.when(ok & op.isNotNull(),
-                      F.struct(_string_value(_variant_field(op["value"])).alias("value")))
+    def text_of(n: str) -> Column:
+        return F.when(ok & F.col(f"_op_{n}").isNotNull(),
+                      F.struct(_string_value(F.col(f"_vf_{n}")).alias("value")))
 
-    return reqs.select(
-        "seq", "product_id", outcome.alias("outcome"),
-        text_of(name_op).alias("set_name"),
-        F.when(ok & price_op.isNotNull(), F.struct(price["value"].alias("value"))).alias("set_price"),
-        text_of(image_op).alias("set_image"))
+    return df.select(
+        "seq", "product_id", "outcome",
+        text_of("name").alias("set_name"),
+        F.when(ok & F.col("_op_price").isNotNull(),
+               F.struct(F.col("_price.value").alias("value"))).alias("set_price"),
+        text_of("image").alias("set_image"))
 
 
 def latest_patches(patches: DataFrame) -> DataFrame:
-    """Per product: the latest value set for each field by an ok patch."""
-    ok = patches.where(F.col("outcome") == "ok")
+    """Per product: the latest value set for each field by an ok patch.
+
+    ``set_*`` are null unless the patch is ok, and ``max_by`` skips rows
+    whose ordering key is null, so failed patches drop out without a filter.
+    A filter on ``outcome`` would be pushed below the projections that derive
+    it and parse every patch body again inside the filter.
+    """
 
     def latest(c: str) -> Column:
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c)
 
-    return ok.groupBy("product_id").agg(latest("set_name"), latest("set_price"),
-                                        latest("set_image"))
+    return patches.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        latest("set_name"), latest("set_price"), latest("set_image"))
 
 
 def apply_patches(products: DataFrame, latest: DataFrame) -> DataFrame:
@@ -237,10 +261,15 @@ def apply_patches(products: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def update_products(products: DataFrame, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply all authorised patches in seq order.  Returns (table, outcomes)."""
+    """Apply all authorised patches in seq order.  Returns (table, outcomes).
+
+    The outcomes carry the values each ok patch sets (``set_name``,
+    ``set_price``, ``set_image``), so a caller that writes them can fold the
+    written rows into the table with ``apply_patches(products,
+    latest_patches(written))`` and parse each patch once.
+    """
     patches = patch_outcomes(typed)
-    table = apply_patches(products, latest_patches(patches))
-    return table, patches.select("seq", "product_id", "outcome")
+    return apply_patches(products, latest_patches(patches)), patches
 
 
 def delete_requests(typed: DataFrame, action: str) -> DataFrame:

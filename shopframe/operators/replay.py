@@ -61,9 +61,9 @@ def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame) ->
     deletes = P.delete_requests(typed, "delete_products")
     life = lifetimes(rows, deletes)
     patches = P.patch_outcomes(typed)
-    ok = patches.where(F.col("outcome") == "ok")
+    # Failed patches set nothing (their set_* are null), so they need no filter here.
     spans = life.select(F.col("_id").alias("product_id"), "birth", "death")
-    applicable = ok.join(spans, "product_id").where(alive_at())
+    applicable = patches.join(spans, "product_id").where(alive_at())
     latest = P.latest_patches(applicable.drop("birth", "death"))
     final = P.apply_patches(life.where(F.col("death").isNull()).drop("birth", "death"), latest)
     outcomes = created_out.select("seq", F.lit("create_products").alias("action"), "outcome", "_id") \

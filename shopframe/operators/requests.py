@@ -15,9 +15,15 @@ from shopframe.functions import bodies, routes, tokens
 
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
-    """One row per ``seq``.  Copies are equal, so any copy may stand for all;
-    the dedupe aggregates partially before its shuffle."""
-    return raw.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Rows logged under one ``seq`` are exact copies, so removing equal rows
+    leaves one per ``seq``.  That is a hash aggregate keyed on the whole row,
+    combined map-side before its shuffle; keeping the first row per ``seq``
+    instead would sort the whole log on both sides of the shuffle, because
+    string buffers rule out a hash aggregate.
+    """
+    return raw.distinct()
 
 
 def typed_requests(raw: DataFrame, key: str | None = None, dedupe: bool = True) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopframe import config
+from shopframe.functions import routes
 from shopframe.operators import requests as R
 from shopframe.session import run_folder
 from shopframe.sources import tables
@@ -53,14 +55,18 @@ class ShopData:
         return config.base_url(self.spark)
 
     @cached_property
-    def typed_once(self) -> DataFrame:
-        """``typed``, written once under the checkpoint folder and read back.
+    def typed_mutations(self) -> DataFrame:
+        """The mutation requests of ``typed``, written once under the
+        checkpoint folder and read back.
 
         Jobs that read the requests several times (the replay reads creates,
         patches and deletes separately) parse bodies and check signatures
-        once instead of once per reader.  Writing a table costs one pass,
-        where ``checkpoint()`` of an uncached plan computes it twice.
+        once instead of once per reader, and later filters on derived
+        columns read stored values instead of re-deriving them.  The action
+        filter runs before the dedupe shuffle, so reads are neither shuffled
+        nor written.  Writing a table costs one pass, where ``checkpoint()``
+        of an uncached plan computes it twice.
         """
         path = run_folder(self.spark, "typed-requests") + "/requests"
-        self.typed.write.parquet(path)
+        self.typed.where(F.col("action").isin(*routes.MUTATION_ACTIONS)).write.parquet(path)
         return self.spark.read.parquet(path)

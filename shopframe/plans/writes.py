@@ -30,11 +30,18 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_snapshot_into(d: ShopData, store: TableStore, version: int = 0) -> dict[str, DataFrame]:
-    """Write typed products, shop_orders and users tables (no ``__v``) as ``version``."""
+ALL_COLLECTIONS = ("products", "shop_orders", "users")
+
+
+def load_snapshot_into(d: ShopData, store: TableStore,
+                       collections: tuple[str, ...] = ALL_COLLECTIONS,
+                       version: int = 0) -> dict[str, DataFrame]:
+    """Write the typed ``collections`` (no ``__v``) as ``version``; a job
+    copies only the collections it changes."""
+    sources = {"products": d.products, "shop_orders": d.orders, "users": d.users}
     out = {}
-    for collection, df in (("products", d.products), ("shop_orders", d.orders), ("users", d.users)):
-        store.write(collection, df, version)
+    for collection in collections:
+        store.write(collection, sources[collection], version)
         out[collection] = store.read(collection, schemas.COLLECTIONS[collection][1], version)
     return out
 
@@ -70,7 +77,7 @@ def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "create-products")
     store = TableStore(spark, f"{root}/store")
-    load_snapshot_into(d, store)
+    load_snapshot_into(d, store, ("products",))
     outcomes, new_products, new_images = P.create_products(d.typed, d.parts)
     write_table(outcomes, f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
@@ -85,7 +92,7 @@ def create_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "create-orders")
     store = TableStore(spark, f"{root}/store")
-    load_snapshot_into(d, store)
+    load_snapshot_into(d, store, ("shop_orders",))
     outcomes, _ = O.create_orders(d.typed, d.products)
     write_table(outcomes, f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
@@ -100,10 +107,10 @@ def update_products(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "update-products")
     store = TableStore(spark, f"{root}/store")
-    snap = load_snapshot_into(d, store)
-    table, outcomes = P.update_products(snap["products"], d.typed)
-    write_table(outcomes, f"{root}/outcomes")
-    store.write("products", table, 1)
+    snap = load_snapshot_into(d, store, ("products",))
+    write_table(P.patch_outcomes(d.typed), f"{root}/outcomes")
+    written = _read(spark, f"{root}/outcomes")
+    store.write("products", P.apply_patches(snap["products"], P.latest_patches(written)), 1)
     return store.read("products", schemas.PRODUCTS, 1)
 
 
@@ -111,7 +118,7 @@ def _delete_job(spark: SparkSession, data_dir: str, collection: str, op) -> Data
     d = ShopData(spark, data_dir)
     root = run_folder(spark, f"delete-{collection}")
     store = TableStore(spark, f"{root}/store")
-    snap = load_snapshot_into(d, store)
+    snap = load_snapshot_into(d, store, (collection,))
     table, outcomes = op(snap[collection], d.typed)
     write_table(outcomes, f"{root}/outcomes")
     store.write(collection, table, 1)
@@ -150,7 +157,7 @@ def signup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "signup-users")
     store = TableStore(spark, f"{root}/store")
-    load_snapshot_into(d, store)
+    load_snapshot_into(d, store, ("users",))
     outcomes, created = U.signup_users(d.typed, d.users)
     write_table(outcomes, f"{root}/outcomes")
     _append_accounts(spark, store, 0, created)
@@ -218,15 +225,15 @@ def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "replay")
     store = TableStore(spark, f"{root}/store")
     base = load_snapshot_into(d, store)
-    return replay_into(spark, d, d.typed_once, store, base, 1, root)
+    return replay_into(spark, d, d.typed_mutations, store, base, 1, root)
 
 
 def products_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "products-after-log")
     store = TableStore(spark, f"{root}/store")
-    base = load_snapshot_into(d, store)
-    prod = replay_products(base["products"], d.typed_once, d.parts)
+    base = load_snapshot_into(d, store, ("products",))
+    prod = replay_products(base["products"], d.typed_mutations, d.parts)
     store.write("products", prod.table, 1)
     return store.read("products", schemas.PRODUCTS, 1)
 
@@ -235,8 +242,8 @@ def orders_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "orders-after-log")
     store = TableStore(spark, f"{root}/store")
-    base = load_snapshot_into(d, store)
-    typed = d.typed_once
+    base = load_snapshot_into(d, store, ("products", "shop_orders"))
+    typed = d.typed_mutations
     prod = replay_products(base["products"], typed, d.parts)
     orders = replay_orders(base["shop_orders"], typed, prod.lifetimes)
     store.write("shop_orders", orders.table, 1)
@@ -247,8 +254,8 @@ def users_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "users-after-log")
     store = TableStore(spark, f"{root}/store")
-    base = load_snapshot_into(d, store)
-    users = replay_users(base["users"], d.typed_once, f"{root}/claims")
+    base = load_snapshot_into(d, store, ("users",))
+    users = replay_users(base["users"], d.typed_mutations, f"{root}/claims")
     store.write("users", users.table, 1)
     _append_accounts(spark, store, 1, users.created)
     return store.read("users", schemas.USERS, 1).select("_id", "email")
