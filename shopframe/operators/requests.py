@@ -15,18 +15,19 @@ from shopframe.functions import bodies, routes, tokens
 
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
-    """One row per ``seq``.
+    """One row per ``seq``; rows logged under one ``seq`` are copies.
 
-    Rows logged under one ``seq`` are exact copies, so removing equal rows
-    leaves one per ``seq``.  That is a hash aggregate keyed on the whole row,
-    combined map-side before its shuffle; keeping the first row per ``seq``
-    instead would sort the whole log on both sides of the shuffle, because
-    string buffers rule out a hash aggregate.
+    The copies of a ``seq`` are combined map-side (a partial aggregate)
+    before the shuffle, so even a request logged very many times moves one
+    row per task.  Keeping one row per ``seq`` also marks where later work
+    starts: filters on parsed bodies or tokens stay after the shuffle, where
+    the derived values are computed once for each distinct request.
     """
-    return raw.distinct()
+    return raw.dropDuplicates(["seq"])
 
 
-def typed_requests(raw: DataFrame, key: str | None = None, dedupe: bool = True) -> DataFrame:
+def typed_requests(raw: DataFrame, key: str | None = None, dedupe: bool = True,
+                   actions: tuple[str, ...] | None = None) -> DataFrame:
     """Derive routing, body and (when ``key`` is given) token columns.
 
     Added columns: ``route_path``, ``action``, ``target_id``, ``needs_token``,
@@ -34,13 +35,21 @@ def typed_requests(raw: DataFrame, key: str | None = None, dedupe: bool = True)
     pairs of a form body) and, with a key, ``access`` (see
     ``tokens.with_token_check``).  Each derived value is computed once in its
     own projection and referenced by later ones.
+
+    ``actions`` keeps only requests routed to those endpoint actions.
+    Routing is a cheap projection of method and path, so this filter runs
+    on the scan, before the dedupe shuffle: a job about one endpoint
+    shuffles and parses only that endpoint's requests.
     """
-    df = distinct_requests(raw) if dedupe else raw
-    df = df.select("*", routes.bare_path(F.col("path")).alias("_bare"))
+    df = raw.select("*", routes.bare_path(F.col("path")).alias("_bare"))
     df = df.select("*", F.lower(F.col("_bare")).alias("route_path"))
-    df = df.select("*", routes.action(F.col("method"), F.col("route_path")).alias("action"),
-                   F.when(F.lower(F.col("content_type")).startswith("application/json"),
-                          bodies.parse_json_body(F.col("body"))).alias("parsed"))
+    df = df.select("*", routes.action(F.col("method"), F.col("route_path")).alias("action"))
+    if actions is not None:
+        df = df.where(F.col("action").isin(*actions))
+    if dedupe:
+        df = distinct_requests(df)
+    df = df.select("*", F.when(F.lower(F.col("content_type")).startswith("application/json"),
+                               bodies.parse_json_body(F.col("body"))).alias("parsed"))
     kind = bodies.body_kind(F.col("content_type"), F.col("body"), F.col("parsed"))
     df = df.select(
         "*",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopframe import config
 from shopframe.functions import routes
@@ -20,6 +19,7 @@ class ShopData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._written: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def products(self) -> DataFrame:
@@ -50,23 +50,47 @@ class ShopData:
         """Distinct requests with routing, parsed bodies and token decisions."""
         return R.typed_requests(self.raw_requests, config.token_key(self.spark))
 
+    def requests(self, *actions: str) -> DataFrame:
+        """The typed requests routed to ``actions`` (all requests when none
+        are named), written once under the checkpoint folder and read back.
+
+        The routing filter runs on the scan, before the dedupe shuffle, so a
+        job about one endpoint shuffles, parses and writes only that
+        endpoint's requests.  Later filters on parsed bodies or token
+        decisions then read stored columns: a filter on a derived column is
+        otherwise evaluated from the column's definition, which would parse
+        each body and check each signature a second time.  The written table
+        also cuts the lineage back to the raw log.
+        """
+        key = tuple(sorted(actions))
+        if key not in self._written:
+            typed = R.typed_requests(self.raw_requests, config.token_key(self.spark),
+                                     actions=key or None)
+            path = run_folder(self.spark, "typed-requests") + "/requests"
+            typed.write.parquet(path)
+            self._written[key] = self.spark.read.parquet(path)
+        return self._written[key]
+
+    def token_decisions(self, *actions: str) -> DataFrame:
+        """seq, ts, action, needs_token and access of the requests routed to
+        ``actions`` (all when none are named), written once and read back:
+        the narrow table token reports filter and group, without bodies."""
+        key = ("token-decisions",) + tuple(sorted(actions))
+        if key not in self._written:
+            typed = R.typed_requests(self.raw_requests, config.token_key(self.spark),
+                                     actions=tuple(sorted(actions)) or None)
+            path = run_folder(self.spark, "token-decisions") + "/requests"
+            typed.select("seq", "ts", "action", "needs_token", "access").write.parquet(path)
+            self._written[key] = self.spark.read.parquet(path)
+        return self._written[key]
+
     @property
     def base_url(self) -> str:
         return config.base_url(self.spark)
 
     @cached_property
     def typed_mutations(self) -> DataFrame:
-        """The mutation requests of ``typed``, written once under the
-        checkpoint folder and read back.
-
-        Jobs that read the requests several times (the replay reads creates,
-        patches and deletes separately) parse bodies and check signatures
-        once instead of once per reader, and later filters on derived
-        columns read stored values instead of re-deriving them.  The action
-        filter runs before the dedupe shuffle, so reads are neither shuffled
-        nor written.  Writing a table costs one pass, where ``checkpoint()``
-        of an uncached plan computes it twice.
-        """
-        path = run_folder(self.spark, "typed-requests") + "/requests"
-        self.typed.where(F.col("action").isin(*routes.MUTATION_ACTIONS)).write.parquet(path)
-        return self.spark.read.parquet(path)
+        """The written typed requests of every action that changes a stored
+        collection: the input of the replay, which reads creates, patches
+        and deletes separately."""
+        return self.requests(*routes.MUTATION_ACTIONS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopframe.functions import routes
 from shopframe.operators import images as I
 from shopframe.operators import orders as O
 from shopframe.operators import products as P
@@ -30,7 +31,7 @@ def count_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_products(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return P.get_products(d.typed, d.products, d.base_url)
+    return P.get_products(d.requests("get_products"), d.products, d.base_url)
 
 
 def list_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,24 +41,24 @@ def list_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return O.get_orders(d.typed, d.orders, d.products)
+    return O.get_orders(d.requests("get_orders"), d.orders, d.products)
 
 
 def validate_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.validate_product_requests(ShopData(spark, data_dir).typed)
+    return P.validate_product_requests(ShopData(spark, data_dir).requests("create_products"))
 
 
 def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.validate_order_requests(ShopData(spark, data_dir).typed)
+    return O.validate_order_requests(ShopData(spark, data_dir).requests("create_orders"))
 
 
 def check_product_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return O.check_product_refs(d.typed, d.products)
+    return O.check_product_refs(d.requests("create_orders"), d.products)
 
 
 def fold_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.fold_patches(ShopData(spark, data_dir).typed)
+    return P.fold_patches(ShopData(spark, data_dir).requests("update_products"))
 
 
 def orders_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,25 +127,25 @@ def approx_upload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def find_users(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return U.find_users(d.typed, d.users)
+    return U.find_users(d.requests("signup_users", "verify_logins"), d.users)
 
 
 def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.validate_signups(ShopData(spark, data_dir).typed)
+    return U.validate_signups(ShopData(spark, data_dir).requests("signup_users"))
 
 
 def check_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return U.check_new_emails(d.typed, d.users)
+    return U.check_new_emails(d.requests("signup_users"), d.users)
 
 
 def first_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.first_per_email(ShopData(spark, data_dir).typed)
+    return U.first_per_email(ShopData(spark, data_dir).requests("signup_users"))
 
 
 def verify_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return U.verify_logins(d.typed, d.users)
+    return U.verify_logins(d.requests("verify_logins"), d.users)
 
 
 def case_colliding_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,17 +158,17 @@ def password_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_failures_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return Rep.login_failures_per_email(U.login_attempts(d.typed, d.users), d.users)
+    return Rep.login_failures_per_email(U.login_attempts(d.requests("verify_logins"), d.users), d.users)
 
 
 def brute_force_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return Rep.brute_force_windows(U.login_attempts(d.typed, d.users))
+    return Rep.brute_force_windows(U.login_attempts(d.requests("verify_logins"), d.users))
 
 
 def approx_login_emails_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return Rep.approx_login_emails_daily(U.login_attempts(d.typed, d.users))
+    return Rep.approx_login_emails_daily(U.login_attempts(d.requests("verify_logins"), d.users))
 
 
 # Request log ---------------------------------------------------------------
@@ -185,20 +186,20 @@ def requests_per_action_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denied_requests_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Rep.denied_requests_by_reason(ShopData(spark, data_dir).typed)
+    return Rep.denied_requests_by_reason(ShopData(spark, data_dir).token_decisions(*routes.TOKEN_ACTIONS))
 
 
 def token_usage_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return Rep.token_usage_per_user(d.typed, d.users)
+    return Rep.token_usage_per_user(d.token_decisions(), d.users)
 
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Rep.session_activity(ShopData(spark, data_dir).typed)
+    return Rep.session_activity(ShopData(spark, data_dir).token_decisions())
 
 
 def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Rep.approx_distinct_users_daily(ShopData(spark, data_dir).typed)
+    return Rep.approx_distinct_users_daily(ShopData(spark, data_dir).token_decisions())
 
 
 def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:

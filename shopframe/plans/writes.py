@@ -78,7 +78,7 @@ def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "create-products")
     store = TableStore(spark, f"{root}/store")
     load_snapshot_into(d, store, ("products",))
-    outcomes, new_products, new_images = P.create_products(d.typed, d.parts)
+    outcomes, new_products, new_images = P.create_products(d.requests("create_products"), d.parts)
     write_table(outcomes, f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
     created = written.where(F.col("outcome") == "created").select(*schemas.PRODUCTS.fieldNames())
@@ -93,7 +93,7 @@ def create_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "create-orders")
     store = TableStore(spark, f"{root}/store")
     load_snapshot_into(d, store, ("shop_orders",))
-    outcomes, _ = O.create_orders(d.typed, d.products)
+    outcomes, _ = O.create_orders(d.requests("create_orders"), d.products)
     write_table(outcomes, f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
     created = written.where(F.col("outcome") == "created").select(
@@ -108,40 +108,40 @@ def update_products(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "update-products")
     store = TableStore(spark, f"{root}/store")
     snap = load_snapshot_into(d, store, ("products",))
-    write_table(P.patch_outcomes(d.typed), f"{root}/outcomes")
+    write_table(P.patch_outcomes(d.requests("update_products")), f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
     store.write("products", P.apply_patches(snap["products"], P.latest_patches(written)), 1)
     return store.read("products", schemas.PRODUCTS, 1)
 
 
-def _delete_job(spark: SparkSession, data_dir: str, collection: str, op) -> DataFrame:
+def _delete_job(spark: SparkSession, data_dir: str, collection: str, action: str, op) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, f"delete-{collection}")
     store = TableStore(spark, f"{root}/store")
     snap = load_snapshot_into(d, store, (collection,))
-    table, outcomes = op(snap[collection], d.typed)
+    table, outcomes = op(snap[collection], d.requests(action))
     write_table(outcomes, f"{root}/outcomes")
     store.write(collection, table, 1)
     return store.read(collection, schemas.COLLECTIONS[collection][1], 1)
 
 
 def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete_job(spark, data_dir, "products", P.delete_products)
+    return _delete_job(spark, data_dir, "products", "delete_products", P.delete_products)
 
 
 def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete_job(spark, data_dir, "shop_orders", O.delete_orders)
+    return _delete_job(spark, data_dir, "shop_orders", "delete_orders", O.delete_orders)
 
 
 def delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete_job(spark, data_dir, "users", U.delete_users).select("_id", "email")
+    return _delete_job(spark, data_dir, "users", "delete_users", U.delete_users).select("_id", "email")
 
 
 def hash_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash the plaintext passwords of the signup import; written once, then read."""
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "hash-passwords")
-    write_table(U.hash_passwords(d.typed, config.scrypt_n(spark)), f"{root}/accounts")
+    write_table(U.hash_passwords(d.requests("signup_users"), config.scrypt_n(spark)), f"{root}/accounts")
     return _read(spark, f"{root}/accounts")
 
 
@@ -158,7 +158,7 @@ def signup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "signup-users")
     store = TableStore(spark, f"{root}/store")
     load_snapshot_into(d, store, ("users",))
-    outcomes, created = U.signup_users(d.typed, d.users)
+    outcomes, created = U.signup_users(d.requests("signup_users"), d.users)
     write_table(outcomes, f"{root}/outcomes")
     _append_accounts(spark, store, 0, created)
     return _read(spark, f"{root}/outcomes")
