@@ -53,14 +53,24 @@ class ProductReplay:
     new_images: DataFrame     # files kept for created products
 
 
-def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame) -> ProductReplay:
+def _materialiser(work_dir: str | None):
+    return _Materialiser(work_dir) if work_dir else (lambda df: df)
+
+
+def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame,
+                    work_dir: str | None = None) -> ProductReplay:
+    """Replay product creates, patches and deletes.  With ``work_dir``, the
+    creation outcomes, patch outcomes and lifetimes, which the final table,
+    the outcomes and the order replay all read, are written there once."""
+    _cut = _materialiser(work_dir)
     created_out, _, new_images = P.create_products(typed, parts)
+    created_out = _cut(created_out)
     born = created_out.where(F.col("outcome") == "created").select(
         "_id", "name", "price", "productImage", F.col("seq").alias("birth"))
     rows = products.select("*", F.lit(NEVER).cast("long").alias("birth")).unionByName(born)
     deletes = P.delete_requests(typed, "delete_products")
-    life = lifetimes(rows, deletes)
-    patches = P.patch_outcomes(typed)
+    life = _cut(lifetimes(rows, deletes))
+    patches = _cut(P.patch_outcomes(typed))
     # Failed patches set nothing (their set_* are null), so they need no filter here.
     spans = life.select(F.col("_id").alias("product_id"), "birth", "death")
     applicable = patches.join(spans, "product_id").where(alive_at())
@@ -80,14 +90,18 @@ class OrderReplay:
     outcomes: DataFrame
 
 
-def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame) -> OrderReplay:
+def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
+                  work_dir: str | None = None) -> OrderReplay:
+    """Replay order creates and deletes against the product lifetimes.  With
+    ``work_dir``, the creation outcomes are written there once."""
+    _cut = _materialiser(work_dir)
     reqs = O.authorised_order_requests(typed).select("seq", "product_id", "quantity", "error")
     spans = product_life.select(F.col("_id").alias("product_id"), "birth", "death")
     j = reqs.join(spans, "product_id", "left").select(
         "seq", "product_id", "quantity", "error",
         F.coalesce(alive_at(), F.lit(False)).alias("exists"))
     outcome = O.order_outcome()
-    created = j.select("seq", outcome.alias("outcome"), *O.created_order_columns(outcome))
+    created = _cut(j.select("seq", outcome.alias("outcome"), *O.created_order_columns(outcome)))
     new_orders = created.where(F.col("outcome") == "created").select(
         "_id", F.col("product_id").alias("product"), "quantity", F.col("seq").alias("birth"))
     rows = orders.select("*", F.lit(NEVER).cast("long").alias("birth")).unionByName(new_orders)
@@ -109,7 +123,11 @@ class UserReplay:
 
 class _Materialiser:
     """Writes intermediate tables under one folder and reads them back,
-    cutting lineage in a single pass over each plan."""
+    cutting lineage in a single pass over each plan.
+
+    Table names are numbered in call order, so a retried streaming batch
+    replaces the tables of its failed attempt instead of failing on them.
+    """
 
     def __init__(self, work_dir: str):
         self.work_dir = work_dir.rstrip("/")
@@ -118,7 +136,7 @@ class _Materialiser:
     def __call__(self, df: DataFrame) -> DataFrame:
         self.n += 1
         path = f"{self.work_dir}/t{self.n:05d}"
-        df.write.parquet(path)
+        df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.parquet(path)
 
 

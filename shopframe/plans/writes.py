@@ -204,8 +204,8 @@ def replay_into(spark: SparkSession, d: ShopData, typed: DataFrame, store: Table
                 base: dict[str, DataFrame], version: int, root: str) -> DataFrame:
     """Apply every mutation of ``typed`` to ``base`` and write ``version`` of all
     three tables plus the outcomes; returns the written outcomes."""
-    prod = replay_products(base["products"], typed, d.parts)
-    orders = replay_orders(base["shop_orders"], typed, prod.lifetimes)
+    prod = replay_products(base["products"], typed, d.parts, f"{root}/work/products")
+    orders = replay_orders(base["shop_orders"], typed, prod.lifetimes, f"{root}/work/orders")
     users = replay_users(base["users"], typed, f"{root}/claims")
     store.write("products", prod.table, version)
     store.write("shop_orders", orders.table, version)
@@ -233,7 +233,7 @@ def products_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "products-after-log")
     store = TableStore(spark, f"{root}/store")
     base = load_snapshot_into(d, store, ("products",))
-    prod = replay_products(base["products"], d.typed_mutations, d.parts)
+    prod = replay_products(base["products"], d.typed_mutations, d.parts, f"{root}/work/products")
     store.write("products", prod.table, 1)
     return store.read("products", schemas.PRODUCTS, 1)
 
@@ -244,8 +244,8 @@ def orders_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, f"{root}/store")
     base = load_snapshot_into(d, store, ("products", "shop_orders"))
     typed = d.typed_mutations
-    prod = replay_products(base["products"], typed, d.parts)
-    orders = replay_orders(base["shop_orders"], typed, prod.lifetimes)
+    prod = replay_products(base["products"], typed, d.parts, f"{root}/work/products")
+    orders = replay_orders(base["shop_orders"], typed, prod.lifetimes, f"{root}/work/orders")
     store.write("shop_orders", orders.table, 1)
     return store.read("shop_orders", schemas.SHOP_ORDERS, 1)
 
