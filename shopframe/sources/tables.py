@@ -34,10 +34,58 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return _typed(spark.read.parquet(table_path(data_dir, name)), schema)
 
 
-def read_collection(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
-    """Full typed scan of a stored collection: products, shop_orders or users."""
+# Extended-JSON wrappers a document store export puts around ids and numbers.
+OBJECT_ID_KEYS = ("$oid",)
+NUMBER_KEYS = ("$numberDouble", "$numberInt", "$numberLong", "$numberDecimal")
+
+# Fields holding document ids, per collection, besides ``_id``.
+ID_FIELDS = {"products": (), "shop_orders": ("product",), "users": ()}
+
+
+def _unwrap(c: F.Column, keys: tuple[str, ...]) -> F.Column:
+    """The value inside a ``{"<key>": value}`` wrapper, else the text itself."""
+    return F.coalesce(*[F.get_json_object(c, f"$['{k}']") for k in keys], c)
+
+
+def read_document_dump(spark: SparkSession, path: str, schema: T.StructType,
+                       id_fields: tuple[str, ...] = ("_id",)) -> DataFrame:
+    """Typed scan of a JSON-lines document dump, one document per line.
+
+    Every declared field is read as text first (an object value arrives as
+    its JSON text), then ids and numbers are unwrapped from their
+    extended-JSON wrappers and numbers are cast with ``try_cast``, so a
+    value of the wrong type becomes null instead of failing the scan.
+    Undeclared fields, such as the version counter, are never read.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(text).json(path)
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.name in id_fields:
+            c = _unwrap(c, OBJECT_ID_KEYS)
+        elif isinstance(field.dataType, T.NumericType):
+            c = _unwrap(c, NUMBER_KEYS).try_cast(field.dataType)
+        elif field.dataType != T.StringType():
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)
+
+
+def read_collection(spark: SparkSession, data_dir: str, collection: str,
+                    fmt: str = "parquet") -> DataFrame:
+    """Full typed scan of a stored collection: products, shop_orders or users.
+
+    ``fmt`` is 'parquet' for ``<name>.parquet`` or 'json' for a JSON-lines
+    document dump ``<name>.json`` (see ``read_document_dump``).
+    """
     name, schema = schemas.COLLECTIONS[collection]
-    return read_table(spark, data_dir, name, schema)
+    if fmt == "parquet":
+        return read_table(spark, data_dir, name, schema)
+    if fmt == "json":
+        return read_document_dump(spark, f"{data_dir.rstrip('/')}/{name}.json", schema,
+                                  ("_id",) + ID_FIELDS[collection])
+    raise ValueError(f"unknown collection format {fmt!r}")
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
