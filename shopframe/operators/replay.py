@@ -87,6 +87,7 @@ def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame,
 @dataclass
 class OrderReplay:
     table: DataFrame
+    lifetimes: DataFrame      # _id, product, birth, death of every order ever present
     outcomes: DataFrame
 
 
@@ -111,7 +112,7 @@ def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
     outcomes = created.select("seq", F.lit("create_orders").alias("action"), "outcome", "_id") \
         .unionByName(deletes.select("seq", F.lit("delete_orders").alias("action"), "outcome",
                                     F.col("key").alias("_id")))
-    return OrderReplay(final, outcomes)
+    return OrderReplay(final, life.select("_id", "product", "birth", "death"), outcomes)
 
 
 @dataclass
@@ -119,6 +120,7 @@ class UserReplay:
     table: DataFrame          # final accounts: _id, email, password (hash or plaintext of new rows)
     created: DataFrame        # seq, _id, email, password (plaintext) of created accounts
     outcomes: DataFrame
+    lifetimes: DataFrame      # _id, email, birth, death of every account ever present
 
 
 class _Materialiser:
@@ -193,6 +195,8 @@ def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserRepla
     new_accounts = created.where(F.col("death").isNull()).select("seq", "_id", "email") \
         .join(signups.select("seq", "password"), "seq")
     kept = users.join(snap.where(F.col("death").isNotNull()).select("_id"), "_id", "left_anti")
-    return UserReplay(kept, new_accounts, outcomes)
+    life = snap.select("_id", "email", F.lit(NEVER).cast("long").alias("birth"), "death") \
+        .unionByName(created.select("_id", "email", F.col("seq").alias("birth"), "death"))
+    return UserReplay(kept, new_accounts, outcomes, life)
 
 

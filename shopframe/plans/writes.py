@@ -18,7 +18,7 @@ from shopframe.operators import products as P
 from shopframe.operators import reports as Rep
 from shopframe.operators import requests as R
 from shopframe.operators import users as U
-from shopframe.operators.replay import replay_orders, replay_products, replay_users
+from shopframe.operators.replay import NEVER, replay_orders, replay_products, replay_users
 from shopframe.plans.inputs import ShopData
 from shopframe.session import run_folder
 from shopframe.sources.sinks import TableStore, export_documents, write_table
@@ -259,3 +259,48 @@ def users_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write("users", users.table, 1)
     _append_accounts(spark, store, 1, users.created)
     return store.read("users", schemas.USERS, 1).select("_id", "email")
+
+
+# Lifetimes: when each stored item existed, once the log is replayed --------
+
+def _seq_or_null(c: str):
+    return F.when(F.col(c) != NEVER, F.col(c))
+
+
+def _write_lifetimes(spark: SparkSession, root: str, life: DataFrame, *cols) -> DataFrame:
+    out = life.select(*cols, _seq_or_null("birth").alias("created_seq"),
+                      F.col("death").alias("deleted_seq"))
+    write_table(out, f"{root}/lifetimes")
+    return _read(spark, f"{root}/lifetimes")
+
+
+def product_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product stored or created by the log, with the seq of the
+    request that created it (null when it was in the snapshot) and of the
+    first authorised delete that removed it (null while it exists)."""
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "product-lifetimes")
+    prod = replay_products(d.products, d.typed_mutations, d.parts, f"{root}/work/products")
+    return _write_lifetimes(spark, root, prod.lifetimes, F.col("_id").alias("product_id"))
+
+
+def order_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order stored or created by the log, with its product id and the
+    seq range in which it existed, checked against products as of each request."""
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "order-lifetimes")
+    typed = d.typed_mutations
+    prod = replay_products(d.products, typed, d.parts, f"{root}/work/products")
+    orders = replay_orders(d.orders, typed, prod.lifetimes, f"{root}/work/orders")
+    return _write_lifetimes(spark, root, orders.lifetimes, F.col("_id").alias("order_id"),
+                            F.col("product").alias("product_id"))
+
+
+def account_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account stored or signed up in the log, with its e-mail and the
+    seq range in which it held that e-mail, including accounts created and
+    deleted within the log."""
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "account-lifetimes")
+    users = replay_users(d.users, d.typed_mutations, f"{root}/claims")
+    return _write_lifetimes(spark, root, users.lifetimes, F.col("_id").alias("user_id"), "email")

@@ -313,6 +313,10 @@ class Replay:
     orders: dict = field(default_factory=dict)
     users: dict = field(default_factory=dict)
     outcomes: dict = field(default_factory=dict)
+    born: dict = field(default_factory=dict)     # (collection, _id) -> seq of the creating request
+    died: dict = field(default_factory=dict)     # (collection, _id) -> seq of the removing delete
+    emails: dict = field(default_factory=dict)   # _id -> e-mail of every account ever present
+    order_products: dict = field(default_factory=dict)  # _id -> product of every order ever present
 
 
 def replay(data_dir: str, reqs: list[Request]) -> Replay:
@@ -325,6 +329,8 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
         st.orders[r._0] = {"product": r.product, "quantity": r.quantity}
     for r in pd.read_parquet(f"{data_dir}/user_docs.parquet").itertuples(index=False):
         st.users[r._0] = r.email
+    st.emails.update(st.users)
+    st.order_products.update({k: v["product"] for k, v in st.orders.items()})
     for req in reqs:
         a = req.action
         if a == "signup_users" and req.kind != "malformed":
@@ -333,6 +339,8 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
                 st.outcomes[req.seq] = "mail_exists"
             elif signup_valid(req):
                 st.users[md5_id("users", req.seq)] = email
+                st.born[("users", md5_id("users", req.seq))] = req.seq
+                st.emails[md5_id("users", req.seq)] = email
                 st.outcomes[req.seq] = "created"
             else:
                 st.outcomes[req.seq] = "invalid"
@@ -342,6 +350,7 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
             outcome, row = create_product(req, parts)
             st.outcomes[req.seq] = outcome
             if row:
+                st.born[("products", row["_id"])] = req.seq
                 st.products[row.pop("_id")] = row
         elif a == "update_products":
             outcome, changes = patch_of(req)
@@ -350,16 +359,24 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
                 st.products[req.key()].update(changes)
         elif a == "delete_products":
             st.outcomes[req.seq] = "ok" if req.key() else "invalid_id"
+            if req.key() in st.products:
+                st.died[("products", req.key())] = req.seq
             st.products.pop(req.key(), None)
         elif a == "create_orders":
             outcome, row = create_order(req, lambda p: p in st.products)
             st.outcomes[req.seq] = outcome
             if row:
+                st.born[("orders", row["_id"])] = req.seq
+                st.order_products[row["_id"]] = row["product"]
                 st.orders[row.pop("_id")] = row
         elif a == "delete_orders":
             st.outcomes[req.seq] = "ok" if req.key() else "invalid_id"
+            if req.key() in st.orders:
+                st.died[("orders", req.key())] = req.seq
             st.orders.pop(req.key(), None)
         elif a == "delete_users":
             st.outcomes[req.seq] = "ok" if req.key() else "invalid_id"
+            if req.key() in st.users:
+                st.died[("users", req.key())] = req.seq
             st.users.pop(req.key(), None)
     return st

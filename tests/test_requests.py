@@ -285,3 +285,20 @@ def test_replay_after_log(spark, case):
     check(writes.orders_after_log(spark, data_dir),
           [(k, v["product"], v["quantity"]) for k, v in st.orders.items()])
     check(writes.users_after_log(spark, data_dir), list(st.users.items()))
+
+
+def test_lifetimes_after_log(spark, case):
+    data_dir, reqs = case
+    st = M.replay(data_dir, reqs)
+
+    def span(coll, k):
+        return st.born.get((coll, k)), st.died.get((coll, k))
+
+    products = set(table("product_docs", data_dir)["_id"]) | {
+        k for c, k in st.born if c == "products"}
+    check(writes.product_lifetimes(spark, data_dir),
+          [(k, *span("products", k)) for k in products])
+    check(writes.order_lifetimes(spark, data_dir),
+          [(k, p, *span("orders", k)) for k, p in st.order_products.items()])
+    check(writes.account_lifetimes(spark, data_dir),
+          [(k, e, *span("users", k)) for k, e in st.emails.items()])
