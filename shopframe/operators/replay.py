@@ -48,7 +48,7 @@ def alive_at(seq_col: str = "seq") -> F.Column:
 @dataclass
 class ProductReplay:
     table: DataFrame          # final products
-    lifetimes: DataFrame      # _id, birth, death of every product ever present
+    lifetimes: DataFrame      # _id, productImage, birth, death of every product ever present
     outcomes: DataFrame       # seq, action, outcome, _id
     new_images: DataFrame     # files kept for created products
 
@@ -81,7 +81,8 @@ def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame,
                                     F.col("product_id").alias("_id"))) \
         .unionByName(deletes.select("seq", F.lit("delete_products").alias("action"), "outcome",
                                     F.col("key").alias("_id")))
-    return ProductReplay(final, life.select("_id", "birth", "death"), outcomes, new_images)
+    return ProductReplay(final, life.select("_id", "productImage", "birth", "death"), outcomes,
+                         new_images)
 
 
 @dataclass

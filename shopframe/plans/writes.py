@@ -17,6 +17,7 @@ from shopframe.operators import orders as O
 from shopframe.operators import products as P
 from shopframe.operators import reports as Rep
 from shopframe.operators import requests as R
+from shopframe.operators import statuses as St
 from shopframe.operators import users as U
 from shopframe.operators.replay import NEVER, replay_orders, replay_products, replay_users
 from shopframe.plans.inputs import ShopData
@@ -304,3 +305,31 @@ def account_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "account-lifetimes")
     users = replay_users(d.users, d.typed_mutations, f"{root}/claims")
     return _write_lifetimes(spark, root, users.lifetimes, F.col("_id").alias("user_id"), "email")
+
+
+def request_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HTTP status and outcome of every logged request, one row per seq.
+
+    Mutations take their outcome from the replay of the log; product and
+    order reads, logins and static files are answered against the items,
+    accounts and files that exist at the request's seq.
+    """
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "request-statuses")
+    typed = d.typed_mutations
+    prod = replay_products(d.products, typed, d.parts, f"{root}/work/products")
+    orders = replay_orders(d.orders, typed, prod.lifetimes, f"{root}/work/orders")
+    users = replay_users(d.users, typed, f"{root}/claims")
+    reads = d.requests("get_products", "get_orders", "verify_logins")
+    accounts = St.accounts_with_secrets(users.lifetimes, d.users, users.created)
+    handled = prod.outcomes.unionByName(orders.outcomes).unionByName(users.outcomes) \
+        .select("seq", "outcome") \
+        .unionByName(St.item_reads(reads, "get_products", prod.lifetimes)) \
+        .unionByName(St.item_reads(reads.where(F.col("access.allowed")), "get_orders",
+                                   orders.lifetimes)) \
+        .unionByName(St.logins_at_seq(reads, accounts))
+    write_table(handled, f"{root}/handled")
+    served = St.served_files(d.typed, St.files_with_birth(d.store, prod.lifetimes))
+    out = St.request_statuses(d.typed, _read(spark, f"{root}/handled"), served)
+    write_table(out, f"{root}/statuses")
+    return _read(spark, f"{root}/statuses")

@@ -13,6 +13,7 @@ import hmac
 import json
 import math
 import re
+import urllib.parse
 from dataclasses import dataclass, field
 from urllib.parse import unquote_plus
 
@@ -316,6 +317,7 @@ class Replay:
     born: dict = field(default_factory=dict)     # (collection, _id) -> seq of the creating request
     died: dict = field(default_factory=dict)     # (collection, _id) -> seq of the removing delete
     emails: dict = field(default_factory=dict)   # _id -> e-mail of every account ever present
+    statuses: dict = field(default_factory=dict)  # seq -> (HTTP status, outcome)
     order_products: dict = field(default_factory=dict)  # _id -> product of every order ever present
 
 
@@ -331,8 +333,27 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
         st.users[r._0] = r.email
     st.emails.update(st.users)
     st.order_products.update({k: v["product"] for k, v in st.orders.items()})
+    hashes = dict(zip(pd.read_parquet(f"{data_dir}/user_docs.parquet")["_id"],
+                      pd.read_parquet(f"{data_dir}/user_docs.parquet")["password"]))
+    plains = {}
+    files = set(pd.read_parquet(f"{data_dir}/upload_store.parquet")["path"])
     for req in reqs:
         a = req.action
+        pre = pre_handler_status(req, files)
+        if pre is not None:
+            st.statuses[req.seq] = pre
+        elif a in ("list_products", "list_orders"):
+            st.statuses[req.seq] = (200, "ok")
+        elif a in ("get_products", "get_orders"):
+            items = st.products if a == "get_products" else st.orders
+            st.statuses[req.seq] = ((500, "invalid_id") if req.key() is None
+                                    else (200, "ok") if req.key() in items else (404, "not_found"))
+        elif a == "verify_logins":
+            email, pw = req.field("email"), req.field("password")
+            holder = next((k for k, e in st.users.items() if isinstance(email, str) and e == email), None)
+            ok = holder is not None and isinstance(pw, str) and (
+                plains[holder] == pw if holder in plains else verify(hashes.get(holder), pw))
+            st.statuses[req.seq] = (200, "ok") if ok else (401, "auth_failed")
         if a == "signup_users" and req.kind != "malformed":
             email = req.field("email")
             if isinstance(email, str) and email in st.users.values():
@@ -341,6 +362,7 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
                 st.users[md5_id("users", req.seq)] = email
                 st.born[("users", md5_id("users", req.seq))] = req.seq
                 st.emails[md5_id("users", req.seq)] = email
+                plains[md5_id("users", req.seq)] = req.field("password")
                 st.outcomes[req.seq] = "created"
             else:
                 st.outcomes[req.seq] = "invalid"
@@ -351,6 +373,8 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
             st.outcomes[req.seq] = outcome
             if row:
                 st.born[("products", row["_id"])] = req.seq
+                if row.get("productImage"):
+                    files.add(row["productImage"])
                 st.products[row.pop("_id")] = row
         elif a == "update_products":
             outcome, changes = patch_of(req)
@@ -379,4 +403,39 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
             if req.key() in st.users:
                 st.died[("users", req.key())] = req.seq
             st.users.pop(req.key(), None)
+    for seq, outcome in st.outcomes.items():
+        if seq not in st.statuses:
+            st.statuses[seq] = (HANDLER_STATUS.get(outcome, 500), outcome)
     return st
+
+
+# HTTP status of a handler outcome; any other outcome is a 500.
+HANDLER_STATUS = {"created": 201, "ok": 200, "mail_exists": 409, "product_not_found": 404,
+                  "not_found": 404, "auth_failed": 401}
+
+TOKEN_ACTIONS = {"create_products", "update_products", "delete_products", "list_orders",
+                 "create_orders", "get_orders", "delete_orders", "delete_users"}
+
+
+def decode_path(p: str) -> str:
+    if re.search(r"%(?![0-9A-Fa-f]{2})", p):
+        return p
+    try:
+        return urllib.parse.unquote(p, errors="strict")
+    except UnicodeDecodeError:
+        return p
+
+
+def pre_handler_status(req: Request, files: set):
+    """Status decided before any handler runs, or None."""
+    if req.action == "static" and decode_path(bare_path(req.path)[1:]) in files:
+        return 200, "served"
+    if req.kind == "malformed":
+        return 400, "bad_body"
+    if req.action == "options":
+        return 200, "options"
+    if req.action in ("no_route", "static"):
+        return 404, "no_route"
+    if req.action in TOKEN_ACTIONS and not req.allowed:
+        return 401, req.reason
+    return None

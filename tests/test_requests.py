@@ -302,3 +302,11 @@ def test_lifetimes_after_log(spark, case):
           [(k, p, *span("orders", k)) for k, p in st.order_products.items()])
     check(writes.account_lifetimes(spark, data_dir),
           [(k, e, *span("users", k)) for k, e in st.emails.items()])
+
+
+def test_request_statuses(spark, case):
+    data_dir, reqs = case
+    st = M.replay(data_dir, reqs)
+    assert len(st.statuses) == len(reqs)
+    check(writes.request_statuses(spark, data_dir),
+          [(r.seq, r.action, *st.statuses[r.seq]) for r in reqs])
