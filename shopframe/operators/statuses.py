@@ -92,12 +92,12 @@ def served_files(typed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def request_statuses(typed: DataFrame, handler_outcomes: DataFrame, served: DataFrame) -> DataFrame:
-    """seq, action, status and outcome of every request.
+    """seq, ts, action, status and outcome of every request.
 
     ``handler_outcomes``: seq and outcome of every request that reaches a
     handler other than a listing; ``served``: seq of static GETs served.
     """
-    j = typed.select("seq", "action", "body_kind", "needs_token", "access") \
+    j = typed.select("seq", "ts", "action", "body_kind", "needs_token", "access") \
         .join(handler_outcomes.select("seq", "outcome"), "seq", "left") \
         .join(served.select("seq", F.lit(True).alias("served")), "seq", "left")
     denied = F.col("needs_token") & ~F.coalesce(F.col("access.allowed"), F.lit(False))
@@ -115,7 +115,14 @@ def request_statuses(typed: DataFrame, handler_outcomes: DataFrame, served: Data
             .when(F.col("action").isin(*LISTINGS), answer(200, "ok"))
             .otherwise(answer(handler_status(F.col("outcome")),
                               F.coalesce(F.col("outcome"), F.lit("unhandled")))))
-    return j.select("seq", "action", rule["status"].alias("status"), rule["outcome"].alias("outcome"))
+    return j.select("seq", "ts", "action", rule["status"].alias("status"),
+                    rule["outcome"].alias("outcome"))
+
+
+def statuses_per_action_daily(statuses: DataFrame) -> DataFrame:
+    """Requests per UTC day, endpoint action and HTTP status."""
+    return statuses.groupBy(F.to_date("ts").alias("day"), "action", "status") \
+        .agg(F.count(F.lit(1)).alias("requests"))
 
 
 def accounts_with_secrets(lifetimes: DataFrame, stored: DataFrame, created: DataFrame) -> DataFrame:

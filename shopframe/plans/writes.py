@@ -333,3 +333,9 @@ def request_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     out = St.request_statuses(d.typed, _read(spark, f"{root}/handled"), served)
     write_table(out, f"{root}/statuses")
     return _read(spark, f"{root}/statuses")
+
+
+def statuses_per_action_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per UTC day, endpoint action and HTTP status: the error rate
+    of each endpoint over the log."""
+    return St.statuses_per_action_daily(request_statuses(spark, data_dir))

@@ -309,4 +309,15 @@ def test_request_statuses(spark, case):
     st = M.replay(data_dir, reqs)
     assert len(st.statuses) == len(reqs)
     check(writes.request_statuses(spark, data_dir),
-          [(r.seq, r.action, *st.statuses[r.seq]) for r in reqs])
+          [(r.seq, r.ts, r.action, *st.statuses[r.seq]) for r in reqs])
+
+
+def test_statuses_per_action_daily(spark, case):
+    data_dir, reqs = case
+    st = M.replay(data_dir, reqs)
+    counts = defaultdict(int)
+    for r in reqs:
+        day = r.ts.tz_convert("UTC").date() if r.ts.tzinfo else r.ts.date()
+        counts[(day, r.action, st.statuses[r.seq][0])] += 1
+    check(writes.statuses_per_action_daily(spark, data_dir),
+          [(*k, n) for k, n in counts.items()])
