@@ -1,10 +1,12 @@
 """Jobs that change or persist tables.
 
 Each job writes under a fresh run folder inside the session's checkpoint
-folder: the typed snapshot tables it starts from, the changed tables as new
-versions, and the per-request outcomes.  The returned DataFrame reads back
-what was written, so it is cheap to use twice and never recomputes a
-nondeterministic step such as password hashing.
+folder.  A changed collection is written as version 1 of a versioned table
+(the dump it was read from stands for version 0 and is never copied);
+inserted rows are written beside the outcomes as ``created``, so an insert
+job never rewrites its collection; and per-request outcomes are written and
+read back, so the returned DataFrame is cheap to use twice and never
+recomputes a nondeterministic step such as password hashing.
 """
 
 from __future__ import annotations
@@ -47,6 +49,12 @@ def load_snapshot_into(d: ShopData, store: TableStore,
     return out
 
 
+def _collections(d: ShopData) -> dict[str, DataFrame]:
+    """The typed stored collections, read straight from the dump.  Batch jobs
+    change them by writing a new version, so the dump needs no copy first."""
+    return {"products": d.products, "shop_orders": d.orders, "users": d.users}
+
+
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed copies of the three collections, with row and violation counts."""
     d = ShopData(spark, data_dir)
@@ -74,32 +82,37 @@ def _outcomes_of(df: DataFrame, action: str) -> DataFrame:
 
 
 def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create products from authorised requests; keep images of created ones only."""
+    """Create products from authorised requests; keep images of created ones only.
+
+    Inserts never rewrite the collection: the new products and their image
+    files are written beside the outcomes, and the collection after the job
+    is the snapshot plus ``created``.
+    """
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "create-products")
-    store = TableStore(spark, f"{root}/store")
-    load_snapshot_into(d, store, ("products",))
     outcomes, new_products, new_images = P.create_products(d.requests("create_products"), d.parts)
     write_table(outcomes, f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
     created = written.where(F.col("outcome") == "created").select(*schemas.PRODUCTS.fieldNames())
-    write_table(created, store.version_path("products", 0), "append")
-    write_table(new_images, f"{root}/uploads", "append")
+    write_table(created, f"{root}/created")
+    write_table(new_images, f"{root}/uploads")
     return written
 
 
 def create_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create orders from authorised requests and append them to the orders table."""
+    """Create orders from authorised requests against the stored products.
+
+    The new orders are written beside the outcomes as ``created``; the order
+    collection, the largest table, is never copied to insert them.
+    """
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "create-orders")
-    store = TableStore(spark, f"{root}/store")
-    load_snapshot_into(d, store, ("shop_orders",))
     outcomes, _ = O.create_orders(d.requests("create_orders"), d.products)
     write_table(outcomes, f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
     created = written.where(F.col("outcome") == "created").select(
         "_id", F.col("product_id").alias("product"), "quantity")
-    write_table(created, store.version_path("shop_orders", 0), "append")
+    write_table(created, f"{root}/created")
     return written
 
 
@@ -108,7 +121,7 @@ def update_products(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "update-products")
     store = TableStore(spark, f"{root}/store")
-    snap = load_snapshot_into(d, store, ("products",))
+    snap = _collections(d)
     write_table(P.patch_outcomes(d.requests("update_products")), f"{root}/outcomes")
     written = _read(spark, f"{root}/outcomes")
     store.write("products", P.apply_patches(snap["products"], P.latest_patches(written)), 1)
@@ -119,7 +132,7 @@ def _delete_job(spark: SparkSession, data_dir: str, collection: str, action: str
     d = ShopData(spark, data_dir)
     root = run_folder(spark, f"delete-{collection}")
     store = TableStore(spark, f"{root}/store")
-    snap = load_snapshot_into(d, store, (collection,))
+    snap = _collections(d)
     table, outcomes = op(snap[collection], d.requests(action))
     write_table(outcomes, f"{root}/outcomes")
     store.write(collection, table, 1)
@@ -146,22 +159,27 @@ def hash_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{root}/accounts")
 
 
+def _write_accounts(spark: SparkSession, path: str, accounts: DataFrame, mode: str) -> None:
+    """Hash the plaintext passwords of ``accounts`` and write them to ``path``."""
+    hashed = U.hash_accounts(accounts.select("_id", "email", "password"), config.scrypt_n(spark))
+    write_table(hashed.select(*schemas.USERS.fieldNames()), path, mode)
+
+
 def _append_accounts(spark: SparkSession, store: TableStore, version: int,
                      accounts: DataFrame) -> None:
-    hashed = U.hash_accounts(accounts.select("_id", "email", "password"), config.scrypt_n(spark))
-    write_table(hashed.select(*schemas.USERS.fieldNames()), store.version_path("users", version),
-                "append")
+    _write_accounts(spark, store.version_path("users", version), accounts, "append")
 
 
 def signup_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create accounts with unique e-mails; only scrypt hashes are stored."""
+    """Create accounts with unique e-mails; only scrypt hashes are stored.
+
+    The new accounts are written beside the outcomes as ``created``.
+    """
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "signup-users")
-    store = TableStore(spark, f"{root}/store")
-    load_snapshot_into(d, store, ("users",))
     outcomes, created = U.signup_users(d.requests("signup_users"), d.users)
     write_table(outcomes, f"{root}/outcomes")
-    _append_accounts(spark, store, 0, created)
+    _write_accounts(spark, f"{root}/created", created, "overwrite")
     return _read(spark, f"{root}/outcomes")
 
 
@@ -225,7 +243,7 @@ def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "replay")
     store = TableStore(spark, f"{root}/store")
-    base = load_snapshot_into(d, store)
+    base = _collections(d)
     return replay_into(spark, d, d.typed_mutations, store, base, 1, root)
 
 
@@ -233,7 +251,7 @@ def products_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "products-after-log")
     store = TableStore(spark, f"{root}/store")
-    base = load_snapshot_into(d, store, ("products",))
+    base = _collections(d)
     prod = replay_products(base["products"], d.typed_mutations, d.parts, f"{root}/work/products")
     store.write("products", prod.table, 1)
     return store.read("products", schemas.PRODUCTS, 1)
@@ -243,7 +261,7 @@ def orders_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "orders-after-log")
     store = TableStore(spark, f"{root}/store")
-    base = load_snapshot_into(d, store, ("products", "shop_orders"))
+    base = _collections(d)
     typed = d.typed_mutations
     prod = replay_products(base["products"], typed, d.parts, f"{root}/work/products")
     orders = replay_orders(base["shop_orders"], typed, prod.lifetimes, f"{root}/work/orders")
@@ -255,7 +273,7 @@ def users_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "users-after-log")
     store = TableStore(spark, f"{root}/store")
-    base = load_snapshot_into(d, store, ("users",))
+    base = _collections(d)
     users = replay_users(base["users"], d.typed_mutations, f"{root}/claims")
     store.write("users", users.table, 1)
     _append_accounts(spark, store, 1, users.created)
