@@ -48,7 +48,7 @@ def alive_at(seq_col: str = "seq") -> F.Column:
 @dataclass
 class ProductReplay:
     table: DataFrame          # final products
-    lifetimes: DataFrame      # _id, productImage, birth, death of every product ever present
+    lifetimes: DataFrame      # _id, name, price, productImage, birth, death of every product ever present
     outcomes: DataFrame       # seq, action, outcome, _id
     new_images: DataFrame     # files kept for created products
 
@@ -81,14 +81,14 @@ def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame,
                                     F.col("product_id").alias("_id"))) \
         .unionByName(deletes.select("seq", F.lit("delete_products").alias("action"), "outcome",
                                     F.col("key").alias("_id")))
-    return ProductReplay(final, life.select("_id", "productImage", "birth", "death"), outcomes,
-                         new_images)
+    return ProductReplay(final, life.select("_id", "name", "price", "productImage", "birth", "death"),
+                         outcomes, new_images)
 
 
 @dataclass
 class OrderReplay:
     table: DataFrame
-    lifetimes: DataFrame      # _id, product, birth, death of every order ever present
+    lifetimes: DataFrame      # _id, product, quantity, birth, death of every order ever present
     outcomes: DataFrame
 
 
@@ -113,7 +113,7 @@ def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
     outcomes = created.select("seq", F.lit("create_orders").alias("action"), "outcome", "_id") \
         .unionByName(deletes.select("seq", F.lit("delete_orders").alias("action"), "outcome",
                                     F.col("key").alias("_id")))
-    return OrderReplay(final, life.select("_id", "product", "birth", "death"), outcomes)
+    return OrderReplay(final, life.select("_id", "product", "quantity", "birth", "death"), outcomes)
 
 
 @dataclass

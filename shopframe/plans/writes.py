@@ -357,3 +357,50 @@ def statuses_per_action_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC day, endpoint action and HTTP status: the error rate
     of each endpoint over the log."""
     return St.statuses_per_action_daily(request_statuses(spark, data_dir))
+
+
+# Receipts: the replies sent for created items ------------------------------
+
+# Messages of the shop's creation replies.
+ORDER_RECEIPT_MESSAGE = "Order stored"
+PRODUCT_RECEIPT_MESSAGE = "Created product successfully"
+
+RECEIPT_SCHEMA = "seq long, action string, status int, body string"
+
+
+def export_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reply of every order and product the replayed log created,
+    one JSON line ``{seq, action, status, body}`` each, nulls kept; returns
+    the written lines with ``body`` as JSON text.
+
+    An order receipt holds the message, ``createdOrder`` (``_id``, product,
+    quantity) and a GET link to the order; a product receipt holds the
+    message and ``createdProduct`` (name, price, ``_id`` and its GET link).
+    """
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "receipts")
+    typed = d.typed_mutations
+    prod = replay_products(d.products, typed, d.parts, f"{root}/work/products")
+    orders = replay_orders(d.orders, typed, prod.lifetimes, f"{root}/work/orders")
+
+    def link(resource: str):
+        return F.struct(F.lit("GET").alias("type"),
+                        F.concat(F.lit(f"{d.base_url}/{resource}/"), F.col("_id")).alias("url"))
+
+    order_docs = orders.lifetimes.where(F.col("birth") != NEVER).select(
+        F.col("birth").alias("seq"), F.lit("create_orders").alias("action"),
+        F.lit(201).alias("status"),
+        F.struct(F.lit(ORDER_RECEIPT_MESSAGE).alias("message"),
+                 F.struct("_id", "product", "quantity").alias("createdOrder"),
+                 link("orders").alias("request")).alias("body"))
+    product_docs = prod.lifetimes.where(F.col("birth") != NEVER).select(
+        F.col("birth").alias("seq"), F.lit("create_products").alias("action"),
+        F.lit(201).alias("status"),
+        F.struct(F.lit(PRODUCT_RECEIPT_MESSAGE).alias("message"),
+                 F.struct("name", "price", "_id", link("products").alias("request"))
+                 .alias("createdProduct")).alias("body"))
+    export_documents(order_docs, f"{root}/orders")
+    export_documents(product_docs, f"{root}/products")
+    lines = spark.read.text([f"{root}/orders", f"{root}/products"])
+    return lines.select(F.from_json("value", RECEIPT_SCHEMA).alias("r")).select(
+        "r.seq", "r.action", "r.status", "r.body")

@@ -318,6 +318,7 @@ class Replay:
     died: dict = field(default_factory=dict)     # (collection, _id) -> seq of the removing delete
     emails: dict = field(default_factory=dict)   # _id -> e-mail of every account ever present
     statuses: dict = field(default_factory=dict)  # seq -> (HTTP status, outcome)
+    created: dict = field(default_factory=dict)   # (collection, _id) -> fields at creation
     order_products: dict = field(default_factory=dict)  # _id -> product of every order ever present
 
 
@@ -373,6 +374,7 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
             st.outcomes[req.seq] = outcome
             if row:
                 st.born[("products", row["_id"])] = req.seq
+                st.created[("products", row["_id"])] = dict(row)
                 if row.get("productImage"):
                     files.add(row["productImage"])
                 st.products[row.pop("_id")] = row
@@ -391,6 +393,7 @@ def replay(data_dir: str, reqs: list[Request]) -> Replay:
             st.outcomes[req.seq] = outcome
             if row:
                 st.born[("orders", row["_id"])] = req.seq
+                st.created[("orders", row["_id"])] = dict(row)
                 st.order_products[row["_id"]] = row["product"]
                 st.orders[row.pop("_id")] = row
         elif a == "delete_orders":

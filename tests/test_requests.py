@@ -1,5 +1,6 @@
 """Request-driven jobs checked against the row-by-row model in tests/model.py."""
 
+import json
 import math
 from collections import defaultdict
 
@@ -321,3 +322,30 @@ def test_statuses_per_action_daily(spark, case):
         counts[(day, r.action, st.statuses[r.seq][0])] += 1
     check(writes.statuses_per_action_daily(spark, data_dir),
           [(*k, n) for k, n in counts.items()])
+
+
+def _json_value(v):
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+
+def test_export_receipts(spark, case):
+    data_dir, reqs = case
+    st = M.replay(data_dir, reqs)
+    base = "http://localhost:3000"
+    want = {}
+    for (coll, k), row in st.created.items():
+        seq = st.born[(coll, k)]
+        if coll == "orders":
+            want[seq] = ("create_orders", 201, {
+                "message": "Order stored",
+                "createdOrder": {"_id": k, "product": row["product"],
+                                 "quantity": _json_value(row["quantity"])},
+                "request": {"type": "GET", "url": f"{base}/orders/{k}"}})
+        else:
+            want[seq] = ("create_products", 201, {
+                "message": "Created product successfully",
+                "createdProduct": {"name": row["name"], "price": _json_value(row["price"]), "_id": k,
+                                   "request": {"type": "GET", "url": f"{base}/products/{k}"}}})
+    got = {r.seq: (r.action, r.status, json.loads(r.body))
+           for r in writes.export_receipts(spark, data_dir).collect()}
+    assert got == want
