@@ -50,3 +50,22 @@ def test_products_dump_with_odd_values(spark, tmp_path):
     assert rows["65a1b2c3d4e5f60718293a4d"]["productImage"] == "3"
     assert rows["65a1b2c3d4e5f60718293a4e"]["price"] == -4.0
     assert rows["65a1b2c3d4e5f60718293a4e"]["productImage"] is None
+
+
+def test_users_dump_keeps_emails_byte_for_byte(spark, tmp_path):
+    # Accounts and hashes made up for the test.
+    path = tmp_path / "user_docs.json"
+    path.write_text("\n".join([
+        '{"_id": {"$oid": "65a1b2c3d4e5f60718293a50"}, "email": " Ann@Example.com ", '
+        '"password": "scrypt$16$8$1$00$11", "__v": {"$numberInt": "0"}}',
+        '{"_id": "65a1b2c3d4e5f60718293a51", "email": "ann@example.com", "password": {"bad": true}}',
+        '{"_id": "65a1b2c3d4e5f60718293a52", "email": null, "extra": [1, 2]}',
+    ]) + "\n")
+    got = tables.read_collection(spark, str(tmp_path), "users", fmt="json")
+    assert got.columns == ["_id", "email", "password"]
+    rows = {r["_id"]: (r["email"], r["password"]) for r in got.collect()}
+    assert rows == {
+        "65a1b2c3d4e5f60718293a50": (" Ann@Example.com ", "scrypt$16$8$1$00$11"),
+        "65a1b2c3d4e5f60718293a51": ("ann@example.com", '{"bad": true}'),
+        "65a1b2c3d4e5f60718293a52": (None, None),
+    }
