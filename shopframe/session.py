@@ -8,7 +8,6 @@ is an error, because a machine-local folder would not survive executor loss.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,11 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder, unique to this run, under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/shopframe-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A path, unique to this run, under the shared checkpoint folder.
+
+    The folder itself is made by the first write to it, on whichever file
+    system the path names.
+    """
+    return f"{checkpoint_root(spark)}/shopframe-runs/{job}-{uuid.uuid4().hex[:12]}"
