@@ -239,10 +239,14 @@ def near_duplicates(docs: DataFrame, work: Workspace, words: int = SHINGLE_WORDS
 
 
 def deduplicate(docs: DataFrame, work: Workspace, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicates, with their columns."""
-    found = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), work, words, percent)
-    kept = found.where("id = component_id").select(F.col("id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicates, with all their columns.
+
+    Rows without a doc_id stay; rows that share one stay or go together.
+    """
+    known = docs.where(docs["doc_id"].isNotNull())
+    found = near_duplicates(known.select(F.col("doc_id").alias("id"), "text"), work, words, percent)
+    gone = found.where("id <> component_id").select(F.col("id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

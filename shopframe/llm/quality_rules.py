@@ -151,6 +151,11 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     }).drop("_measures")
 
 
+def passes(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """Whether a text passes the base rules and all of ``rules``."""
+    return _let(measure(text), lambda m: F.size(failed_rules(m, (*BASE_RULES, *rules))) == 0)
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the production rules."""
     return apply_rules(read_corpus(spark, data_dir, "documents", "doc_id", "text")).select(
