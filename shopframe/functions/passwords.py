@@ -30,13 +30,14 @@ def _verify_udf():
         parts = stored.split("$")
         if len(parts) != 6 or parts[0] != "scrypt":
             return False
-        try:
-            n, r, p = int(parts[1]), int(parts[2]), int(parts[3])
-            salt, key = bytes.fromhex(parts[4]), bytes.fromhex(parts[5])
-            got = hashlib.scrypt(password.encode("utf-8"), salt=salt, n=n, r=r, p=p,
-                                 dklen=len(key), maxmem=256 * 1024 * 1024)
-        except (ValueError, MemoryError):
+        n, r, p = int(parts[1]), int(parts[2]), int(parts[3])
+        if n < 2 or n & (n - 1) or r < 1 or p < 1 or r * p >= 1 << 30 or len(parts[4]) % 2 or len(parts[5]) % 2:
             return False
+        salt, key = bytes.fromhex(parts[4]), bytes.fromhex(parts[5])
+        # The hash's own parameters say how much memory it takes.  Running out
+        # of it fails the task; it must never look like a wrong password.
+        got = hashlib.scrypt(password.encode("utf-8"), salt=salt, n=n, r=r, p=p,
+                             dklen=len(key), maxmem=128 * r * (n + p + 2) + (1 << 20))
         return hmac.compare_digest(got, key)
 
     def verify_series(stored: pd.Series, password: pd.Series) -> pd.Series:
@@ -62,7 +63,7 @@ def _hash_udf(n: int, r: int, p: int):
                 continue
             salt = os.urandom(SALT_BYTES)
             key = hashlib.scrypt(pw.encode("utf-8"), salt=salt, n=n, r=r, p=p,
-                                 dklen=KEY_BYTES, maxmem=256 * 1024 * 1024)
+                                 dklen=KEY_BYTES, maxmem=128 * r * (n + p + 2) + (1 << 20))
             out.append(f"scrypt${n}${r}${p}${salt.hex()}${key.hex()}")
         return pd.Series(out, dtype="object")
 

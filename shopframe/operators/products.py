@@ -97,9 +97,8 @@ def create_products(typed: DataFrame, parts: DataFrame) -> tuple[DataFrame, Data
                        & (F.col("body_kind") != "malformed") & F.col("access.allowed"))
     reqs = product_fields(reqs).select("seq", "ts", "content_type", "name", "price", "errors")
     j = reqs.join(upload_of_request(parts), "seq", "left")
-    multipart = F.coalesce(F.lower(F.col("content_type")).startswith("multipart/form-data"),
-                           F.lit(False))
-    image_ok = (multipart & (F.col("n_parts") == 1) & (F.col("fieldname") == "productImage")
+    json_body = F.coalesce(F.lower(F.col("content_type")).startswith("application/json"), F.lit(False))
+    image_ok = (~json_body & (F.col("n_parts") == 1) & (F.col("fieldname") == "productImage")
                 & F.col("mimetype").isin(*ACCEPTED_IMAGE_TYPES))
     outcome = (F.when(~F.coalesce(image_ok, F.lit(False)), F.lit("image_missing"))
                .when(F.col("size") > UPLOAD_LIMIT_BYTES, F.lit("image_too_large"))
@@ -214,7 +213,9 @@ def patch_outcomes(typed: DataFrame) -> DataFrame:
     id_op = F.col("_op_id")
     id_ok = id_op.isNull() | F.coalesce(
         F.try_variant_get(id_op["value"], "$", "string") == F.col("product_id"), F.lit(False))
-    price_ok = F.col("_op_price").isNull() | F.col("_price.ok")
+    # Text without a number fails here, while a creation takes blank text as no price.
+    blank = (F.col("_vf_price.kind") == "string") & F.col("_price.value").isNull()
+    price_ok = F.col("_op_price").isNull() | (F.col("_price.ok") & ~blank)
     outcome = (F.when(F.col("product_id").isNull(), F.lit("invalid_id"))
                .when(~F.col("array_ok") | ~price_ok | ~id_ok, F.lit("invalid"))
                .otherwise(F.lit("ok")))

@@ -7,12 +7,11 @@ condition on the lifetime bounds.
 
 Accounts are harder, because an e-mail can be claimed, freed by a delete and
 claimed again.  Each valid signup has a candidate id (the id it would get),
-so deletes are joined to candidates to find when each candidate account
-would die.  The claims of all e-mails then advance together, one claim per
-iteration of a bulk join: the next claim of an e-mail is its first valid
-signup after the current holder dies.  The number of iterations is the
-largest number of claims of any one e-mail in the batch, not the number of
-rows, and every iteration is a whole-table job with its lineage cut.
+so deletes tell when each candidate account would die, and an ordered pass
+over an e-mail's signups and deaths links every candidate to the one that
+would follow it.  The claims are the candidates on the chain that begins at
+the first free one.  They are found by doubling: each round follows links
+twice as long, so the rounds grow with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopframe.functions import ids
-
 from shopframe.operators import orders as O
 from shopframe.operators import products as P
 from shopframe.operators import users as U
@@ -45,6 +44,22 @@ def alive_at(seq_col: str = "seq") -> F.Column:
     return (F.col("birth") < F.col(seq_col)) & (F.col("death").isNull() | (F.col(seq_col) < F.col("death")))
 
 
+def latest_before(rows: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Adds ``latest``: the event of the same ``key`` with the highest ``birth`` below the row's ``seq``.
+
+    One ordered pass over both tables instead of a join of every row with
+    every event of its key.  ``latest`` is a struct of the event's columns,
+    or null.
+    """
+    both = rows.select(key, "seq", F.struct(*rows.columns).alias("_row")).unionByName(
+        events.where(F.col(key).isNotNull()).select(key, F.col("birth").alias("seq"), F.struct(*events.columns).alias("_event")),
+        allowMissingColumns=True)
+    earlier = Window.partitionBy(key).orderBy("seq", F.col("_event").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return both.withColumn("latest", F.last("_event", ignorenulls=True).over(earlier)) \
+        .where(F.col("_row").isNotNull()).select("_row.*", "latest")
+
+
 @dataclass
 class ProductReplay:
     table: DataFrame          # final products
@@ -92,10 +107,8 @@ class OrderReplay:
     outcomes: DataFrame
 
 
-def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
-                  work_dir: str | None = None) -> OrderReplay:
-    """Replay order creates and deletes against the product lifetimes.  With
-    ``work_dir``, the creation outcomes are written there once."""
+def _order_outcomes(typed: DataFrame, product_life: DataFrame, work_dir: str | None) -> DataFrame:
+    """The outcome of every order request, checked against products as of its seq."""
     _cut = _materialiser(work_dir)
     reqs = O.authorised_order_requests(typed).select("seq", "product_id", "quantity", "error")
     spans = product_life.select(F.col("_id").alias("product_id"), "birth", "death")
@@ -103,7 +116,24 @@ def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
         "seq", "product_id", "quantity", "error",
         F.coalesce(alive_at(), F.lit(False)).alias("exists"))
     outcome = O.order_outcome()
-    created = _cut(j.select("seq", outcome.alias("outcome"), *O.created_order_columns(outcome)))
+    return _cut(j.select("seq", outcome.alias("outcome"), *O.created_order_columns(outcome)))
+
+
+def order_changes(typed: DataFrame, product_life: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(new orders, removed ids, outcomes) of the order requests, without reading the stored orders."""
+    created = _order_outcomes(typed, product_life, work_dir)
+    deletes = P.delete_requests(typed, "delete_orders")
+    outcomes = created.select("seq", F.lit("create_orders").alias("action"), "outcome", "_id") \
+        .unionByName(deletes.select("seq", F.lit("delete_orders").alias("action"), "outcome", F.col("key").alias("_id")))
+    return (created.where("outcome = 'created'").select("_id", F.col("product_id").alias("product"), "quantity"),
+            deletes.where("key is not null").select(F.col("key").alias("_id")), outcomes)
+
+
+def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
+                  work_dir: str | None = None) -> OrderReplay:
+    """Replay order creates and deletes against the product lifetimes.  With
+    ``work_dir``, the creation outcomes are written there once."""
+    created = _order_outcomes(typed, product_life, work_dir)
     new_orders = created.where(F.col("outcome") == "created").select(
         "_id", F.col("product_id").alias("product"), "quantity", F.col("seq").alias("birth"))
     rows = orders.select("*", F.lit(NEVER).cast("long").alias("birth")).unionByName(new_orders)
@@ -118,8 +148,8 @@ def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
 
 @dataclass
 class UserReplay:
-    table: DataFrame          # final accounts: _id, email, password (hash or plaintext of new rows)
-    created: DataFrame        # seq, _id, email, password (plaintext) of created accounts
+    table: DataFrame          # stored accounts that remain: _id, email, password (hash)
+    created: DataFrame        # seq, _id, email of created accounts that remain
     outcomes: DataFrame
     lifetimes: DataFrame      # _id, email, birth, death of every account ever present
 
@@ -146,7 +176,7 @@ class _Materialiser:
 def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserReplay:
     """Replay signups and account deletes; intermediate tables go to ``work_dir``."""
     _cut = _Materialiser(work_dir)
-    signups = U.credential_requests(typed, "signup_users").select("seq", "email", "password")
+    signups = U.credential_requests(typed, "signup_users").select("seq", "email", "has_password")
     valid = _cut(signups.where(U.valid_signup()).select(
         "seq", "email", ids.new_id("users", F.col("seq")).alias("_id")))
     deletes = P.delete_requests(typed, "delete_users")
@@ -158,34 +188,35 @@ def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserRepla
     cands = _cut(valid.join(cand_death, "_id", "left"))
     snap = users.select("_id", "email").join(
         dels.groupBy("_id").agg(F.min("del_seq").alias("death")), "_id", "left")
-    # Frontier: per e-mail, the seq after which it is free.  E-mails held by a
-    # stored account that is never deleted never become free.
-    held = snap.where(F.col("email").isNotNull()).select(
-        "email", F.col("death").alias("free_from"))
+    # When an e-mail becomes free: at the start, or when its stored account
+    # dies.  One held by an account that is never deleted never does.
+    held = snap.where(F.col("email").isNotNull()).select("email", F.col("death").alias("at"))
     unheld = valid.select("email").distinct().join(held.select("email"), "email", "left_anti") \
-        .select("email", F.lit(NEVER).cast("long").alias("free_from"))
-    frontier = _cut(held.where(F.col("free_from").isNotNull()).unionByName(unheld))
-    created_parts = []
-    while not frontier.isEmpty():
-        step = cands.join(frontier, "email").where(F.col("seq") > F.col("free_from")) \
-            .groupBy("email").agg(F.min_by(F.struct("seq", "_id", "death"), F.col("seq")).alias("c")) \
-            .select("email", "c.seq", "c._id", "c.death")
-        step = _cut(step)
-        created_parts.append(step)
-        frontier = _cut(step.where(F.col("death").isNotNull())
-                        .select("email", F.col("death").alias("free_from")))
-    spark = typed.sparkSession
-    created = spark.createDataFrame([], "email string, seq long, _id string, death long")
-    for part in created_parts:
-        created = created.unionByName(part)
-    # Held intervals per e-mail: a signup inside one gets 'mail_exists'.
-    intervals = snap.select("email", F.lit(NEVER).cast("long").alias("start"), F.col("death").alias("end")) \
-        .unionByName(created.select("email", F.col("seq").alias("start"), F.col("death").alias("end")))
-    s = signups.join(created.select("seq", F.col("_id").alias("new_id")), "seq", "left")
-    inside = s.join(intervals, "email").where(
-        (F.col("start") < F.col("seq")) & (F.col("end").isNull() | (F.col("seq") < F.col("end")))) \
-        .select("seq").distinct().withColumn("held", F.lit(True))
-    s = s.join(inside, "seq", "left")
+        .select("email", F.lit(NEVER).cast("long").alias("at"))
+    freed = held.where(F.col("at").isNotNull()).unionByName(unheld).select("email", "at", F.lit(NEVER - 1).cast("long").alias("from_seq")) \
+        .unionByName(cands.where(F.col("death").isNotNull()).select("email", F.col("death").alias("at"), F.col("seq").alias("from_seq")))
+    # The first candidate after each point where the e-mail is freed.
+    later = Window.partitionBy("email").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
+    steps = _cut(freed.unionByName(cands.select("email", F.col("seq").alias("at"), F.col("seq").alias("cand")), allowMissingColumns=True)
+                 .withColumn("to_seq", F.first("cand", ignorenulls=True).over(later))
+                 .where(F.col("from_seq").isNotNull() & F.col("to_seq").isNotNull()).select("from_seq", "to_seq"))
+    claimed = _cut(steps.where(F.col("from_seq") < NEVER).select(F.col("to_seq").alias("seq")))
+    links = steps.where(F.col("from_seq") > NEVER)
+    while True:
+        reached = _cut(claimed.join(links, F.col("seq") == F.col("from_seq")).select(F.col("to_seq").alias("seq")))
+        if reached.isEmpty():
+            break
+        claimed = _cut(claimed.union(reached))
+        onward = links.select(F.col("from_seq").alias("to_seq"), F.col("to_seq").alias("next_seq"))
+        links = _cut(links.join(onward, "to_seq").select("from_seq", F.col("next_seq").alias("to_seq")))
+    created = _cut(cands.join(claimed, "seq"))
+    # A signup while the latest claim of its e-mail still lives gets 'mail_exists'.
+    claims = snap.select("email", F.lit(NEVER).cast("long").alias("birth"), "death") \
+        .unionByName(created.select("email", F.col("seq").alias("birth"), "death"))
+    s = latest_before(signups.select("seq", "email"), claims, "email") \
+        .join(created.select("seq", F.col("_id").alias("new_id")), "seq", "left") \
+        .withColumn("held", F.col("latest").isNotNull()
+                    & (F.col("latest.death").isNull() | (F.col("seq") < F.col("latest.death"))))
     outcome = (F.when(F.col("new_id").isNotNull(), F.lit("created"))
                .when(F.coalesce("held", F.lit(False)), F.lit("mail_exists"))
                .otherwise(F.lit("invalid")))
@@ -193,11 +224,8 @@ def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserRepla
                           F.col("new_id").alias("_id"))
     outcomes = signup_out.unionByName(
         deletes.select("seq", F.lit("delete_users").alias("action"), "outcome", F.col("key").alias("_id")))
-    new_accounts = created.where(F.col("death").isNull()).select("seq", "_id", "email") \
-        .join(signups.select("seq", "password"), "seq")
+    new_accounts = created.where(F.col("death").isNull()).select("seq", "_id", "email")
     kept = users.join(snap.where(F.col("death").isNotNull()).select("_id"), "_id", "left_anti")
     life = snap.select("_id", "email", F.lit(NEVER).cast("long").alias("birth"), "death") \
         .unionByName(created.select("_id", "email", F.col("seq").alias("birth"), "death"))
     return UserReplay(kept, new_accounts, outcomes, life)
-
-

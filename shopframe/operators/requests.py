@@ -63,6 +63,26 @@ def typed_requests(raw: DataFrame, key: str | None = None, dedupe: bool = True,
     return df
 
 
+# Endpoint actions whose bodies carry an e-mail and a password.
+CREDENTIAL_ACTIONS = ("signup_users", "verify_logins")
+
+
+def without_secrets(typed: DataFrame) -> DataFrame:
+    """The typed requests in a form that may be written: no tokens, no passwords.
+
+    Bodies of signups and logins are dropped; ``f_email`` and ``f_password``
+    keep their fields, the password without its value.
+    """
+    secret = F.col("action").isin(*CREDENTIAL_ACTIONS)
+    df = with_body_fields(typed, "email", "password")
+    hidden = F.struct(F.col("f_password.kind").alias("kind"), F.lit(None).cast("string").alias("text"),
+                      F.lit(None).cast("double").alias("num"))
+    return df.drop("authorization").withColumns({
+        "f_email": F.when(secret, F.col("f_email")),
+        "f_password": F.when(secret, hidden),
+        **{c: F.when(~secret, F.col(c)) for c in ("body", "parsed", "form")}})
+
+
 def with_body_fields(typed: DataFrame, *names: str) -> DataFrame:
     """Adds ``f_<name>``: struct(kind, text, num) of each named body field."""
     return bodies.with_fields(typed, list(names))

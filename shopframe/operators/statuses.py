@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions import ids, passwords, routes
-from shopframe.operators.replay import NEVER, alive_at
+from shopframe.operators.replay import NEVER, alive_at, latest_before
 from shopframe.operators.users import credential_requests
 
 # HTTP status of a handler outcome; any other outcome (a failed cast,
@@ -34,6 +34,7 @@ HANDLER_STATUS = {
     "auth_failed": 401,
 }
 
+UPLOADS = "uploads/"
 LISTINGS = ("list_products", "list_orders")
 
 
@@ -64,17 +65,15 @@ def logins_at_seq(typed: DataFrame, accounts: DataFrame) -> DataFrame:
 
     ``accounts``: _id, email, birth, death, ``hash`` (stored password hash)
     and ``plain`` (the signup password of an account created in the log).
-    E-mails are unique among live accounts, so at most one lifetime of an
-    e-mail covers a seq; the join pairs a login with the lifetimes of its
-    e-mail, which are as many as the times that e-mail was claimed.
+    E-mails are unique among live accounts, so the latest account born
+    before a login is the only one that can be alive at its seq.
     """
     attempts = credential_requests(typed, "verify_logins").select("seq", "email", "password")
-    live = attempts.join(accounts, "email").where(alive_at()) \
-        .select("seq", "hash", "plain")
-    j = attempts.join(live, "seq", "left")
-    has_pw = F.col("password").isNotNull()
-    ok = (has_pw & F.coalesce(F.col("plain") == F.col("password"), F.lit(False))) \
-        | passwords.verify_password(F.when(has_pw, F.col("hash")), F.col("password"))
+    j = latest_before(attempts, accounts.select("email", "birth", "death", "hash", "plain"), "email")
+    alive = F.col("latest").isNotNull() & (F.col("latest.death").isNull() | (F.col("seq") < F.col("latest.death")))
+    known = alive & F.col("password").isNotNull()
+    ok = (known & F.coalesce(F.col("latest.plain") == F.col("password"), F.lit(False))) \
+        | passwords.verify_password(F.when(known, F.col("latest.hash")), F.col("password"))
     return j.select("seq", F.when(ok, F.lit("ok")).otherwise(F.lit("auth_failed")).alias("outcome"))
 
 
@@ -84,9 +83,11 @@ def served_files(typed: DataFrame, files: DataFrame) -> DataFrame:
     bare = routes.bare_path(F.col("path"))
     rel = bare.substr(F.lit(2), F.length(bare))
     # Percent escapes are decoded; '+' stays a plus sign in a path.
-    decoded = F.try_url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
+    decoded = F.coalesce(F.try_url_decode(F.replace(rel, F.lit("+"), F.lit("%2B"))), rel)
+    # The folder is routed without regard to case; file names are not.
     reqs = typed.where(F.col("action") == "static").select(
-        "seq", F.coalesce(decoded, rel).alias("path"))
+        "seq", F.concat(F.lower(F.substring(decoded, 1, len(UPLOADS))),
+                        F.substring(decoded, len(UPLOADS) + 1, 1 << 30)).alias("path"))
     first = files.groupBy("path").agg(F.min("birth").alias("birth"))
     return reqs.join(first, "path").where(F.col("birth") < F.col("seq")).select("seq")
 
@@ -125,12 +126,14 @@ def statuses_per_action_daily(statuses: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests"))
 
 
-def accounts_with_secrets(lifetimes: DataFrame, stored: DataFrame, created: DataFrame) -> DataFrame:
+def accounts_with_secrets(lifetimes: DataFrame, stored: DataFrame, signups: DataFrame) -> DataFrame:
     """Account lifetimes with the stored hash of snapshot accounts and the
-    signup password of accounts created in the log."""
+    signup password of every account created in the log, deleted ones too.
+    ``signups`` are typed requests that were not stored."""
     hashes = stored.select("_id", F.col("password").alias("hash"))
-    plains = created.select("_id", F.col("password").alias("plain"))
-    return lifetimes.join(hashes, "_id", "left").join(plains, "_id", "left")
+    plains = credential_requests(signups, "signup_users").select(
+        F.col("seq").alias("birth"), F.col("password").alias("plain"))
+    return lifetimes.join(hashes, "_id", "left").join(plains, "birth", "left")
 
 
 def files_with_birth(store: DataFrame, product_lifetimes: DataFrame) -> DataFrame:

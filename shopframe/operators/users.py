@@ -24,19 +24,37 @@ def _string(f: Column) -> Column:
 
 
 def credential_requests(typed: DataFrame, action: str) -> DataFrame:
-    """Requests of ``action`` with a parsable body, with ``email`` (string or
-    null), ``password`` (string or null) and ``email_is_string``."""
+    """Requests of ``action`` with a parsable body, with ``email`` and
+    ``password`` (strings or null) and ``has_password``.
+
+    Stored requests keep only whether a password was sent; there, ``password``
+    is null and ``with_passwords`` fetches it for the rows that need it.
+    """
     reqs = typed.where((F.col("action") == action) & (F.col("body_kind") != "malformed"))
-    reqs = with_body_fields(reqs, "email", "password")
+    if "f_password" not in typed.columns:
+        reqs = with_body_fields(reqs, "email", "password")
     return reqs.select("*", _string(F.col("f_email")).alias("email"),
-                       _string(F.col("f_password")).alias("password")).drop("f_email", "f_password")
+                       _string(F.col("f_password")).alias("password"),
+                       (F.col("f_password.kind") == "string").alias("has_password")).drop("f_email", "f_password")
+
+
+def with_passwords(accounts: DataFrame, signups: DataFrame) -> DataFrame:
+    """Accounts (with the ``seq`` of their signup) and the passwords submitted then.
+
+    ``signups`` are typed requests that were not stored.  The result must be
+    hashed before anything is written.
+    """
+    submitted = credential_requests(signups, "signup_users").select("seq", "password")
+    return accounts.join(submitted, "seq")
 
 
 def find_users(typed: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct e-mail string sent to signup or login, with the stored account id."""
     emails = typed.where(F.col("action").isin("signup_users", "verify_logins")
                          & F.col("body_kind").isin("json", "form"))
-    emails = with_body_fields(emails, "email").select(_string(F.col("f_email")).alias("email")) \
+    if "f_email" not in typed.columns:
+        emails = with_body_fields(emails, "email")
+    emails = emails.select(_string(F.col("f_email")).alias("email")) \
         .where(F.col("email").isNotNull()).distinct()
     u = users.select("email", F.col("_id").alias("user_id"))
     return emails.join(u, "email", "left")
@@ -44,7 +62,7 @@ def find_users(typed: DataFrame, users: DataFrame) -> DataFrame:
 
 def validate_signups(typed: DataFrame) -> DataFrame:
     reqs = credential_requests(typed, "signup_users")
-    return reqs.select("seq", "email", F.col("password").isNotNull().alias("password_present"),
+    return reqs.select("seq", "email", F.col("has_password").alias("password_present"),
                        email_ok(F.col("email")).alias("email_ok"))
 
 
@@ -60,7 +78,7 @@ def check_new_emails(typed: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def valid_signup() -> Column:
-    return F.col("password").isNotNull() & email_ok(F.col("email"))
+    return F.col("has_password") & email_ok(F.col("email"))
 
 
 def first_per_email(typed: DataFrame) -> DataFrame:
@@ -77,10 +95,9 @@ def signup_users(typed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFra
     An e-mail already stored makes every signup for it 'mail_exists'.
     Otherwise its first valid signup is 'created' and every later one is
     'mail_exists'; earlier ones failed validation and are 'invalid'.
-    ``created`` holds seq, _id, email and the plaintext password, which the
-    caller must hash before anything is written.
+    ``created`` holds seq, _id and email; ``with_passwords`` adds what to hash.
     """
-    reqs = credential_requests(typed, "signup_users").select("seq", "email", "password")
+    reqs = credential_requests(typed, "signup_users").select("seq", "email", "has_password")
     per_email = reqs.where(F.col("email").isNotNull()).groupBy("email").agg(
         F.min(F.when(valid_signup(), F.col("seq"))).alias("winner"))
     per_email = per_email.join(stored_emails(users), "email", "left")
@@ -90,12 +107,11 @@ def signup_users(typed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFra
                       F.lit("mail_exists"))
                .when(F.col("seq") == F.col("winner"), F.lit("created"))
                .otherwise(F.lit("invalid")))
-    j = j.select("seq", "email", "password", outcome.alias("outcome"))
+    j = j.select("seq", "email", outcome.alias("outcome"))
     created = F.col("outcome") == "created"
     outcomes = j.select("seq", "email", "outcome",
                         F.when(created, ids.new_id("users", F.col("seq"))).alias("_id"))
-    new_users = j.where(created).select(
-        "seq", ids.new_id("users", F.col("seq")).alias("_id"), "email", "password")
+    new_users = j.where(created).select("seq", ids.new_id("users", F.col("seq")).alias("_id"), "email")
     return outcomes, new_users
 
 

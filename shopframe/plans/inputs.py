@@ -60,17 +60,22 @@ class ShopData:
         decisions then read stored columns: a filter on a derived column is
         otherwise evaluated from the column's definition, which would parse
         each body and check each signature a second time.  The written table
-        also cuts the lineage back to the raw log.
+        also cuts the lineage back to the raw log.  It holds no tokens and no
+        passwords; ``credentials`` has those.
         """
         key = tuple(sorted(actions))
         if key not in self._written:
             typed = R.typed_requests(self.raw_requests, config.token_key(self.spark),
                                      actions=key or None)
             path = run_folder(self.spark, "typed-requests") + "/requests"
-            typed.write.parquet(path)
+            R.without_secrets(typed).write.parquet(path)
             self._written[key] = self.spark.read.parquet(path)
         return self._written[key]
 
+    def credentials(self, action: str) -> DataFrame:
+        """The typed signups or logins with their submitted passwords, never written."""
+        return R.typed_requests(self.raw_requests, actions=(action,))
+
     def token_decisions(self, *actions: str) -> DataFrame:
         """seq, ts, action, needs_token and access of the requests routed to
         ``actions`` (all when none are named), written once and read back:

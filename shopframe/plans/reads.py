@@ -145,7 +145,7 @@ def first_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return U.verify_logins(d.requests("verify_logins"), d.users)
+    return U.verify_logins(d.credentials("verify_logins"), d.users)
 
 
 def case_colliding_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,17 +158,17 @@ def password_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_failures_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return Rep.login_failures_per_email(U.login_attempts(d.requests("verify_logins"), d.users), d.users)
+    return Rep.login_failures_per_email(U.login_attempts(d.credentials("verify_logins"), d.users), d.users)
 
 
 def brute_force_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return Rep.brute_force_windows(U.login_attempts(d.requests("verify_logins"), d.users))
+    return Rep.brute_force_windows(U.login_attempts(d.credentials("verify_logins"), d.users))
 
 
 def approx_login_emails_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ShopData(spark, data_dir)
-    return Rep.approx_login_emails_daily(U.login_attempts(d.requests("verify_logins"), d.users))
+    return Rep.approx_login_emails_daily(U.login_attempts(d.credentials("verify_logins"), d.users))
 
 
 # Request log ---------------------------------------------------------------

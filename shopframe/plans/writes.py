@@ -21,7 +21,7 @@ from shopframe.operators import reports as Rep
 from shopframe.operators import requests as R
 from shopframe.operators import statuses as St
 from shopframe.operators import users as U
-from shopframe.operators.replay import NEVER, replay_orders, replay_products, replay_users
+from shopframe.operators.replay import NEVER, UserReplay, replay_orders, replay_products, replay_users
 from shopframe.plans.inputs import ShopData
 from shopframe.session import run_folder
 from shopframe.sources.sinks import TableStore, export_documents, write_table
@@ -63,11 +63,14 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed log ordered by seq, with malformed bodies quarantined aside."""
+    """Write the typed log ordered by seq, with malformed bodies quarantined aside.
+
+    Tokens, and the bodies of signups and logins, are not written.
+    """
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "request-log")
-    typed = d.typed.select("seq", "ts", "method", "path", "route_path", "action", "target_id",
-                           "needs_token", "body_kind", "authorization", "content_type", "body")
+    typed = R.without_secrets(d.typed).select("seq", "ts", "method", "path", "route_path", "action", "target_id",
+                                              "needs_token", "body_kind", "content_type", "body")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = typed.repartitionByRange(n, "seq").sortWithinPartitions("seq")
     write_table(ordered, f"{root}/requests")
@@ -76,11 +79,6 @@ def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ingest_request_log(written)
 
 
-def _outcomes_of(df: DataFrame, action: str) -> DataFrame:
-    return df.select("seq", F.lit(action).alias("action"), "outcome",
-                     F.col("_id") if "_id" in df.columns else F.lit(None).cast("string").alias("_id"))
-
-
 def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create products from authorised requests; keep images of created ones only.
 
@@ -155,19 +153,22 @@ def hash_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash the plaintext passwords of the signup import; written once, then read."""
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "hash-passwords")
-    write_table(U.hash_passwords(d.requests("signup_users"), config.scrypt_n(spark)), f"{root}/accounts")
+    write_table(U.hash_passwords(d.credentials("signup_users"), config.scrypt_n(spark)), f"{root}/accounts")
     return _read(spark, f"{root}/accounts")
 
 
-def _write_accounts(spark: SparkSession, path: str, accounts: DataFrame, mode: str) -> None:
-    """Hash the plaintext passwords of ``accounts`` and write them to ``path``."""
-    hashed = U.hash_accounts(accounts.select("_id", "email", "password"), config.scrypt_n(spark))
+def _write_accounts(d: ShopData, path: str, accounts: DataFrame, mode: str) -> None:
+    """Write new accounts (seq, _id, email) with hashes of the passwords they signed up with."""
+    known = U.with_passwords(accounts, d.credentials("signup_users"))
+    hashed = U.hash_accounts(known.select("_id", "email", "password"), config.scrypt_n(d.spark))
     write_table(hashed.select(*schemas.USERS.fieldNames()), path, mode)
 
 
-def _append_accounts(spark: SparkSession, store: TableStore, version: int,
-                     accounts: DataFrame) -> None:
-    _write_accounts(spark, store.version_path("users", version), accounts, "append")
+def _write_users(d: ShopData, store: TableStore, version: int, root: str, users: UserReplay) -> None:
+    """Write the account table as one version: accounts that remain and new ones."""
+    _write_accounts(d, f"{root}/accounts_added", users.created, "overwrite")
+    added = d.spark.read.schema(schemas.USERS).parquet(f"{root}/accounts_added")
+    store.write("users", users.table.unionByName(added), version)
 
 
 def signup_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def signup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "signup-users")
     outcomes, created = U.signup_users(d.requests("signup_users"), d.users)
     write_table(outcomes, f"{root}/outcomes")
-    _write_accounts(spark, f"{root}/created", created, "overwrite")
+    _write_accounts(d, f"{root}/created", created, "overwrite")
     return _read(spark, f"{root}/outcomes")
 
 
@@ -228,16 +229,13 @@ def replay_into(spark: SparkSession, d: ShopData, typed: DataFrame, store: Table
     users = replay_users(base["users"], typed, f"{root}/claims")
     store.write("products", prod.table, version)
     store.write("shop_orders", orders.table, version)
-    store.write("users", users.table, version)
-    _append_accounts(spark, store, version, users.created)
+    _write_users(d, store, version, root, users)
     write_table(prod.new_images, f"{root}/uploads", "append")
     outcomes = prod.outcomes.unionByName(orders.outcomes).unionByName(users.outcomes)
     write_table(outcomes, f"{root}/outcomes/v{version:010d}")
     return _read(spark, f"{root}/outcomes/v{version:010d}")
 
 
-
-
 def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every logged mutation in seq order; returns one outcome per request."""
     d = ShopData(spark, data_dir)
@@ -275,8 +273,7 @@ def users_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, f"{root}/store")
     base = _collections(d)
     users = replay_users(base["users"], d.typed_mutations, f"{root}/claims")
-    store.write("users", users.table, 1)
-    _append_accounts(spark, store, 1, users.created)
+    _write_users(d, store, 1, root, users)
     return store.read("users", schemas.USERS, 1).select("_id", "email")
 
 
@@ -338,14 +335,14 @@ def request_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = replay_products(d.products, typed, d.parts, f"{root}/work/products")
     orders = replay_orders(d.orders, typed, prod.lifetimes, f"{root}/work/orders")
     users = replay_users(d.users, typed, f"{root}/claims")
-    reads = d.requests("get_products", "get_orders", "verify_logins")
-    accounts = St.accounts_with_secrets(users.lifetimes, d.users, users.created)
+    reads = d.requests("get_products", "get_orders")
+    accounts = St.accounts_with_secrets(users.lifetimes, d.users, d.credentials("signup_users"))
     handled = prod.outcomes.unionByName(orders.outcomes).unionByName(users.outcomes) \
         .select("seq", "outcome") \
         .unionByName(St.item_reads(reads, "get_products", prod.lifetimes)) \
         .unionByName(St.item_reads(reads.where(F.col("access.allowed")), "get_orders",
                                    orders.lifetimes)) \
-        .unionByName(St.logins_at_seq(reads, accounts))
+        .unionByName(St.logins_at_seq(d.credentials("verify_logins"), accounts))
     write_table(handled, f"{root}/handled")
     served = St.served_files(d.typed, St.files_with_birth(d.store, prod.lifetimes))
     out = St.request_statuses(d.typed, _read(spark, f"{root}/handled"), served)

@@ -1,14 +1,18 @@
 """Table sinks: Parquet tables, JSON document export and versioned tables.
 
-Parquet folders cannot be updated in place, so a changed table is written as
-a new version folder and never over its own input.  A version is complete
-once Spark's commit marker ``_SUCCESS`` is present; readers take the highest
-complete version.  Rewriting the same version after a failed attempt is
-safe, because the version number is fixed by the caller (a batch id).
+Parquet folders cannot be updated in place, so a changed table gets a new
+version and is never written over its own input.  A version is either a full
+table or a change: rows added and ids removed since the version before.  It
+is complete once the commit marker ``_SUCCESS`` of its last part is present;
+readers take the highest complete version.  Rewriting the same version after
+a failed attempt is safe, because the version number is fixed by the caller
+(a batch id).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,41 +33,69 @@ def _fs(spark: SparkSession, path: str):
 
 
 class TableStore:
-    """Versioned Parquet tables under ``root``: ``<root>/<table>/v<NNNNNNNNNN>``."""
+    """Versioned tables under ``root``.
+
+    ``<root>/<table>/v<number>`` holds a full table and ``c<number>`` a change,
+    with ``added`` rows and, written last, ``removed`` ids.  A reader joins at
+    most ``MOST_CHANGES`` changes to a full table; then a full one is due.
+    """
+
+    MOST_CHANGES = 20
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:010d}"
+    def version_path(self, table: str, version: int, kind: str = "v") -> str:
+        return f"{self.root}/{table}/{kind}{version:010d}"
 
-    def versions(self, table: str) -> list[int]:
+    def _complete(self, table: str, version: int | None = None) -> Iterator[tuple[int, str]]:
+        """(version, kind) of complete versions not above ``version``, newest first."""
         fs, base, jvm = _fs(self.spark, f"{self.root}/{table}")
         if not fs.exists(base):
-            return []
-        out = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[1:]))
-        return sorted(out)
-
-    def latest(self, table: str) -> int | None:
-        v = self.versions(table)
-        return v[-1] if v else None
+            return
+        names = [status.getPath().getName() for status in fs.listStatus(base)]
+        found = sorted(((int(n[1:]), n[0]) for n in names if n[0] in "vc" and n[1:].isdigit()), reverse=True)
+        for number, kind in found:
+            path = self.version_path(table, number, kind) + ("/removed" if kind == "c" else "")
+            if (version is None or number <= version) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+                yield number, kind
+
+    def latest(self, table: str, version: int | None = None) -> int | None:
+        """The newest complete version, not above ``version`` if that is given."""
+        return next((number for number, _ in self._complete(table, version)), None)
 
     def read(self, table: str, schema: T.StructType | None = None,
              version: int | None = None) -> DataFrame:
-        version = self.latest(table) if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"no complete version of table {table} under {self.root}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.version_path(table, version))
+        changes = []
+        for number, kind in self._complete(table, version):
+            if kind == "c":
+                changes.append(self.version_path(table, number, kind))
+                continue
+            rows = reader.parquet(self.version_path(table, number))
+            if not changes:
+                return rows
+            # Ids are never used again, so the order of changes does not matter.
+            removed = self.spark.read.schema("_id string").parquet(*[f"{c}/removed" for c in changes])
+            return rows.unionByName(reader.parquet(*[f"{c}/added" for c in changes])) \
+                .join(removed, "_id", "left_anti").select(*rows.columns)
+        raise FileNotFoundError(f"no complete version of table {table} under {self.root}")
 
     def write(self, table: str, df: DataFrame, version: int) -> str:
         path = self.version_path(table, version)
         write_table(df, path, "overwrite")
         return path
+
+    def change(self, table: str, added: DataFrame, removed: DataFrame, version: int) -> None:
+        """Write ``version`` as the rows added to and the ids (``_id``) removed from the one before."""
+        path = self.version_path(table, version, "c")
+        write_table(added, f"{path}/added")
+        write_table(removed.select("_id"), f"{path}/removed")
+        newest = []
+        for number, kind in self._complete(table, version):
+            if kind == "v":
+                break
+            newest.append(number)
+        if len(newest) >= self.MOST_CHANGES:
+            self.write(table, self.read(table, added.schema, version), version)

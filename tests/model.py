@@ -217,9 +217,9 @@ def iso_path(ts: pd.Timestamp, originalname: str) -> str:
 
 def create_product(req: Request, parts: pd.DataFrame):
     mine = parts[parts.seq == req.seq]
-    multipart = (req.content_type or "").lower().startswith("multipart/form-data")
+    json_body = (req.content_type or "").lower().startswith("application/json")
     name, price, errors = product_check(req)
-    if not (multipart and len(mine) == 1 and mine.iloc[0].fieldname == "productImage"
+    if not (not json_body and len(mine) == 1 and mine.iloc[0].fieldname == "productImage"
             and mine.iloc[0].mimetype in ("image/jpeg", "image/png")):
         return "image_missing", None
     part = mine.iloc[0]
@@ -247,7 +247,7 @@ def patch_of(req: Request):
     changes = {}
     if "price" in last:
         ok, val = cast_number(last["price"])
-        if not ok:
+        if not ok or (isinstance(last["price"], str) and val is None):
             return "invalid", {}
         changes["price"] = val
     if "_id" in last and last["_id"] != pid:
@@ -431,8 +431,10 @@ def decode_path(p: str) -> str:
 
 def pre_handler_status(req: Request, files: set):
     """Status decided before any handler runs, or None."""
-    if req.action == "static" and decode_path(bare_path(req.path)[1:]) in files:
-        return 200, "served"
+    if req.action == "static":
+        folder, _, name = decode_path(bare_path(req.path)[1:]).partition("/")
+        if f"{folder.lower()}/{name}" in files:
+            return 200, "served"
     if req.kind == "malformed":
         return 400, "bad_body"
     if req.action == "options":
