@@ -41,12 +41,13 @@ LENGTH = 50
 GRAM = 16
 REACH = LENGTH - GRAM
 WINDOWS = REACH + 1
+HALF = (REACH + 1) // 2
 CHUNK_BYTES = 3_000_000
 LEAST_CHUNKS = 64
+STRETCH = 1 << 15
 LAST_ID = (1 << 63) - 1
 # An excerpt: REACH bytes, the anchor, REACH bytes, and how many of the outer bytes on each side belong to the text.
 WIDTH = 2 * REACH + GRAM
-RECORD = np.dtype((np.void, WIDTH + 2))
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -55,6 +56,19 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first occurrence of each distinct row of bytes, in order of a hash, and which of them every row is."""
+    padded = np.zeros((len(records), -(-records.shape[1] // 8) * 8), np.uint8)
+    padded[:, :records.shape[1]] = records
+    words, hashed = padded.view(np.uint64), np.zeros(len(records), np.uint64)
+    for i in range(words.shape[1]):
+        hashed = _scramble(hashed * np.uint64(0x9E3779B97F4A7C15) + words[:, i])
+    _, first, which = np.unique(hashed, return_index=True, return_inverse=True)
+    if not np.array_equal(words[first[which]], words):
+        raise ArithmeticError("two different excerpts have the same 64-bit hash")
+    return first, which
+
+
 class Chunk:
     """Some documents end to end, and their anchors."""
 
@@ -68,10 +82,15 @@ class Chunk:
         self.doc = np.searchsorted(self.bounds, self.at, side="right") - 1
 
     def _find_anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        size = len(self.bytes)
-        if size < LENGTH:
+        found = [self._anchors_from(i) for i in range(0, max(0, len(self.bytes) - LENGTH + 1), STRETCH)]
+        if not found:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
-        grams = self.bytes.astype(np.uint64)
+        at, first = np.unique(np.concatenate([f[0] for f in found]), return_index=True)
+        return at, np.concatenate([f[1] for f in found])[first]
+
+    def _anchors_from(self, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """Anchors of the strings that start in one stretch, small enough to stay in a core's cache."""
+        grams = self.bytes[start:start + STRETCH + LENGTH - 1].astype(np.uint64)
         for width in (1, 2, 4):
             grams = grams[:-width] | (grams[width:] << np.uint64(8 * width))
         hashes = _scramble(grams[:-8] * np.uint64(0x9E3779B97F4A7C15) + _scramble(grams[8:]))
@@ -83,10 +102,13 @@ class Chunk:
             least = np.minimum(least[:-step], least[step:])
             span += step
         inside = np.ones(len(least), bool)
-        for end in self.bounds[1:-1]:
-            inside[max(0, end - LENGTH + 1):end] = False
-        at = np.unique(least[inside] & np.uint64((1 << 30) - 1)).astype(np.int64)
-        return at, hashes[at]
+        ends = self.bounds[np.searchsorted(self.bounds, start, side="right"):np.searchsorted(self.bounds, start + len(least) + LENGTH)]
+        for end in ends - start:
+            inside[max(0, end - LENGTH + 1):max(0, end)] = False
+        least = least[inside]
+        # Neighbouring strings mostly share their anchor.
+        at = (least[np.flatnonzero(np.diff(least, prepend=~least[:1]))] & np.uint64((1 << 30) - 1)).astype(np.int64)
+        return at + start, hashes[at]
 
     def excerpts(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Occurrences of shared anchors; their distinct excerpts; which one each has; the first document of each."""
@@ -101,14 +123,14 @@ class Chunk:
             place = np.arange(WIDTH)
             records[:, :WIDTH][(place < REACH - left[:, None]) | (place >= REACH + GRAM + right[:, None])] = 0
             records[:, WIDTH], records[:, WIDTH + 1] = left, right
-        distinct, first, which = np.unique(records.view(RECORD).ravel(), return_index=True, return_inverse=True)
+        first, which = _distinct(records)
         # Documents lie in order of their ids, so the first occurrence is the one with the smallest.
-        return found, distinct, which, self.ids[doc[first]]
+        return found, records[first], which, self.ids[doc[first]]
 
 
 def _part_of(records: np.ndarray, parts: int) -> np.ndarray:
     """Excerpts with the same anchor go to the same part."""
-    grams = np.ascontiguousarray(records.view(np.uint8).reshape(-1, WIDTH + 2)[:, REACH:REACH + GRAM]).view(np.uint64)
+    grams = np.ascontiguousarray(records[:, REACH:REACH + GRAM]).view(np.uint64)
     return (_scramble(grams[:, 0] + _scramble(grams[:, 1])) % np.uint64(parts)).astype(np.int64)
 
 
@@ -130,29 +152,38 @@ def _ask_anchors(parts: int):
     """Each chunk's distinct anchors, and whether two of its own documents share them."""
     def ask(texts: pa.Table) -> pa.Table:
         chunk = Chunk(texts)
-        pairs = np.unique(np.stack([chunk.anchors, chunk.doc.astype(np.uint64)]), axis=1)[0]
-        anchors, counts = np.unique(pairs, return_counts=True)
-        return _dealt(texts["chunk"][0].as_py(), (anchors % np.uint64(parts)).astype(np.int64), anchors, (counts > 1).astype(np.uint8))
+        order = np.argsort(chunk.anchors, kind="stable")
+        sorted_anchors, doc = chunk.anchors[order], chunk.doc[order]
+        new = np.diff(sorted_anchors, prepend=~sorted_anchors[:1]) != 0
+        begins = np.flatnonzero(new)
+        # Within an anchor, documents are in order; a change means there are several.
+        several = np.logical_or.reduceat(~new & (np.diff(doc, prepend=-1) != 0), begins) if len(begins) else new
+        anchors = sorted_anchors[begins]
+        return _dealt(texts["chunk"][0].as_py(), (anchors % np.uint64(parts)).astype(np.int64), anchors, several.astype(np.uint8))
     return ask
 
 
 def _answer_anchors(asked: pa.Table) -> pa.Table:
     """To each chunk, those of its anchors that at least two documents hold."""
-    lists = [np.frombuffer(a, np.uint64) for a in asked["a"].to_pylist()]
-    anchors, first, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    shared = counts > 1
-    shared[first[_joined(asked["b"], np.uint8) > 0]] = True
-    known = anchors[shared]
-    kept = [a[np.isin(a, known)].tobytes() for a in lists]
-    return pa.table([asked["chunk"], pa.array([-1] * len(lists), pa.int64()), pa.array(kept, pa.binary())], ["chunk", "part", "a"]) \
-        .filter(pa.array([len(k) > 0 for k in kept]))
+    anchors = _joined(asked["a"], np.uint64)
+    order = np.argsort(anchors, kind="stable")
+    new = np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0
+    begins = np.flatnonzero(new)
+    # Named by two chunks, or held by two documents of one.
+    shared = np.logical_or.reduceat(~new | (_joined(asked["b"], np.uint8)[order] > 0), begins)
+    kept = np.zeros(len(anchors), bool)
+    kept[order] = shared[np.cumsum(new) - 1]
+    ends = np.cumsum([0] + [len(b) for b in asked["b"].to_pylist()])
+    lists = [anchors[a:b][kept[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
+    return pa.table([asked["chunk"], pa.array([-1] * len(lists), pa.int64()), pa.array(lists, pa.binary())], ["chunk", "part", "a"]) \
+        .filter(pa.array([len(k) > 0 for k in lists]))
 
 
 def _ask_excerpts(parts: int):
     """Each chunk's distinct excerpts around shared anchors, with their smallest ids."""
     def ask(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(texts) or not len(answers):
-            return _dealt(0, np.empty(0, np.int64), np.empty(0, RECORD), np.empty(0, np.int64))
+            return _dealt(0, np.empty(0, np.int64), np.empty((0, WIDTH + 2), np.uint8), np.empty(0, np.int64))
         _, records, _, ids = Chunk(texts).excerpts(_joined(answers["a"], np.uint64))
         return _dealt(texts["chunk"][0].as_py(), _part_of(records, parts), records, ids)
     return ask
@@ -160,12 +191,19 @@ def _ask_excerpts(parts: int):
 
 def suffix_order(symbols: np.ndarray, longest: int) -> np.ndarray:
     """The suffix array of a text in which no string longer than ``longest`` repeats, by doubling."""
-    rank, width = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
-    while width <= longest:
-        following = np.concatenate([rank[width:] + 1, np.zeros(min(width, len(rank)), np.int64)])
-        rank = np.unique(rank * (len(rank) + 1) + following, return_inverse=True)[1].astype(np.int64)
+    size, top = len(symbols), int(symbols.max()) + 2
+    padded = np.concatenate([symbols + 1, np.zeros(2, np.int64)])
+    key, width = (padded[:-2] * top + padded[1:-1]) * top + padded[2:], 3
+    while True:
+        order = np.argsort(key)
+        ranked = key[order]
+        new = np.concatenate([[False], ranked[1:] != ranked[:-1]])
+        rank = np.empty(size, np.int64)
+        rank[order] = np.cumsum(new)
+        if width > longest or new[1:].all():
+            return order
+        key = rank * (size + 1) + np.concatenate([rank[width:] + 1, np.zeros(min(width, size), np.int64)])
         width *= 2
-    return np.argsort(rank)
 
 
 def repeated_intervals(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -192,12 +230,11 @@ def repeated_intervals(symbols: np.ndarray, order: np.ndarray, length: int) -> n
 
 def earliest_per_window(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For every excerpt and every string of LENGTH bytes in it, the smallest id of any excerpt that holds it."""
-    fields = records.view(np.uint8).reshape(-1, WIDTH + 2)
-    left, right = fields[:, WIDTH].astype(np.int64), fields[:, WIDTH + 1].astype(np.int64)
+    left, right = records[:, WIDTH].astype(np.int64), records[:, WIDTH + 1].astype(np.int64)
     place = np.arange(WIDTH + 1)
     used = (place >= REACH - left[:, None]) & ((place < REACH + GRAM + right[:, None]) | (place == WIDTH))
     # Each excerpt ends in a symbol of its own, so no match runs beyond it.
-    symbols = np.concatenate([fields[:, :WIDTH].astype(np.int64) + len(fields), np.arange(len(fields))[:, None]], axis=1)[used]
+    symbols = np.concatenate([records[:, :WIDTH].astype(np.int64) + len(records), np.arange(len(records))[:, None]], axis=1)[used]
     row, column = np.nonzero(used)
     order = suffix_order(symbols, WIDTH)
     group = repeated_intervals(symbols, order, LENGTH)
@@ -212,15 +249,17 @@ def earliest_per_window(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _answer_excerpts(asked: pa.Table) -> pa.Table:
     """To each chunk, per excerpt, one bit for every string that a smaller id than its own holds."""
-    records, ids = _joined(asked["a"], RECORD), _joined(asked["b"], np.int64)
-    distinct, which = np.unique(records, return_inverse=True)
+    records, ids = _joined(asked["a"], np.uint8).reshape(-1, WIDTH + 2), _joined(asked["b"], np.int64)
+    first, which = _distinct(records)
+    distinct = records[first]
     least = np.full(len(distinct), LAST_ID)
     np.minimum.at(least, which, ids)
     earliest = np.repeat(least[:, None], WINDOWS, axis=1)
-    anchors = np.ascontiguousarray(distinct.view(np.uint8).reshape(-1, WIDTH + 2)[:, REACH:REACH + GRAM]).view("V16").ravel()
-    _, same, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    # An excerpt alone with its anchor shares no string with any other.
-    several = np.flatnonzero(counts[same] > 1)
+    # A string of LENGTH bytes holds its anchor and at least HALF bytes on one
+    # side of it, so excerpts alone with both of these share none.
+    before = _distinct(distinct[:, REACH - HALF:REACH + GRAM])[1]
+    behind = _distinct(distinct[:, REACH:REACH + GRAM + HALF])[1]
+    several = np.flatnonzero((np.bincount(before)[before] > 1) | (np.bincount(behind)[behind] > 1))
     if len(several):
         earliest[several] = earliest_per_window(distinct[several], least[several])
     bits = ((earliest[which] < ids[:, None]) << np.arange(WINDOWS)).sum(axis=1).astype(np.int64).tobytes()
