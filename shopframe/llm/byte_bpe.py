@@ -6,8 +6,8 @@ joined bytes have the lowest rank.  Decoding looks every id up in the same
 table and concatenates the binary pieces.
 
 The rank table has as many entries as the vocabulary and is the only thing
-sent to every executor.  Encoded pieces are remembered per Python worker, up
-to ``REMEMBERED`` at a time, so memory does not grow with the corpus.
+sent to every executor.  Encoded words are remembered per Python worker, up
+to a fixed number, so memory does not grow with the corpus.
 
 Defined results: a null or empty text has no ids and decodes to empty bytes;
 special tokens in a text are ordinary text.
@@ -18,11 +18,14 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +34,10 @@ from shopframe.llm.corpus import read_corpus
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 500_000
+REMEMBERED_WORDS = 500_000
+REMEMBERED_PIECES = 350_000
 LONG_PIECE = 64
+BLANK_RUN = re.compile(r" \s")
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -41,7 +46,7 @@ def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in lines)}
 
 
-def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """Merge the lowest-ranked pair, leftmost first, until no pair has a rank."""
     parts = [piece[i:i + 1] for i in range(len(piece))]
     none = len(ranks)
@@ -54,10 +59,10 @@ def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
             pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
         if i < len(pairs):
             pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
-    return [ranks[p] for p in parts]
+    return parts
 
 
-def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The same merges from a queue of pairs, for pieces of any length.
 
     Parts are kept by start; ``ends`` tells where each ends and ``before``
@@ -89,48 +94,81 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         offer(before[start])
     out, at = [], 0
     while at < size:
-        out.append(ranks[piece[at:ends[at]]])
+        out.append(piece[at:ends[at]])
         at = ends[at]
     return out
 
 
+class Remembered(dict):
+    """Values computed when first asked for; emptied between texts once ``most`` are held."""
+
+    def __init__(self, compute: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.compute, self.most = compute, most
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.compute(key)
+        return value
+
+    def trim(self) -> None:
+        if len(self) >= self.most:
+            self.clear()
+
+
 class Encoder:
-    """Encodes texts; remembers the ids of pieces as packed 32-bit integers."""
+    """Encodes texts to packed 32-bit ids, each distinct word once while it is remembered.
+
+    The pattern always cuts before a space that a visible character follows,
+    so a text without other runs of blanks is a list of words, each encoded
+    with the space before it.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.pieces = Remembered(self.encode_piece, REMEMBERED_PIECES)
+        self.words = Remembered(lambda word: self.encode_run(" " + word), REMEMBERED_WORDS)
 
     def encode_piece(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
-        rank = self.ranks.get(raw)
+        if raw in self.packed:
+            return self.packed[raw]
         merge = merge_short if len(raw) <= LONG_PIECE else merge_long
-        ids = np.array([rank] if rank is not None else merge(raw, self.ranks), dtype="<i4").tobytes()
-        if len(raw) <= LONG_PIECE:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
+        return b"".join([self.packed[token] for token in merge(raw, self.ranks)])
+
+    def encode_run(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def encode(self, text: str | None) -> bytes:
-        known, encode = self.known.get, self.encode_piece
-        return b"".join([known(p) or encode(p) for p in self.split(text or "")])
+        if not text:
+            return b""
+        self.pieces.trim()
+        self.words.trim()
+        if BLANK_RUN.search(text):
+            return self.encode_run(text)
+        first, *words = text.split(" ")
+        return self.encode_run(first) + b"".join(map(self.words.__getitem__, words))
 
 
-# The encoder of this Python worker, by the name of the call it belongs to.
 _encoders: dict[str, Encoder] = {}
 
 
+def _encoder(call: str, ranks: Broadcast, pattern: str) -> Encoder:
+    """The encoder that one call of ``encode`` keeps in this Python worker, over all its tasks."""
+    if call not in _encoders:
+        _encoders.clear()
+        _encoders[call] = Encoder(ranks.value, pattern)
+    return _encoders[call]
+
+
 def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of ``text`` as an array column."""
     shared = docs.sparkSession.sparkContext.broadcast(load_ranks(docs.sparkSession, rank_file))
     call = uuid.uuid4().hex
 
     def encoded(texts: pa.Array) -> pa.Array:
-        if call not in _encoders:
-            _encoders.clear()
-            _encoders[call] = Encoder(shared.value, pattern)
-        rows = [_encoders[call].encode(t) for t in texts.to_pylist()]
+        encoder = _encoder(call, shared, pattern)
+        rows = [encoder.encode(t.as_py()) for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype("int32")
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
 
