@@ -1,17 +1,15 @@
-"""Near-duplicate embeddings by NN-descent, within equal labels.
+"""Near-duplicate embeddings by exact comparison within equal labels.
 
 1. Equal vectors of a label form a class; one of them stands for all.
-2. Random hyperplanes deal the classes into small blocks, several times over,
-   and every vector's nearest neighbours there start a neighbour graph.
-3. NN-descent: vectors that share a neighbour are compared, and each keeps the
-   best of what it had and what it met.  A few rounds settle the graph.
-4. A list full of links is saturated: there may be more.  It is enlarged to
-   everything its links lead to, which is compared in blocks; a block returns
-   link counts per vector and the links that connect something new.
-5. An audit compares a sample with all vectors.  If links are missing, the
-   search is repeated with lists twice as long.
-
-Links are confirmed in double precision.
+2. The classes of a label are cut into parts, and every two parts meet in one
+   block, so every pair of a label is compared once, in double precision.
+3. A block returns link counts per vector, and for every vector the first one
+   of the block that its links lead to.  A dense group costs comparisons but
+   neither rows nor memory.
+4. Components of these links, spread to every member of a class.
+
+The comparisons grow with the square of a label's distinct vectors, and the
+rows sent to blocks with the number of its parts.
 
 Defined results: vectors that are null, zero, or hold null or non-finite
 components, and vectors without a label, link with nothing; vectors of
@@ -32,15 +30,10 @@ from shopframe.llm.components import connected_components
 from shopframe.llm.corpus import Workspace, read_corpus
 
 LEAST_COSINE = 0.93
-NEIGHBOURS = 12
-ROUNDS = 2
-DEALS = 4
-BLOCK = 96
-COMPARED = 512
-AUDITED = 512
-LEAST_RECALL = 0.999
-ATTEMPTS = 4
-PLANES = 24
+# A part holds up to about this many vectors, and bytes.
+PART_VECTORS = 1 << 14
+PART_BYTES = 1 << 23
+STRETCH = 256
 
 
 def _unit(vectors: list[bytes]) -> np.ndarray:
@@ -60,153 +53,52 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(packed, pa.binary())], ["id", "label", "x"])
 
 
-def _sides(seed: int):
-    """For every deal, on which side of each of its hyperplanes a vector lies, as bits."""
-    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, planes = [], {}
-            for x in batch["x"].to_pylist():
-                x = np.frombuffer(x, np.float64)
-                if len(x) not in planes:
-                    planes[len(x)] = np.random.default_rng([seed, len(x)]).standard_normal((len(x), DEALS * PLANES))
-                codes.append(((x @ planes[len(x)] > 0).reshape(DEALS, PLANES) << np.arange(PLANES)).sum(axis=1))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], batch["x"], pa.array(codes, pa.list_(pa.int64()))],
-                                             ["id", "label", "x", "codes"])
-    return sides
-
-
-def _best(cosines: np.ndarray, ids: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(vector, neighbour, cosine) of every vector's best neighbours in a group."""
-    np.fill_diagonal(cosines, -2)
-    k = min(neighbours, len(ids) - 1)
-    top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-    return np.repeat(ids, k), ids[top].ravel(), np.take_along_axis(cosines, top, axis=1).ravel()
-
-
-GRAPH = "a long, b long, cosine double"
-
-
-def _graph(found: list[tuple[np.ndarray, ...]]) -> list[pa.Array]:
-    return [pa.array(np.concatenate([f[i] for f in found]) if found else [], t)
-            for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))]
-
-
-def _near_in_block(neighbours: int):
-    def near(block: pa.Table) -> pa.Table:
-        ids = block["id"].to_numpy()
-        x = _unit(block["x"].to_pylist())
-        return pa.table(_graph([_best(x @ x.T, ids, neighbours)] if len(ids) > 1 else []), ["a", "b", "cosine"])
-    return near
-
-
-def _introduce(neighbours: int):
-    """Compare all that share a neighbour; each row holds one vector's neighbours, both ways."""
-    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for ids, vectors in zip(batch["ids"].to_pylist(), batch["vectors"].to_pylist()):
-                x = _unit(vectors)
-                found.append(_best(x @ x.T, np.array(ids), neighbours))
-            yield pa.RecordBatch.from_arrays(_graph(found), ["a", "b", "cosine"])
-    return introduce
-
-
-def _keep_best(graph: DataFrame, neighbours: int) -> DataFrame:
-    best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, neighbours)
-    return graph.groupBy("a").agg(best.alias("best")) \
-        .select("a", F.explode("best").alias("best")).select("a", "best.b", "best.cosine")
-
-
-def neighbour_graph(classes: DataFrame, work: Workspace, neighbours: int) -> DataFrame:
-    """(a, b, cosine): the nearest neighbours that NN-descent finds for every vector."""
-    sizes = classes.groupBy("label").count().select(
-        "label", F.greatest(F.lit(0), F.least(F.lit(PLANES), F.ceil(F.log2(F.col("count") / BLOCK)))).cast("int").alias("bits"))
-    coded = classes.select("id", "label", "x").mapInArrow(_sides(neighbours), "id long, label string, x binary, codes array<long>")
-    dealt = work.keep(coded.join(sizes, "label").select("id", "label", "x", "bits", F.posexplode("codes").alias("deal", "code"))
-                      .withColumn("code", F.expr("code & (shiftleft(1L, bits) - 1)")).drop("bits"))
-    parts = dealt.groupBy("label", "deal", "code").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    blocks = dealt.join(parts, ["label", "deal", "code"]).withColumn("part", F.pmod(F.xxhash64("id", "deal"), "parts"))
-    graph = work.keep(_keep_best(blocks.groupBy("label", "deal", "code", "part")
-                                 .applyInArrow(_near_in_block(neighbours), GRAPH), neighbours))
-    for _ in range(ROUNDS):
-        both = graph.select("a", "b").union(graph.select("b", "a")).distinct()
-        # A vector that very many have as neighbour introduces them in groups of bounded size.
-        groups = both.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-        met = both.join(groups, "a").withColumn("part", F.pmod(F.xxhash64("a", "b"), "parts")) \
-            .join(classes.select(F.col("id").alias("b"), "x"), "b") \
-            .groupBy("a", "part").agg(F.collect_list(F.struct("b", "x")).alias("all")).where(F.size("all") > 1) \
-            .select(F.col("all.b").alias("ids"), F.col("all.x").alias("vectors"))
-        graph = work.keep(_keep_best(graph.union(met.mapInArrow(_introduce(4), GRAPH)), neighbours))
-    return graph
-
-
-def _count_links(least: float):
-    """Links between two parts of a group: how many each vector has, and those that connect."""
-    def count(block: pa.Table) -> pa.Table:
+def _merge(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Merge the groups that links between i and j connect; a group's number is its smallest member."""
+    while True:
+        a, b = group[i], group[j]
+        apart = a != b
+        if not apart.any():
+            return group
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        into = np.arange(len(group))
+        np.minimum.at(into, np.maximum(a, b), np.minimum(a, b))
+        while (into[into] != into).any():
+            into = into[into]
+        group = into[group]
+
+
+def _compare(least: float):
+    """Links between two parts, or within one: how many each vector has, and what they connect."""
+    def compare(block: pa.Table) -> pa.Table:
         ids, part, copies = (block[c].to_numpy() for c in ("id", "part", "copies"))
         first, second = block["first"][0].as_py(), block["second"][0].as_py()
         left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
         x = _unit(block["x"].to_pylist())
-        linked = x[left] @ x[right].T >= least
-        if first == second:
-            np.fill_diagonal(linked, False)
-        found = [(ids[left], linked @ copies[right])]
-        if first != second:
-            found.append((ids[right], linked.T @ copies[left]))
-        # A spanning forest of the block's links, grown from one vector after another.
-        forest, open_left, open_right = [], np.ones(len(left), bool), np.ones(len(right), bool)
-        while open_left.any():
-            row = int(open_left.argmax())
-            open_left[row], frontier = False, [(row, True)]
-            while frontier:
-                i, on_left = frontier.pop()
-                new = np.flatnonzero(linked[i] & open_right if on_left else linked[:, i] & open_left)
-                (open_right if on_left else open_left)[new] = False
-                own = ids[left[i] if on_left else right[i]]
-                forest += [(own, ids[right[j] if on_left else left[j]]) for j in new]
-                frontier += [(int(j), not on_left) for j in new]
-        a = np.concatenate([f[0] for f in found] + [np.array([f[0] for f in forest], np.int64)])
-        b = [None] * sum(len(f[0]) for f in found) + [int(f[1]) for f in forest]
-        n = np.concatenate([f[1] for f in found] + [np.zeros(len(forest), np.int64)])
-        return pa.table([pa.array(a), pa.array(b, pa.int64()), pa.array(n, pa.int64())], ["a", "b", "n"])
-    return count
-
-
-def _enlarge(classes: DataFrame, graph: DataFrame, work: Workspace, least: float) -> DataFrame:
-    """(a, b, n): link counts per vector (b null) and connecting links, over all that links lead to."""
-    groups = connected_components(graph.where(F.col("cosine") >= least - 1e-9).select("a", "b"), work)
-    sizes = groups.groupBy("component_id").agg(F.ceil(F.count("*") / COMPARED).cast("int").alias("parts"))
-    members = groups.join(sizes, "component_id").join(classes.select("id", "x", "copies"), "id") \
+        across = x[right].T
+        counts, group = np.zeros(len(ids)), np.arange(len(ids))
+        for start in range(0, len(left), STRETCH):
+            i, j = np.nonzero(x[left[start:start + STRETCH]] @ across >= least)
+            i, j = left[start + i], right[j]
+            if first == second:
+                i, j = i[i != j], j[i != j]
+            else:
+                counts += np.bincount(j, copies[i], len(ids))
+            counts += np.bincount(i, copies[j], len(ids))
+            group = _merge(group, i, j)
+        linked = np.flatnonzero(counts)
+        return pa.table([pa.array(ids[linked]), pa.array(ids[group[linked]]), pa.array(counts[linked].astype(np.int64))], ["a", "b", "n"])
+    return compare
+
+
+def find_links(classes: DataFrame, work: Workspace, least: float) -> DataFrame:
+    """(a, b, n) per vector with links and block: n links there, which lead to b."""
+    parts = F.greatest(F.ceil(F.count("*") / PART_VECTORS), F.ceil(F.sum(F.octet_length("x")) / PART_BYTES)).cast("int")
+    dealt = classes.join(classes.groupBy("label").agg(parts.alias("parts")), "label") \
         .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return work.keep(members.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
-                     .groupBy("component_id", "first", "second").applyInArrow(_count_links(least), "a long, b long, n long"))
-
-
-def _audit(classes: DataFrame, counts: DataFrame, least: float) -> float:
-    """The share of a sample's links that was found, by comparing the sample with every vector."""
-    sample = classes.orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).select("id", "label", "x").collect()
-    ids = np.array([r["id"] for r in sample], np.int64)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted: dict[str, list[int]] = {}
-        for i, r in enumerate(sample):
-            wanted.setdefault(r["label"], []).append(i)
-        units = {label: _unit([sample[i]["x"] for i in rows]) for label, rows in wanted.items()}
-        links = np.zeros(len(sample), np.int64)
-        for batch in batches:
-            own, labels, copies = batch["id"].to_numpy(), np.array(batch["label"].to_pylist(), object), batch["copies"].to_numpy()
-            for label, rows in wanted.items():
-                of = np.flatnonzero(labels == label)
-                if len(of):
-                    x = _unit([batch["x"][int(i)].as_py() for i in of])
-                    close = (units[label] @ x.T >= least) & (ids[rows][:, None] != own[of])
-                    links[rows] += close @ copies[of]
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["a", "actual"])
-
-    actual = classes.select("id", "label", "x", "copies").mapInArrow(compare, "a long, actual long").groupBy("a").agg(F.sum("actual").alias("actual"))
-    found = actual.where("actual > 0").join(counts, "a", "left").agg(F.sum("actual"), F.sum(F.coalesce("n", F.lit(0)))).first()
-    return found[1] / found[0] if found[0] else 1.0
+    blocks = dealt.select("id", "label", "x", "copies", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+    return work.keep(blocks.groupBy("label", "first", "second").applyInArrow(_compare(least), "a long, b long, n long"))
 
 
 def link_vectors(vectors: DataFrame, work: Workspace, least: float = LEAST_COSINE) -> DataFrame:
@@ -216,14 +108,9 @@ def link_vectors(vectors: DataFrame, work: Workspace, least: float = LEAST_COSIN
     # Vectors of different length are kept apart like vectors of different labels.
     usable = packed.where("label is not null and x is not null").withColumn("label", F.concat_ws("/", F.octet_length("x"), "label"))
     classes = work.keep(usable.groupBy("label", "x").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    neighbours = NEIGHBOURS
-    for _ in range(ATTEMPTS):
-        links = _enlarge(classes, neighbour_graph(classes, work, neighbours), work, least)
-        counts = links.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
-        if _audit(classes, counts, least) >= LEAST_RECALL:
-            break
-        neighbours *= 2
-    components = connected_components(links.where("b is not null").select("a", "b"), work)
+    links = find_links(classes, work, least)
+    counts = links.groupBy("a").agg(F.sum("n").alias("n"))
+    components = connected_components(links.select("a", "b"), work)
     per_class = classes.join(counts.withColumnRenamed("a", "id"), "id", "left").join(components, "id", "left").select(
         "label", "x", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))

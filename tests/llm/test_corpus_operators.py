@@ -99,6 +99,23 @@ def test_embedding_links_equal_brute_force(spark):
     assert got == {x[0]: (sum(a == x[0] for a, _ in links), roots[x[0]]) for x in rows}
 
 
+def _links_of(spark, x, label=1):
+    df = spark.createDataFrame([(i, v.tolist(), label) for i, v in enumerate(x)], "id long, vector array<double>, label int")
+    return {r.id: (r.n_links, r.component_id) for r in embedding_dedup.link_vectors(df, Workspace(spark, "test")).collect()}
+
+
+def _tight_groups(r, size):
+    """Two groups of near-copies whose centres lie at a cosine of 0.95."""
+    a, b = np.eye(64)[:2]
+    centres = np.repeat([a, 0.95 * a + np.sqrt(1 - 0.95 ** 2) * b], size, axis=0)
+    return centres + 0.002 * r.standard_normal(centres.shape)
+
+
+def test_embedding_links_between_tight_groups(spark):
+    got = _links_of(spark, _tight_groups(np.random.default_rng(9), 300))
+    assert set(got.values()) == {(599, 0)}
+
+
 def test_apportionment_follows_highest_quotients():
     r = random.Random(6)
     for _ in range(200):
