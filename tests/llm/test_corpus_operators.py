@@ -116,6 +116,19 @@ def test_embedding_links_between_tight_groups(spark):
     assert set(got.values()) == {(599, 0)}
 
 
+def test_isolated_pairs_beside_a_dense_group(spark):
+    r = np.random.default_rng(10)
+    dense = np.eye(64)[0] + 0.002 * r.standard_normal((2500, 64))
+    ones = r.standard_normal((2500, 64))
+    ones /= np.linalg.norm(ones, axis=1, keepdims=True)
+    aside = r.standard_normal(ones.shape)
+    aside -= (aside * ones).sum(axis=1, keepdims=True) * ones
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    got = _links_of(spark, np.concatenate([dense, ones, 0.935 * ones + np.sqrt(1 - 0.935 ** 2) * aside]))
+    assert all(got[i] == (2499, 0) for i in range(2500))
+    assert all(got[i] == got[i + 2500] == (1, i) for i in range(2500, 5000))
+
+
 def test_apportionment_follows_highest_quotients():
     r = random.Random(6)
     for _ in range(200):
