@@ -15,6 +15,11 @@ of value v between their extensions by the same character to the left.  The
 expansion stops at ``LENGTH``; suffixes with no boundary between them share
 that many bytes, and the smallest id among them is known.
 
+Hot anchors.  An anchor with very many occurrences, as at the edges of a
+passage that a large share of the documents hold, has too many excerpts for one
+place.  The strings around it are compared one by one instead, by 128-bit
+hashes that are dealt out evenly.
+
 Documents are stored once, bucketed into chunks of a few megabytes.  Chunks
 ask questions (which of my anchors are shared, which strings of my excerpts
 occur earlier) as packed lists, dealt out by hash, and get answers of a few
@@ -45,6 +50,8 @@ HALF = (REACH + 1) // 2
 CHUNK_BYTES = 3_000_000
 LEAST_CHUNKS = 64
 STRETCH = 1 << 15
+# Excerpts that are compared in one suffix array, and occurrences from which an anchor is hot.
+TOGETHER = 1 << 15
 LAST_ID = (1 << 63) - 1
 # An excerpt: REACH bytes, the anchor, REACH bytes, and how many of the outer bytes on each side belong to the text.
 WIDTH = 2 * REACH + GRAM
@@ -69,6 +76,17 @@ def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, which
 
 
+HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+
+def _sorted_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of rows of two numbers, and where in it a new row begins."""
+    order = np.lexsort((pairs[:, 1], pairs[:, 0]))
+    new = np.ones(len(order), bool)
+    new[1:] = (pairs[order[1:]] != pairs[order[:-1]]).any(axis=1)
+    return order, new
+
+
 class Chunk:
     """Some documents end to end, and their anchors."""
 
@@ -128,12 +146,35 @@ class Chunk:
         return found, records[first], which, self.ids[doc[first]]
 
 
+    def strings(self, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of the strings around hot anchors; their distinct hashes; which one each has; the first document of each."""
+        found = np.flatnonzero(np.isin(self.anchors, hot))
+        starts, doc = (self.at[found] - REACH)[:, None] + np.arange(WINDOWS), self.doc[found][:, None]
+        starts = np.unique(starts[(starts >= self.bounds[doc]) & (starts + LENGTH <= self.bounds[doc + 1])])
+        hashes = np.zeros((len(starts), 2), np.uint64)
+        if len(starts):
+            words = np.lib.stride_tricks.sliding_window_view(self.bytes, 8)
+            for i in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+                word = words[starts + i].view(np.uint64)
+                hashes = _scramble(hashes * HASH_FACTORS + word + HASH_FACTORS[::-1])
+        order, new = _sorted_pairs(hashes)
+        which = np.empty(len(starts), np.int64)
+        which[order] = np.cumsum(new) - 1
+        first = order[new]
+        return starts, hashes[first], which, self.ids[np.searchsorted(self.bounds, starts[first], side="right") - 1]
+
+
 def _part_of(records: np.ndarray, parts: int) -> np.ndarray:
     """Excerpts with the same anchor go to the same part."""
     grams = np.ascontiguousarray(records[:, REACH:REACH + GRAM]).view(np.uint64)
     return (_scramble(grams[:, 0] + _scramble(grams[:, 1])) % np.uint64(parts)).astype(np.int64)
 
 
+def _string_part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Strings around hot anchors go to parts of their own, behind those of the excerpts."""
+    return (hashes[:, 0] % np.uint64(parts)).astype(np.int64) + parts
+
+
 def _dealt(chunk: int, part: np.ndarray, *lists: np.ndarray) -> pa.Table:
     """One row per part, with each list's entries of that part, in order, as bytes."""
     order = np.argsort(part, kind="stable")
@@ -149,7 +190,7 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
 
 
 def _ask_anchors(parts: int):
-    """Each chunk's distinct anchors, and whether two of its own documents share them."""
+    """Each chunk's distinct anchors, with a byte: whether two of its own documents share it, and above, the logarithm of its occurrences."""
     def ask(texts: pa.Table) -> pa.Table:
         chunk = Chunk(texts)
         order = np.argsort(chunk.anchors, kind="stable")
@@ -159,39 +200,57 @@ def _ask_anchors(parts: int):
         # Within an anchor, documents are in order; a change means there are several.
         several = np.logical_or.reduceat(~new & (np.diff(doc, prepend=-1) != 0), begins) if len(begins) else new
         anchors = sorted_anchors[begins]
-        return _dealt(texts["chunk"][0].as_py(), (anchors % np.uint64(parts)).astype(np.int64), anchors, several.astype(np.uint8))
+        magnitude = np.ceil(np.log2(np.diff(begins, append=len(order)))).astype(np.uint8)
+        return _dealt(texts["chunk"][0].as_py(), (anchors % np.uint64(parts)).astype(np.int64), anchors, several.astype(np.uint8) | magnitude << 1)
     return ask
 
 
-def _answer_anchors(asked: pa.Table) -> pa.Table:
-    """To each chunk, those of its anchors that at least two documents hold."""
-    anchors = _joined(asked["a"], np.uint64)
-    order = np.argsort(anchors, kind="stable")
-    new = np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0
-    begins = np.flatnonzero(new)
-    # Named by two chunks, or held by two documents of one.
-    shared = np.logical_or.reduceat(~new | (_joined(asked["b"], np.uint8)[order] > 0), begins)
-    kept = np.zeros(len(anchors), bool)
-    kept[order] = shared[np.cumsum(new) - 1]
-    ends = np.cumsum([0] + [len(b) for b in asked["b"].to_pylist()])
-    lists = [anchors[a:b][kept[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
-    return pa.table([asked["chunk"], pa.array([-1] * len(lists), pa.int64()), pa.array(lists, pa.binary())], ["chunk", "part", "a"]) \
-        .filter(pa.array([len(k) > 0 for k in lists]))
-
-
-def _ask_excerpts(parts: int):
-    """Each chunk's distinct excerpts around shared anchors, with their smallest ids."""
+def _answer_anchors(together: int):
+    """To each chunk, those of its anchors that at least two documents hold: as part -1, or -2 if hot."""
+    def answer(asked: pa.Table) -> pa.Table:
+        anchors = _joined(asked["a"], np.uint64)
+        order = np.argsort(anchors, kind="stable")
+        new = np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0
+        begins = np.flatnonzero(new)
+        said = _joined(asked["b"], np.uint8)[order]
+        # Named by two chunks, or held by two documents of one.
+        shared = np.logical_or.reduceat(~new | (said & 1 > 0), begins)
+        hot = np.add.reduceat(np.int64(1) << (said >> 1).astype(np.int64), begins) > together
+        kind = np.zeros(len(anchors), np.int64)
+        kind[order] = np.where(shared, np.where(hot, -2, -1), 0)[np.cumsum(new) - 1]
+        ends = np.cumsum([0] + [len(b) for b in asked["b"].to_pylist()])
+        rows = [(chunk, k, anchors[a:b][kind[a:b] == k].tobytes())
+                for chunk, a, b in zip(asked["chunk"].to_pylist(), ends, ends[1:]) for k in (-1, -2)]
+        rows = [r for r in rows if r[2]]
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["chunk", "part", "a"])
+    return answer
+
+
+def _answered(answers: pa.Table, first: int, last: int, kind) -> np.ndarray:
+    """The answers of the parts from first to last, in order."""
+    part = answers["part"]
+    inside = pa.compute.and_(pa.compute.greater_equal(part, first), pa.compute.less_equal(part, last))
+    return _joined(answers.filter(inside).sort_by("part")["a"], kind)
+
+
+def _ask_strings(parts: int):
+    """Each chunk's distinct excerpts around shared anchors, and strings around hot ones, with their smallest ids."""
     def ask(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(texts) or not len(answers):
             return _dealt(0, np.empty(0, np.int64), np.empty((0, WIDTH + 2), np.uint8), np.empty(0, np.int64))
-        _, records, _, ids = Chunk(texts).excerpts(_joined(answers["a"], np.uint64))
-        return _dealt(texts["chunk"][0].as_py(), _part_of(records, parts), records, ids)
+        chunk, number = Chunk(texts), texts["chunk"][0].as_py()
+        _, records, _, ids = chunk.excerpts(_answered(answers, -1, -1, np.uint64))
+        _, hashes, _, string_ids = chunk.strings(_answered(answers, -2, -2, np.uint64))
+        return pa.concat_tables([_dealt(number, _part_of(records, parts), records, ids),
+                                 _dealt(number, _string_part(hashes, parts), hashes, string_ids)])
     return ask
 
 
 def suffix_order(symbols: np.ndarray, longest: int) -> np.ndarray:
     """The suffix array of a text in which no string longer than ``longest`` repeats, by doubling."""
     size, top = len(symbols), int(symbols.max()) + 2
+    if top ** 3 >= 1 << 63:
+        raise OverflowError("too many different symbols for 64-bit sort keys")
     padded = np.concatenate([symbols + 1, np.zeros(2, np.int64)])
     key, width = (padded[:-2] * top + padded[1:-1]) * top + padded[2:], 3
     while True:
@@ -247,25 +306,48 @@ def earliest_per_window(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return earliest
 
 
-def _answer_excerpts(asked: pa.Table) -> pa.Table:
-    """To each chunk, per excerpt, one bit for every string that a smaller id than its own holds."""
-    records, ids = _joined(asked["a"], np.uint8).reshape(-1, WIDTH + 2), _joined(asked["b"], np.int64)
+def _batches(records: np.ndarray, together: int) -> list[np.ndarray]:
+    """Excerpts in batches of bounded size that keep those with the same anchor together."""
+    order, new = _sorted_pairs(np.ascontiguousarray(records[:, REACH:REACH + GRAM]).view(np.uint64))
+    batch = (np.flatnonzero(new) // together)[np.cumsum(new) - 1]
+    return np.split(order, np.flatnonzero(np.diff(batch)) + 1)
+
+
+def _repeated_in_excerpts(records: np.ndarray, ids: np.ndarray, together: int) -> np.ndarray:
+    """Per excerpt, one bit for every string that a smaller id than its own holds."""
     first, which = _distinct(records)
     distinct = records[first]
     least = np.full(len(distinct), LAST_ID)
     np.minimum.at(least, which, ids)
-    earliest = np.repeat(least[:, None], WINDOWS, axis=1)
+    repeated = np.zeros(len(distinct), np.int64)
     # A string of LENGTH bytes holds its anchor and at least HALF bytes on one
     # side of it, so excerpts alone with both of these share none.
     before = _distinct(distinct[:, REACH - HALF:REACH + GRAM])[1]
     behind = _distinct(distinct[:, REACH:REACH + GRAM + HALF])[1]
     several = np.flatnonzero((np.bincount(before)[before] > 1) | (np.bincount(behind)[behind] > 1))
-    if len(several):
-        earliest[several] = earliest_per_window(distinct[several], least[several])
-    bits = ((earliest[which] < ids[:, None]) << np.arange(WINDOWS)).sum(axis=1).astype(np.int64).tobytes()
-    ends = np.cumsum([0] + [len(b) for b in asked["b"].to_pylist()])
-    return pa.table([asked["chunk"], asked["part"], pa.array([bits[a:b] for a, b in zip(ends, ends[1:])], pa.binary())],
-                    ["chunk", "part", "a"])
+    for batch in _batches(distinct[several], together) if len(several) else ():
+        own = several[batch]
+        earliest = earliest_per_window(distinct[own], least[own])
+        repeated[own] = ((earliest < least[own][:, None]) << np.arange(WINDOWS)).sum(axis=1)
+    # Beyond the smallest id with an excerpt, all of the excerpt is a repeat.
+    return np.where(least[which] < ids, (1 << WINDOWS) - 1, repeated[which])
+
+
+def _answer_strings(parts: int, together: int):
+    """To each chunk, what of its excerpts, or which of its strings around hot anchors, a smaller id than its own holds."""
+    def answer(asked: pa.Table) -> pa.Table:
+        ids = _joined(asked["b"], np.int64)
+        if asked["part"][0].as_py() < parts:
+            repeated = _repeated_in_excerpts(_joined(asked["a"], np.uint8).reshape(-1, WIDTH + 2), ids, together)
+        else:
+            order, new = _sorted_pairs(_joined(asked["a"], np.uint64).reshape(-1, 2))
+            least = np.minimum.reduceat(ids[order], np.flatnonzero(new))
+            repeated = np.empty(len(ids), bool)
+            repeated[order] = least[np.cumsum(new) - 1] < ids[order]
+        ends = np.cumsum([0] + [len(b) // 8 for b in asked["b"].to_pylist()])
+        return pa.table([asked["chunk"], asked["part"], pa.array([repeated[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
+                        ["chunk", "part", "a"])
+    return answer
 
 
 def _remove(parts: int):
@@ -276,18 +358,21 @@ def _remove(parts: int):
         if chunk is None:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), span, pa.binary())], ["id", "n_bytes", "removed", "kept"])
         depth = np.zeros(len(chunk.bytes) + 1, np.int64)
-        anchors = answers.filter(pa.compute.equal(answers["part"], -1))
-        if len(anchors):
-            found, records, which, first = chunk.excerpts(_joined(anchors["a"], np.uint64))
+        if len(answers):
+            found, records, which, first = chunk.excerpts(_answered(answers, -1, -1, np.uint64))
             bits = np.zeros(len(records), np.int64)
-            bits[np.argsort(_part_of(records, parts), kind="stable")] = _joined(
-                answers.filter(pa.compute.greater_equal(answers["part"], 0)).sort_by("part")["a"], np.int64)
+            bits[np.argsort(_part_of(records, parts), kind="stable")] = _answered(answers, 0, parts - 1, np.int64)
             at, doc = chunk.at[found], chunk.doc[found]
             # Beyond the first document with an excerpt, all of the excerpt is a repeat.
             earlier = ((bits[which][:, None] >> np.arange(WINDOWS)) & 1 > 0) | (chunk.ids[doc] > first[which])[:, None]
             starts = (at - REACH)[:, None] + np.arange(WINDOWS)
             fits = (starts >= chunk.bounds[doc][:, None]) & (starts + LENGTH <= chunk.bounds[doc + 1][:, None])
-            starts = np.unique(starts[earlier & fits])
+            starts = starts[earlier & fits]
+            around_hot, hashes, which, first = chunk.strings(_answered(answers, -2, -2, np.uint64))
+            known = np.zeros(len(hashes), bool)
+            known[np.argsort(_string_part(hashes, parts), kind="stable")] = _answered(answers, parts, 2 * parts - 1, bool)
+            own = chunk.ids[np.searchsorted(chunk.bounds, around_hot, side="right") - 1]
+            starts = np.union1d(starts, around_hot[known[which] | (own > first[which])])
             depth[:-1] += np.bincount(starts, minlength=len(depth) - 1)
             depth -= np.bincount(starts + LENGTH, minlength=len(depth))
         gone = np.cumsum(depth[:-1]) > 0
@@ -301,7 +386,7 @@ def _remove(parts: int):
     return remove
 
 
-def remove_repeats(docs: DataFrame, work: Workspace) -> DataFrame:
+def remove_repeats(docs: DataFrame, work: Workspace, together: int = TOGETHER) -> DataFrame:
     """(id, n_bytes, removed, kept) for rows of (id long, text).
 
     ``removed`` lists the byte ranges taken out, ends exclusive; ``kept`` is
@@ -318,10 +403,10 @@ def remove_repeats(docs: DataFrame, work: Workspace) -> DataFrame:
 
     asked = texts.groupBy("chunk").applyInArrow(_ask_anchors(chunks), "part long, chunk long, a binary, b binary")
     answers = "chunk long, part long, a binary"
-    anchors = work.keep(asked.groupBy("part").applyInArrow(_answer_anchors, answers))
+    anchors = work.keep(asked.groupBy("part").applyInArrow(_answer_anchors(together), answers))
     asked = texts.groupBy("chunk").cogroup(anchors.groupBy("chunk")) \
-        .applyInArrow(_ask_excerpts(chunks), "part long, chunk long, a binary, b binary")
-    strings = work.keep(asked.groupBy("part").applyInArrow(_answer_excerpts, answers))
+        .applyInArrow(_ask_strings(chunks), "part long, chunk long, a binary, b binary")
+    strings = work.keep(asked.groupBy("part").applyInArrow(_answer_strings(chunks, together), answers))
     return texts.groupBy("chunk").cogroup(anchors.union(strings).groupBy("chunk")).applyInArrow(
         _remove(chunks), "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -67,13 +68,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), roots[i]) for i, s in enumerate(sets)}
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("together", [repeated_passages.TOGETHER, 6])
+def test_repeated_passages_equal_brute_force(spark, together):
     r = random.Random(2)
     shared = ["".join(r.choice("ab é") for _ in range(n)) for n in (49, 50, 51, 90, 400)]
     texts = ["".join(r.choice(["".join(r.choice("xyz ") for _ in range(r.randint(1, 60))), *shared]) for _ in range(r.randint(0, 9)))
              for _ in range(60)] + [None, "", "a" * 300, "a" * 120, shared[4], shared[4]]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    got = {x.id: x for x in repeated_passages.remove_repeats(df, Workspace(spark, "test")).collect()}
+    got = {x.id: x for x in repeated_passages.remove_repeats(df, Workspace(spark, "test"), together).collect()}
     first = {}
     for i, t in enumerate(texts):
         t = (t or "").encode()
@@ -99,6 +101,11 @@ def test_embedding_links_equal_brute_force(spark):
     assert got == {x[0]: (sum(a == x[0] for a, _ in links), roots[x[0]]) for x in rows}
 
 
+def test_too_many_excerpts_for_a_sort_key_raise():
+    with pytest.raises(OverflowError):
+        repeated_passages.suffix_order(np.array([2_100_000, 5]), 84)
+
+
 def _links_of(spark, x, label=1):
     df = spark.createDataFrame([(i, v.tolist(), label) for i, v in enumerate(x)], "id long, vector array<double>, label int")
     return {r.id: (r.n_links, r.component_id) for r in embedding_dedup.link_vectors(df, Workspace(spark, "test")).collect()}
