@@ -109,7 +109,7 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
 
 def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
             yield "ip", m.start(), m.end()
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14:

@@ -73,6 +73,12 @@ def test_personal_data_equals_plain_patterns():
         assert [(s.start, s.rank, s.end) for s in personal_data.find_spans(t) if s.rank < 4] == _base_spans(t)
 
 
+def test_addresses_with_very_many_leading_zeros():
+    # A made-up address.
+    text = "0" * 5000 + "7.0.0.1"
+    assert [(s.kind, s.start, s.end) for s in personal_data.find_spans(text) if s.kind == "ip"] == [("ip", 0, len(text))]
+
+
 def test_personal_data_checks_context_and_masks(spark):
     texts = ["pay DE89 3704 0044 0532 0130 00 NOW", "pay DE88 3704 0044 0532 0130 00", 'token = "9f8e7d6c5b4a39281706abcdef01"',
              "9f8e7d6c5b4a39281706abcdef01", None, ""]
