@@ -28,6 +28,7 @@ result.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -239,14 +240,19 @@ def near_duplicates(docs: DataFrame, work: Workspace, words: int = SHINGLE_WORDS
 
 
 def deduplicate(docs: DataFrame, work: Workspace, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicates, with all their columns.
+    """One row of ``docs`` for each group of near-duplicates, with all its columns: the one with the smallest doc_id.
 
-    Rows without a doc_id stay; rows that share one stay or go together.
+    Rows are compared as rows, whether or not they share a doc_id; one
+    without a doc_id stays only if its whole group has none.
     """
-    known = docs.where(docs["doc_id"].isNotNull())
-    found = near_duplicates(known.select(F.col("doc_id").alias("id"), "text"), work, words, percent)
-    gone = found.where("id <> component_id").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    row = f"row_{uuid.uuid4().hex}"
+    keyed = work.keep(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = near_duplicates(keyed.select(F.col(row).alias("id"), "text"), work, words, percent)
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "id")
+    groups = found.join(keyed.select(F.col(row).alias("id"), "doc_id"), "id").groupBy("component_id") \
+        .agg(F.min(rank)["id"].alias("stays"), F.count("*").alias("rows")).where("rows > 1")
+    gone = found.join(groups, "component_id").where("id <> stays").select(F.col("id").alias(row))
+    return keyed.join(gone, row, "left_anti").drop(row)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

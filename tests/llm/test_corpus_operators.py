@@ -68,6 +68,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), roots[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(None, a), (None, a), (5, b), (5, b), (5, c), (3, c), (None, c), (None, None), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in minhash_dedup.deduplicate(df, Workspace(spark, "test")).collect()]
+    assert sorted(got, key=str) == sorted([(None, a), (5, b), (3, c), (None, None), (None, None)], key=str)
+
+
 @pytest.mark.parametrize("together", [repeated_passages.TOGETHER, 6])
 def test_repeated_passages_equal_brute_force(spark, together):
     r = random.Random(2)
