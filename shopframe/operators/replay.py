@@ -20,12 +20,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shopframe.functions import ids
 from shopframe.operators import orders as O
 from shopframe.operators import products as P
 from shopframe.operators import users as U
+from shopframe.sources.sinks import Materialiser
+from shopframe.operators.timelines import STRIPE, first_after, latest_before
 
 NEVER = -1  # birth seq of rows present in the snapshot
 
@@ -44,32 +45,17 @@ def alive_at(seq_col: str = "seq") -> F.Column:
     return (F.col("birth") < F.col(seq_col)) & (F.col("death").isNull() | (F.col(seq_col) < F.col("death")))
 
 
-def latest_before(rows: DataFrame, events: DataFrame, key: str) -> DataFrame:
-    """Adds ``latest``: the event of the same ``key`` with the highest ``birth`` below the row's ``seq``.
-
-    One ordered pass over both tables instead of a join of every row with
-    every event of its key.  ``latest`` is a struct of the event's columns,
-    or null.
-    """
-    both = rows.select(key, "seq", F.struct(*rows.columns).alias("_row")).unionByName(
-        events.where(F.col(key).isNotNull()).select(key, F.col("birth").alias("seq"), F.struct(*events.columns).alias("_event")),
-        allowMissingColumns=True)
-    earlier = Window.partitionBy(key).orderBy("seq", F.col("_event").isNotNull()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return both.withColumn("latest", F.last("_event", ignorenulls=True).over(earlier)) \
-        .where(F.col("_row").isNotNull()).select("_row.*", "latest")
-
-
 @dataclass
 class ProductReplay:
     table: DataFrame          # final products
     lifetimes: DataFrame      # _id, name, price, productImage, birth, death of every product ever present
     outcomes: DataFrame       # seq, action, outcome, _id
     new_images: DataFrame     # files kept for created products
+    applied: DataFrame        # seq, product_id, set_name, set_price, set_image of patches to existing products
 
 
 def _materialiser(work_dir: str | None):
-    return _Materialiser(work_dir) if work_dir else (lambda df: df)
+    return Materialiser(work_dir) if work_dir else (lambda df: df)
 
 
 def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame,
@@ -88,8 +74,8 @@ def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame,
     patches = _cut(P.patch_outcomes(typed))
     # Failed patches set nothing (their set_* are null), so they need no filter here.
     spans = life.select(F.col("_id").alias("product_id"), "birth", "death")
-    applicable = patches.join(spans, "product_id").where(alive_at())
-    latest = P.latest_patches(applicable.drop("birth", "death"))
+    applied = patches.join(spans, "product_id").where(alive_at()).drop("birth", "death")
+    latest = P.latest_patches(applied)
     final = P.apply_patches(life.where(F.col("death").isNull()).drop("birth", "death"), latest)
     outcomes = created_out.select("seq", F.lit("create_products").alias("action"), "outcome", "_id") \
         .unionByName(patches.select("seq", F.lit("update_products").alias("action"), "outcome",
@@ -97,7 +83,7 @@ def replay_products(products: DataFrame, typed: DataFrame, parts: DataFrame,
         .unionByName(deletes.select("seq", F.lit("delete_products").alias("action"), "outcome",
                                     F.col("key").alias("_id")))
     return ProductReplay(final, life.select("_id", "name", "price", "productImage", "birth", "death"),
-                         outcomes, new_images)
+                         outcomes, new_images, applied)
 
 
 @dataclass
@@ -120,13 +106,15 @@ def _order_outcomes(typed: DataFrame, product_life: DataFrame, work_dir: str | N
 
 
 def order_changes(typed: DataFrame, product_life: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new orders, removed ids, outcomes) of the order requests, without reading the stored orders."""
+    """(new orders, removed ids, outcomes) of the order requests, without reading the stored orders.
+
+    Orders and ids come with the seq of their request."""
     created = _order_outcomes(typed, product_life, work_dir)
     deletes = P.delete_requests(typed, "delete_orders")
     outcomes = created.select("seq", F.lit("create_orders").alias("action"), "outcome", "_id") \
         .unionByName(deletes.select("seq", F.lit("delete_orders").alias("action"), "outcome", F.col("key").alias("_id")))
-    return (created.where("outcome = 'created'").select("_id", F.col("product_id").alias("product"), "quantity"),
-            deletes.where("key is not null").select(F.col("key").alias("_id")), outcomes)
+    return (created.where("outcome = 'created'").select("_id", F.col("product_id").alias("product"), "quantity", "seq"),
+            deletes.where("key is not null").select(F.col("key").alias("_id"), "seq"), outcomes)
 
 
 def replay_orders(orders: DataFrame, typed: DataFrame, product_life: DataFrame,
@@ -154,28 +142,11 @@ class UserReplay:
     lifetimes: DataFrame      # _id, email, birth, death of every account ever present
 
 
-class _Materialiser:
-    """Writes intermediate tables under one folder and reads them back,
-    cutting lineage in a single pass over each plan.
-
-    Table names are numbered in call order, so a retried streaming batch
-    replaces the tables of its failed attempt instead of failing on them.
-    """
-
-    def __init__(self, work_dir: str):
-        self.work_dir = work_dir.rstrip("/")
-        self.n = 0
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        path = f"{self.work_dir}/t{self.n:05d}"
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
-
+def replay_users(users: DataFrame, typed: DataFrame, work_dir: str, stripe: int = STRIPE) -> UserReplay:
+    """Replay signups and account deletes; intermediate tables go to ``work_dir``.
 
-def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserReplay:
-    """Replay signups and account deletes; intermediate tables go to ``work_dir``."""
-    _cut = _Materialiser(work_dir)
+    The ordered passes over an e-mail's requests are cut into stripes of seq."""
+    _cut = Materialiser(work_dir)
     signups = U.credential_requests(typed, "signup_users").select("seq", "email", "has_password")
     valid = _cut(signups.where(U.valid_signup()).select(
         "seq", "email", ids.new_id("users", F.col("seq")).alias("_id")))
@@ -193,13 +164,14 @@ def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserRepla
     held = snap.where(F.col("email").isNotNull()).select("email", F.col("death").alias("at"))
     unheld = valid.select("email").distinct().join(held.select("email"), "email", "left_anti") \
         .select("email", F.lit(NEVER).cast("long").alias("at"))
-    freed = held.where(F.col("at").isNotNull()).unionByName(unheld).select("email", "at", F.lit(NEVER - 1).cast("long").alias("from_seq")) \
-        .unionByName(cands.where(F.col("death").isNotNull()).select("email", F.col("death").alias("at"), F.col("seq").alias("from_seq")))
+    freed = _cut(held.where(F.col("at").isNotNull()).unionByName(unheld)
+                 .select("email", F.col("at").alias("seq"), F.lit(NEVER - 1).cast("long").alias("from_seq"))
+                 .unionByName(cands.where(F.col("death").isNotNull())
+                              .select("email", F.col("death").alias("seq"), F.col("seq").alias("from_seq"))))
     # The first candidate after each point where the e-mail is freed.
-    later = Window.partitionBy("email").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
-    steps = _cut(freed.unionByName(cands.select("email", F.col("seq").alias("at"), F.col("seq").alias("cand")), allowMissingColumns=True)
-                 .withColumn("to_seq", F.first("cand", ignorenulls=True).over(later))
-                 .where(F.col("from_seq").isNotNull() & F.col("to_seq").isNotNull()).select("from_seq", "to_seq"))
+    followers = cands.select("email", F.col("seq").alias("birth"), F.col("seq").alias("to_seq"))
+    steps = _cut(first_after(freed, followers, "email", stripe)
+                 .where(F.col("to_seq").isNotNull()).select("from_seq", "to_seq"))
     claimed = _cut(steps.where(F.col("from_seq") < NEVER).select(F.col("to_seq").alias("seq")))
     links = steps.where(F.col("from_seq") > NEVER)
     while True:
@@ -211,9 +183,9 @@ def replay_users(users: DataFrame, typed: DataFrame, work_dir: str) -> UserRepla
         links = _cut(links.join(onward, "to_seq").select("from_seq", F.col("next_seq").alias("to_seq")))
     created = _cut(cands.join(claimed, "seq"))
     # A signup while the latest claim of its e-mail still lives gets 'mail_exists'.
-    claims = snap.select("email", F.lit(NEVER).cast("long").alias("birth"), "death") \
-        .unionByName(created.select("email", F.col("seq").alias("birth"), "death"))
-    s = latest_before(signups.select("seq", "email"), claims, "email") \
+    claims = snap.select("email", F.lit(NEVER).cast("long").alias("birth"), F.struct("death").alias("latest")) \
+        .unionByName(created.select("email", F.col("seq").alias("birth"), F.struct("death").alias("latest")))
+    s = latest_before(signups.select("seq", "email"), claims, "email", stripe) \
         .join(created.select("seq", F.col("_id").alias("new_id")), "seq", "left") \
         .withColumn("held", F.col("latest").isNotNull()
                     & (F.col("latest.death").isNull() | (F.col("seq") < F.col("latest.death"))))

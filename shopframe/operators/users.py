@@ -18,6 +18,9 @@ from shopframe.functions.values import email_ok, epoch_seconds
 from shopframe.operators.products import delete_requests, remove_keys
 from shopframe.operators.requests import with_body_fields
 
+# At the default cost, a task of this size takes a few minutes.
+HASHES_PER_TASK = 4_000
+
 
 def _string(f: Column) -> Column:
     return F.when(f["kind"] == "string", f["text"])
@@ -118,11 +121,13 @@ def signup_users(typed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFra
 def hash_accounts(accounts: DataFrame, n: int) -> DataFrame:
     """Replace the plaintext ``password`` column by a salted scrypt hash.
 
-    Rows are spread over the cluster before hashing, since hashing is the
-    dominant cost.  The result is nondeterministic (random salts): write it
-    once before it is read twice.
+    Hashing is the dominant cost, so rows are first spread over tasks of at
+    most about ``HASHES_PER_TASK`` rows, and over all cores if there are fewer.
+    The result is nondeterministic (random salts): write it once before it is
+    read twice.
     """
-    spread = accounts.repartition(max(1, accounts.sparkSession.sparkContext.defaultParallelism))
+    cores = accounts.sparkSession.sparkContext.defaultParallelism
+    spread = accounts.repartition(max(cores, -(-accounts.count() // HASHES_PER_TASK)))
     return spread.withColumn("password", passwords.hash_password(F.col("password"), n))
 
 

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe import config, schemas
+from shopframe.operators import history
 from shopframe.operators import orders as O
 from shopframe.operators import products as P
 from shopframe.operators import reports as Rep
 from shopframe.operators import requests as R
 from shopframe.operators import statuses as St
 from shopframe.operators import users as U
-from shopframe.operators.replay import NEVER, UserReplay, replay_orders, replay_products, replay_users
+from shopframe.operators.replay import NEVER, UserReplay, order_changes, replay_orders, replay_products, replay_users
 from shopframe.plans.inputs import ShopData
 from shopframe.session import run_folder
-from shopframe.sources.sinks import TableStore, export_documents, write_table
+from shopframe.sources.sinks import Materialiser, TableStore, export_documents, write_table
 
 OUTCOMES = "seq long, action string, outcome string, _id string"
 
@@ -277,6 +278,33 @@ def users_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("users", schemas.USERS, 1).select("_id", "email")
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price a product had over the log, with the requests that began and ended it.
+
+    Patches that set the price already in force, or other fields, start no new
+    version.
+    """
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "price-history")
+    prod = replay_products(d.products, d.requests("create_products", "update_products", "delete_products"), d.parts,
+                           f"{root}/work/products")
+    return history.price_history(prod, Materialiser(f"{root}/work/prices"))
+
+
+def invoice_logged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of every order the log created, at the product's name and price
+    when it was placed, and the customer named by the request's token."""
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "invoices")
+    typed = d.requests("create_products", "update_products", "delete_products", "create_orders")
+    prod = replay_products(d.products, typed, d.parts, f"{root}/work/products")
+    created, _, _ = order_changes(typed, prod.lifetimes, f"{root}/work/orders")
+    customers = typed.select("seq", "ts", "access.user_id", "access.email")
+    orders = created.select(F.col("_id").alias("order_id"), F.col("product").alias("product_id"), "quantity", "seq").join(customers, "seq")
+    return history.invoice_orders(orders, prod).select(
+        "order_id", "seq", "ts", "user_id", "email", "product_id", "product_name", "unit_price", "quantity", "amount")
+
+
 # Lifetimes: when each stored item existed, once the log is replayed --------
 
 def _seq_or_null(c: str):

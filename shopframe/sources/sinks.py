@@ -2,7 +2,9 @@
 
 Parquet folders cannot be updated in place, so a changed table gets a new
 version and is never written over its own input.  A version is either a full
-table or a change: rows added and ids removed since the version before.  It
+table or a change: rows added and ids removed since the version before, each
+with the ``seq`` of its request.  A removal takes only rows added before it, so
+a delete that comes before the creation of its id removes nothing.  A version
 is complete once the commit marker ``_SUCCESS`` of its last part is present;
 readers take the highest complete version.  Rewriting the same version after
 a failed attempt is safe, because the version number is fixed by the caller
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -26,6 +29,25 @@ def export_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
+class Materialiser:
+    """Writes intermediate tables under one folder and reads them back,
+    cutting lineage in a single pass over each plan.
+
+    Table names are numbered in call order, so a retried streaming batch
+    replaces the tables of its failed attempt instead of failing on them.
+    """
+
+    def __init__(self, work_dir: str):
+        self.work_dir = work_dir.rstrip("/")
+        self.n = 0
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.work_dir}/t{self.n:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,10 +98,13 @@ class TableStore:
             rows = reader.parquet(self.version_path(table, number))
             if not changes:
                 return rows
-            # Ids are never used again, so the order of changes does not matter.
-            removed = self.spark.read.schema("_id string").parquet(*[f"{c}/removed" for c in changes])
-            return rows.unionByName(reader.parquet(*[f"{c}/added" for c in changes])) \
-                .join(removed, "_id", "left_anti").select(*rows.columns)
+            removed = self.spark.read.schema("_id string, seq long").parquet(*[f"{c}/removed" for c in changes]) \
+                .groupBy("_id").agg(F.max("seq").alias("_removed"))
+            added = self.spark.read.schema(T.StructType([*rows.schema, T.StructField("seq", T.LongType())])) \
+                .parquet(*[f"{c}/added" for c in changes])
+            # Rows of the full table are older than every change behind it.
+            return rows.unionByName(added, allowMissingColumns=True).join(removed, "_id", "left") \
+                .where("_removed is null or _removed < seq").select(*rows.columns)
         raise FileNotFoundError(f"no complete version of table {table} under {self.root}")
 
     def write(self, table: str, df: DataFrame, version: int) -> str:
@@ -88,14 +113,18 @@ class TableStore:
         return path
 
     def change(self, table: str, added: DataFrame, removed: DataFrame, version: int) -> None:
-        """Write ``version`` as the rows added to and the ids (``_id``) removed from the one before."""
+        """Write ``version`` as the rows added to and the ids (``_id``) removed from the one before.
+
+        Both have a ``seq``.  A row is replaced by removing its id at one seq
+        and adding its new form at the same or a later one.
+        """
         path = self.version_path(table, version, "c")
         write_table(added, f"{path}/added")
-        write_table(removed.select("_id"), f"{path}/removed")
+        write_table(removed.select("_id", "seq"), f"{path}/removed")
         newest = []
         for number, kind in self._complete(table, version):
             if kind == "v":
                 break
             newest.append(number)
         if len(newest) >= self.MOST_CHANGES:
-            self.write(table, self.read(table, added.schema, version), version)
+            self.write(table, self.read(table, added.drop("seq").schema, version), version)
