@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions import ids, passwords, routes
-from shopframe.operators.replay import NEVER, alive_at, latest_before
+from shopframe.operators.replay import NEVER, alive_at
+from shopframe.operators.timelines import latest_before
 from shopframe.operators.users import credential_requests
 
 # HTTP status of a handler outcome; any other outcome (a failed cast,
@@ -69,7 +70,8 @@ def logins_at_seq(typed: DataFrame, accounts: DataFrame) -> DataFrame:
     before a login is the only one that can be alive at its seq.
     """
     attempts = credential_requests(typed, "verify_logins").select("seq", "email", "password")
-    j = latest_before(attempts, accounts.select("email", "birth", "death", "hash", "plain"), "email")
+    claims = accounts.select("email", "birth", F.struct("death", "hash", "plain").alias("latest"))
+    j = latest_before(attempts, claims, "email")
     alive = F.col("latest").isNotNull() & (F.col("latest.death").isNull() | (F.col("seq") < F.col("latest.death")))
     known = alive & F.col("password").isNotNull()
     ok = (known & F.coalesce(F.col("latest.plain") == F.col("password"), F.lit(False))) \

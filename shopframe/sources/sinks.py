@@ -104,7 +104,7 @@ class TableStore:
                 .parquet(*[f"{c}/added" for c in changes])
             # Rows of the full table are older than every change behind it.
             return rows.unionByName(added, allowMissingColumns=True).join(removed, "_id", "left") \
-                .where("_removed is null or _removed < seq").select(*rows.columns)
+                .where("_removed is null or _removed <= seq").select(*rows.columns)
         raise FileNotFoundError(f"no complete version of table {table} under {self.root}")
 
     def write(self, table: str, df: DataFrame, version: int) -> str:

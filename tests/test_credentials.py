@@ -72,9 +72,11 @@ def test_many_claims_of_one_email(spark, tmp_path):
     from shopframe.operators.replay import replay_users
     d = ShopData(spark, data_dir)
     typed = d.typed_mutations.withColumn("access", F.struct(F.lit(True).alias("allowed")))
-    out = replay_users(d.users, typed, str(tmp_path / "work"))
-    assert {r.seq for r in out.outcomes.where("outcome = 'created'").collect()} == {s for s in seqs if s % 2}
-    assert out.created.count() == 0
+    # In one stripe, and in many.
+    for stripe in (200_000, 7):
+        out = replay_users(d.users, typed, str(tmp_path / f"work-{stripe}"), stripe)
+        assert {r.seq for r in out.outcomes.where("outcome = 'created'").collect()} == {s for s in seqs if s % 2}
+        assert out.created.count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001"])
