@@ -6,6 +6,8 @@ otherwise the defaults below apply.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 # Base of the links placed in API results.
@@ -38,3 +40,12 @@ def scrypt_n(spark: SparkSession) -> int:
 
 def base_url(spark: SparkSession) -> str:
     return spark.conf.get("spark.shopframe.baseUrl", BASE_URL)
+
+
+def mask_secret(spark: SparkSession) -> bytes:
+    """Secret of the pseudonyms in masked logs (``spark.shopframe.maskSecret``).
+
+    Without the setting every run draws its own, so that pseudonyms can be
+    linked within one masked log only.
+    """
+    return (spark.conf.get("spark.shopframe.maskSecret", None) or secrets.token_hex(32)).encode()

@@ -91,9 +91,10 @@ def _histories(products: DataFrame, daily: DataFrame, first_day: int, end_day: i
     """product_id with, per decay, the weighted orders and the weighted periods up to ``end_day``."""
     age = F.floor((F.lit(end_day) - F.col("day")) / PERIOD_DAYS)
     sums = daily.where(F.col("day") <= end_day).groupBy("product_id").agg(
-        *[F.sum(F.pow(F.lit(d), age) * F.col("orders")).alias(f"orders{i}") for i, d in enumerate(DECAYS)])
-    born = F.coalesce(F.greatest("born", F.lit(first_day)), F.lit(first_day))
-    periods = F.greatest((F.lit(end_day + 1) - born) / PERIOD_DAYS, F.lit(0.0))
+        F.min("day").alias("ordered"), *[F.sum(F.pow(F.lit(d), age) * F.col("orders")).alias(f"orders{i}") for i, d in enumerate(DECAYS)])
+    # A product may have been sold before its document was stored.
+    begins = F.greatest(F.coalesce(F.least("born", "ordered"), F.lit(first_day)), F.lit(first_day))
+    periods = F.greatest((F.lit(end_day + 1) - begins) / PERIOD_DAYS, F.lit(0.0))
     return products.join(sums, "product_id", "left").select(
         "product_id", *[F.coalesce(f"orders{i}", F.lit(0.0)).alias(f"orders{i}") for i in range(len(DECAYS))],
         *[_weights(periods, d).alias(f"periods{i}") for i, d in enumerate(DECAYS)])
@@ -106,7 +107,7 @@ def _expected(histories: DataFrame) -> dict[tuple[int, float], Column]:
     for i, prior in product(range(len(DECAYS)), PRIOR_PERIODS):
         average = (totals[i] or 0.0) / (totals[len(DECAYS) + i] or 1.0)
         weight = F.col(f"periods{i}") + prior
-        out[i, prior] = F.when(weight > 0, (F.col(f"orders{i}") + prior * average) / weight).otherwise(F.lit(float(average)))
+        out[i, prior] = F.when(weight > 0, (F.col(f"orders{i}") + prior * average) / weight).otherwise(F.lit(0.0))
     return out
 
 

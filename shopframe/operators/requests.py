@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions import bodies, routes, tokens
+from shopframe.functions.masking import pseudonym, without_credentials
 
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
@@ -106,6 +107,19 @@ def ingest_request_log(typed: DataFrame) -> DataFrame:
     return typed.select("seq", "ts", "method", "path", "route_path", "body_kind")
 
 
+def mask_requests(typed: DataFrame, secret: bytes) -> DataFrame:
+    """The log for analysts: no tokens, passwords or e-mails, and no body that could not be read.
+
+    ``email_token`` stands for the e-mail in the body, so requests about one
+    e-mail can still be linked.
+    """
+    email = F.when(F.col("f_email.kind") == "string", F.col("f_email.text"))
+    json_body = F.when(F.col("body_kind") == "json", F.col("body"))
+    return with_body_fields(typed, "email").select(
+        "seq", "ts", "method", "path", "content_type", "access.user_id",
+        pseudonym(email, secret).alias("email_token"), without_credentials(json_body, F.col("form")).alias("body"))
+
+
 def classify_requests(typed: DataFrame) -> DataFrame:
     """seq, action, target_id, needs_token."""
     return typed.select("seq", "action", "target_id", "needs_token")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe import config, schemas
-from shopframe.operators import history
+from shopframe.operators import demand, history
 from shopframe.operators import orders as O
 from shopframe.operators import products as P
 from shopframe.operators import reports as Rep
@@ -25,6 +25,7 @@ from shopframe.operators import users as U
 from shopframe.operators.replay import NEVER, UserReplay, order_changes, replay_orders, replay_products, replay_users
 from shopframe.plans.inputs import ShopData
 from shopframe.session import run_folder
+from shopframe.sources import tables
 from shopframe.sources.sinks import Materialiser, TableStore, export_documents, write_table
 
 OUTCOMES = "seq long, action string, outcome string, _id string"
@@ -80,6 +81,31 @@ def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ingest_request_log(written)
 
 
+def mask_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the log that analysts may read, one row per request."""
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "masked-log")
+    write_table(R.mask_requests(d.typed, config.mask_secret(spark)), f"{root}/requests")
+    return _read(spark, f"{root}/requests")
+
+
+def import_document_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three collections from the JSON dumps ``<data_dir>/<name>.json``.
+
+    Typed tables and the quarantined lines are written; the result lists every
+    loaded document with its fields, but no passwords.
+    """
+    root = run_folder(spark, "import")
+    loaded = []
+    for collection, (name, _) in schemas.COLLECTIONS.items():
+        documents, unreadable = tables.import_document_dump(spark, f"{data_dir.rstrip('/')}/{name}.json", collection,
+                                                            f"{root}/{collection}")
+        write_table(unreadable.select(F.lit(collection).alias("collection"), "line"), f"{root}/quarantine", "append")
+        loaded.append(documents.select(F.lit(collection).alias("collection"), *documents.columns))
+    everything = loaded[0].unionByName(loaded[1], allowMissingColumns=True).unionByName(loaded[2], allowMissingColumns=True)
+    return everything.select("collection", "_id", "name", "price", "productImage", "product", "quantity", "email")
+
+
 def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create products from authorised requests; keep images of created ones only.
 
@@ -305,6 +331,24 @@ def invoice_logged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "seq", "ts", "user_id", "email", "product_id", "product_name", "unit_price", "quantity", "amount")
 
 
+def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product up to five others that most of its customers also ordered in the log."""
+    d = ShopData(spark, data_dir)
+    cut = Materialiser(run_folder(spark, "also-bought"))
+    typed = d.requests("create_orders")
+    created = O.create_orders(typed, d.products)[0].where(F.col("outcome") == "created").select("seq", "product_id")
+    bought = created.join(typed.select("seq", F.col("access.user_id").alias("customer")), "seq")
+    names = d.products.select(F.col("_id").alias("companion_id"), F.col("name").alias("companion_name"))
+    return demand.also_bought(bought, cut).join(names, "companion_id", "left") \
+        .select("product_id", "rank", "companion_id", "companion_name", "customers")
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's expected orders in the next 28 days, and how the forecast did on the last 28."""
+    d = ShopData(spark, data_dir)
+    return demand.forecast_demand(d.products, d.orders, Materialiser(run_folder(spark, "forecast")))
+
+
 # Lifetimes: when each stored item existed, once the log is replayed --------
 
 def _seq_or_null(c: str):

@@ -57,8 +57,15 @@ def read_document_dump(spark: SparkSession, path: str, schema: T.StructType,
     value of the wrong type becomes null instead of failing the scan.
     Undeclared fields, such as the version counter, are never read.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text).json(path)
+    return spark.read.schema(_as_text(schema)).json(path).select(*_unwrapped(schema, id_fields))
+
+
+def _as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def _unwrapped(schema: T.StructType, id_fields: tuple[str, ...]) -> list[F.Column]:
+    """The declared fields, typed, from their text in a dump."""
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
@@ -69,7 +76,26 @@ def read_document_dump(spark: SparkSession, path: str, schema: T.StructType,
         elif field.dataType != T.StringType():
             c = c.try_cast(field.dataType)
         cols.append(c.alias(field.name))
-    return raw.select(*cols)
+    return cols
+
+
+def import_document_dump(spark: SparkSession, path: str, collection: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Load a JSON-lines dump into a typed table; returns it and the lines that are no complete document.
+
+    One pass parses every line and writes it to ``<target>/readable=true`` with
+    the declared fields, or as it is to ``<target>/readable=false``.
+    """
+    schema, broken = schemas.COLLECTIONS[collection][1], "_line"
+    parsed = F.from_json("value", T.StructType([*_as_text(schema), T.StructField(broken, T.StringType())]),
+                         {"columnNameOfCorruptRecord": broken})
+    lines = spark.read.text(path).where(F.trim("value") != "").select(parsed.alias("_doc")).select("_doc.*")
+    readable = F.col(broken).isNull()
+    typed = [F.when(readable, c).alias(f.name) for c, f in zip(_unwrapped(schema, ("_id",) + ID_FIELDS[collection]), schema)]
+    lines.select(*typed, F.col(broken).alias("line"), readable.alias("readable")) \
+        .write.partitionBy("readable").parquet(target)
+    written = spark.read.schema(T.StructType([*schema, T.StructField("line", T.StringType()),
+                                              T.StructField("readable", T.BooleanType())])).parquet(target)
+    return written.where("readable").select(*schema.fieldNames()), written.where("not readable").select("line")
 
 
 def read_collection(spark: SparkSession, data_dir: str, collection: str,
@@ -81,7 +107,7 @@ def read_collection(spark: SparkSession, data_dir: str, collection: str,
     """
     name, schema = schemas.COLLECTIONS[collection]
     if fmt == "parquet":
-        return read_table(spark, data_dir, name, schema)
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
     if fmt == "json":
         return read_document_dump(spark, f"{data_dir.rstrip('/')}/{name}.json", schema,
                                   ("_id",) + ID_FIELDS[collection])
