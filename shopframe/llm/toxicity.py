@@ -8,10 +8,12 @@
    how far pairs agree beyond that.  Voters that echo each other count less.
    Known labels are one more voter.
 3. A linear classifier learns the model's posterior labels from all terms of
-   the text, so it also scores texts on which no voter speaks.
+   the text, so it also scores texts on which no voter speaks.  Most terms get
+   no weight, so what is left is a short word list for the scoring tasks.
 
-``TRAINING_TEXTS`` bounds how many labelled texts are read, ``LEXICON_TERMS``
-the lexicon.  Everything after training is one projection.
+``TRAINING_TEXTS`` bounds how many labelled texts are read, and with it the one
+task that fits the classifier; ``LEXICON_TERMS`` bounds the lexicon.
+Everything after training is one projection.
 
 Defined results: null and empty texts get the score of a text without terms;
 without toxic or without other examples to learn from, every score is the
@@ -20,12 +22,13 @@ share of toxic examples (0 if there are none).
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,9 @@ LEXICON_TERMS = 3_000
 LEXICONS = 24
 LEAST_EVIDENCE = 12.0
 BEGINNINGS = (4, 6)
-FEATURES = 1 << 18
+LEAST_TEXTS = 3
+PENALTY = 2e-3
+STEPS = 150
 THRESHOLD = 0.3
 
 # Voters that need no examples: plain insults, and insults aimed at the reader.
@@ -46,17 +51,19 @@ PATTERNS = (
     rf"(?i)\byou('re| are)?( \w+)? ({INSULTS})s?\b",
     r"(?i)\b(shut up|drop dead|go to hell|kill yourself)\b",
 )
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def terms(text: Column) -> Column:
+def terms_of(text: str | None) -> set[str]:
     """The distinct lower-case words of a text, and the beginnings of longer ones."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
-    return F.array_remove(F.concat(words, *[_beginnings(words, n) for n in BEGINNINGS]), "")
+    words = set(LETTERS.findall((text or "").lower()))
+    return words.union(*[{w[:n] + "-" for w in words if len(w) > n} for n in BEGINNINGS])
 
 
-def _beginnings(words: Column, length: int) -> Column:
-    longer = F.filter(words, lambda w: F.length(w) > length)
-    return F.transform(longer, lambda w: F.concat(F.substring(w, 1, length), F.lit("-")))
+def terms(text: Column) -> Column:
+    def listed(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(terms_of(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
+    return F.arrow_udf(listed, "array<string>")(text)
 
 
 class LabelModel(NamedTuple):
@@ -93,12 +100,15 @@ def fit_label_model(together: np.ndarray, prior: float) -> LabelModel:
     return LabelModel(prior, on_toxic, on_others, 1 / (1 + echo.sum(axis=1)))
 
 
-def posterior(votes: list[Column], model: LabelModel) -> Column:
-    """The probability of "toxic" given which voters (0 or 1) speak."""
-    total = F.lit(float(np.log(model.prior / (1 - model.prior))))
-    for vote, a, b, w in zip(votes, model.on_toxic, model.on_others, model.weight):
-        total += F.when(vote == 1, float(w * np.log(a / b))).otherwise(float(w * np.log((1 - a) / (1 - b))))
-    return 1 / (1 + F.exp(-total))
+def posterior(votes: np.ndarray, model: LabelModel) -> np.ndarray:
+    """The probability of "toxic" given which voters (columns of 0 and 1) speak."""
+    speaking = model.weight * np.log(model.on_toxic / model.on_others)
+    silent = model.weight * np.log((1 - model.on_toxic) / (1 - model.on_others))
+    return 1 / (1 + np.exp(-(np.log(model.prior / (1 - model.prior)) + votes @ (speaking - silent) + silent.sum())))
+
+
+def _unpack(votes: np.ndarray, voters: int) -> np.ndarray:
+    return (votes[:, None] >> np.arange(voters)) & 1
 
 
 def _lexicons(examples: DataFrame, prior: float) -> list[list[str]]:
@@ -117,15 +127,58 @@ def _lexicons(examples: DataFrame, prior: float) -> list[list[str]]:
     return [ranked[i:i + width] for i in range(0, len(ranked), width)]
 
 
-class Classifier(NamedTuple):
-    """A fitted linear model, or the constant score if there was nothing to tell apart."""
+def fit_classifier(rows: np.ndarray, columns: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic model of 0-1 features, many weights being zero.
+
+    ``rows[i]`` has feature ``columns[i]``; a target is a probability.  Each
+    feature has its own step, short enough for any others it occurs with, and
+    the steps are accelerated.  The penalty is on standardised features, as
+    rare ones would otherwise never be worth their price.
+    """
+    size, features = len(targets), int(columns.max(initial=-1)) + 1
+    share = np.bincount(columns, minlength=features) / size
+    per_row = np.bincount(rows, minlength=size) + 1.0
+    step = 4 * size / np.maximum(np.bincount(columns, per_row[rows], features), 1)
+    price = PENALTY * np.sqrt(share * (1 - share)) * step
+    weights, bias = np.zeros(features), float(np.log(targets.mean() / (1 - targets.mean())))
+    ahead, ahead_bias, pace = weights, bias, 1.0
+    for _ in range(STEPS):
+        error = 1 / (1 + np.exp(-(np.bincount(rows, ahead[columns], size) + ahead_bias))) - targets
+        moved = ahead - step * np.bincount(columns, error[rows], features) / size
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - price, 0)
+        moved_bias = ahead_bias - 4 * error.sum() / per_row.sum()
+        next_pace = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        ahead = moved + (pace - 1) / next_pace * (moved - weights)
+        ahead_bias = moved_bias + (pace - 1) / next_pace * (moved_bias - bias)
+        weights, bias, pace = moved, moved_bias, next_pace
+    return weights, bias
+
+
+def _fit(model: LabelModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (term, weight) of one partition's examples (terms, votes); the intercept has no term."""
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = pa.Table.from_batches(list(batches)).combine_chunks()
+        lists = examples["terms"].combine_chunks()
+        named = lists.flatten().dictionary_encode()
+        columns, rows = named.indices.to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        common = np.flatnonzero(np.bincount(columns, minlength=len(named.dictionary)) >= LEAST_TEXTS)
+        number = np.full(len(named.dictionary), -1)
+        number[common] = np.arange(len(common))
+        used = number[columns] >= 0
+        targets = posterior(_unpack(examples["votes"].to_numpy(), len(model.weight)), model)
+        weights, bias = fit_classifier(rows[used], number[columns[used]], targets)
+        kept = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(named.dictionary.take(pa.array(common[kept])).to_pylist() + [None], pa.string()),
+             pa.array(np.append(weights[kept], bias))], ["term", "weight"])
+    return fitted
 
-    model: LogisticRegressionModel | None
-    constant: float
 
+class Classifier(NamedTuple):
+    """Weights of terms, and the log-odds of a text without any of them."""
 
-def _features(df: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(df)
+    weights: dict[str, float]
+    bias: float
 
 
 def train(labelled: DataFrame, work: Workspace, most_texts: int = TRAINING_TEXTS) -> Classifier:
@@ -136,30 +189,31 @@ def train(labelled: DataFrame, work: Workspace, most_texts: int = TRAINING_TEXTS
     examples = work.keep(sample.select("id", "text", F.col("toxic").cast("int").alias("toxic"), terms(F.col("text")).alias("terms")))
     prior = examples.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < prior < 1:
-        return Classifier(None, prior)
+        return Classifier({}, math.inf if prior else -math.inf)
 
-    votes = [F.arrays_overlap("terms", F.lit(lexicon)) for lexicon in _lexicons(examples, prior)]
-    votes += [F.coalesce("text", F.lit("")).rlike(p) for p in PATTERNS] + [F.col("toxic") == 1]
-    names = [f"vote{i}" for i in range(len(votes))]
-    voted = work.keep(examples.select("terms", *[v.cast("int").alias(n) for v, n in zip(votes, names)]))
-    shares = voted.agg(*[F.avg(F.col(a) * F.col(b)) for a in names for b in names]).first()
-    model = fit_label_model(np.array(shares, float).reshape(len(names), -1), prior)
+    voters = [F.arrays_overlap("terms", F.lit(lexicon)) for lexicon in _lexicons(examples, prior)]
+    voters += [F.coalesce("text", F.lit("")).rlike(p) for p in PATTERNS] + [F.col("toxic") == 1]
+    votes = sum((F.shiftleft(v.cast("long"), i) for i, v in enumerate(voters)), F.lit(0).cast("long"))
+    voted = work.keep(examples.select("terms", votes.alias("votes")))
+    # At most one row per example.
+    patterns = voted.groupBy("votes").count().toArrow()
+    spoken, counts = _unpack(patterns["votes"].to_numpy(), len(voters)), patterns["count"].to_numpy()
+    model = fit_label_model((spoken * counts[:, None]).T @ spoken / counts.sum(), prior)
 
-    # A text of posterior p counts as p of a toxic example and 1 - p of another.
-    p = posterior([F.col(n) for n in names], model)
-    soft = F.array(F.struct(F.lit(1.0).alias("label"), p.alias("weight")),
-                   F.struct(F.lit(0.0).alias("label"), (1 - p).alias("weight")))
-    weighted = voted.select("terms", F.explode(soft).alias("soft")).select("terms", "soft.*").where("weight > 0.001")
-    learner = LogisticRegression(weightCol="weight", regParam=2e-3, elasticNetParam=1.0, maxIter=40)
-    return Classifier(learner.fit(work.keep(_features(weighted).drop("terms"))), prior)
+    fitted = {r["term"]: r["weight"] for r in voted.coalesce(1).mapInArrow(_fit(model), "term string, weight double").collect()}
+    return Classifier(fitted, fitted.pop(None))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """(id, score) for rows of (id, text)."""
-    if classifier.model is None:
-        return docs.select("id", F.lit(float(classifier.constant)).alias("score"))
-    scored = classifier.model.transform(_features(docs.select("id", terms(docs["text"]).alias("terms"))))
-    return scored.select("id", vector_to_array("probability")[1].alias("score"))
+    weights, bias = classifier
+
+    def scored(texts: pa.Array) -> pa.Array:
+        known = weights.keys()
+        odds = np.array([bias + sum(map(weights.__getitem__, known & terms_of(t))) for t in texts.to_pylist()], float)
+        return pa.array(1 / (1 + np.exp(-np.clip(odds, -700, 700))) * np.isfinite(odds) + (odds == np.inf))
+
+    return docs.select("id", F.arrow_udf(scored, "double")("text").alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:
