@@ -7,7 +7,7 @@ table and concatenates the binary pieces.
 
 The rank table has as many entries as the vocabulary and is the only thing
 sent to every executor.  Encoded words are remembered per Python worker, up
-to a fixed number, so memory does not grow with the corpus.
+to a fixed number of bytes, so memory does not grow with the corpus.
 
 Defined results: a null or empty text has no ids and decodes to empty bytes;
 special tokens in a text are ordinary text.
@@ -34,8 +34,11 @@ from shopframe.llm.corpus import read_corpus
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PIECES = 350_000
+# Memory of each Python worker for encoded words, and for pieces of other texts.
+WORD_BYTES = 180_000_000
+PIECE_BYTES = 60_000_000
+# What an entry takes besides its characters and ids.
+ENTRY_BYTES = 170
 LONG_PIECE = 64
 BLANK_RUN = re.compile(r" \s")
 
@@ -47,19 +50,20 @@ def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Merge the lowest-ranked pair, leftmost first, until no pair has a rank."""
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    none = len(ranks)
-    pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    """Merge the lowest-ranked pair, leftmost first, until no pair has a rank.
+
+    Parts are kept as the places where they meet.
+    """
+    get, none, meet = ranks.get, len(ranks), list(range(len(piece) + 1))
+    pairs = [get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
     while pairs and (least := min(pairs)) < none:
         i = pairs.index(least)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        del pairs[i]
+        del meet[i + 1], pairs[i]
         if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+            pairs[i - 1] = get(piece[meet[i - 1]:meet[i + 1]], none)
         if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
-    return parts
+            pairs[i] = get(piece[meet[i]:meet[i + 2]], none)
+    return [piece[a:b] for a, b in zip(meet, meet[1:])]
 
 
 def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -100,19 +104,27 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 
 class Remembered(dict):
-    """Values computed when first asked for; emptied between texts once ``most`` are held."""
+    """Values computed when first asked for, within a bounded number of bytes.
+
+    When the newest values fill their share, they become the older half, and
+    of the former older half only what is asked for again lives on.  So
+    frequent words stay while rare ones come and go.
+    """
 
-    def __init__(self, compute: Callable[[str], bytes], most: int):
+    def __init__(self, compute: Callable[[str], bytes], most_bytes: int):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most, self.held, self.older = compute, most_bytes // 2, 0, {}
 
     def __missing__(self, key: str) -> bytes:
-        self[key] = value = self.compute(key)
-        return value
-
-    def trim(self) -> None:
-        if len(self) >= self.most:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if self.held > self.most:
+            self.older, self.held = self.copy(), 0
             self.clear()
+        self.held += len(key) + len(value) + ENTRY_BYTES
+        self[key] = value
+        return value
 
 
 class Encoder:
@@ -126,8 +138,8 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.pieces = Remembered(self.encode_piece, REMEMBERED_PIECES)
-        self.words = Remembered(lambda word: self.encode_run(" " + word), REMEMBERED_WORDS)
+        self.pieces = Remembered(self.encode_piece, PIECE_BYTES)
+        self.words = Remembered(self.encode_word, WORD_BYTES)
 
     def encode_piece(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
@@ -136,18 +148,18 @@ class Encoder:
         merge = merge_short if len(raw) <= LONG_PIECE else merge_long
         return b"".join([self.packed[token] for token in merge(raw, self.ranks)])
 
-    def encode_run(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+    def encode_word(self, word: str) -> bytes:
+        pieces = self.split(" " + word)
+        # A word of one piece is remembered as a word only.
+        return self.encode_piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        self.pieces.trim()
-        self.words.trim()
         if BLANK_RUN.search(text):
-            return self.encode_run(text)
+            return b"".join(map(self.pieces.__getitem__, self.split(text)))
         first, *words = text.split(" ")
-        return self.encode_run(first) + b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.pieces.__getitem__, self.split(first))) + b"".join(map(self.words.__getitem__, words))
 
 
 _encoders: dict[str, Encoder] = {}
