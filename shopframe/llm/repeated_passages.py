@@ -4,9 +4,10 @@ A byte goes if a string of ``LENGTH`` bytes covers it that also starts in a
 document with a smaller id.  Matches never cross documents.
 
 Candidates.  Every such string holds an anchor: the 16 bytes of lowest hash
-among those that start in its first 35.  Equal strings have equal anchors, so
-only anchors found in two or more documents matter, and only the excerpts
-around them that a string with this anchor can reach.
+among those that start in its first 35.  Equal strings have equal anchors, and
+agree in at least 17 bytes on one side of it.  So an anchor matters only if
+another document has it with the same 17 bytes before or behind it (a side),
+and then only the excerpt around it that a string with this anchor can reach.
 
 Comparison.  Excerpts with the same anchor are compared in a suffix array.
 Its longest common prefixes are derived from the Burrows-Wheeler transform by
@@ -15,16 +16,16 @@ of value v between their extensions by the same character to the left.  The
 expansion stops at ``LENGTH``; suffixes with no boundary between them share
 that many bytes, and the smallest id among them is known.
 
-Hot anchors.  An anchor with very many occurrences, as at the edges of a
+Hot sides.  A side with very many occurrences, as at the edges of a
 passage that a large share of the documents hold, has too many excerpts for one
 place.  The strings around it are compared one by one instead, by 128-bit
 hashes that are dealt out evenly.
 
 Documents are stored once, bucketed into chunks of a few megabytes.  Chunks
-ask questions (which of my anchors are shared, which strings of my excerpts
+ask questions (which of my sides are shared, which strings of my excerpts
 occur earlier) as packed lists, dealt out by hash, and get answers of a few
 bytes per entry, so the texts themselves are shuffled once.  A chunk names
-each anchor and excerpt once, however many of its documents repeat it.
+each side and excerpt once, however many of its documents repeat it.
 
 Defined results: a null text is empty; a null id counts as larger than all
 others; equal ids are not earlier than each other; an empty table gives an
@@ -49,8 +50,13 @@ WINDOWS = REACH + 1
 HALF = (REACH + 1) // 2
 CHUNK_BYTES = 3_000_000
 LEAST_CHUNKS = 64
+# Spark allows 100,000 buckets; a bucket may hold several chunks.
+MOST_BUCKETS = 50_000
+# Text whose questions go to one part.
+PART_BYTES = 24_000_000
+LEAST_PARTS = 16
 STRETCH = 1 << 15
-# Excerpts that are compared in one suffix array, and occurrences from which an anchor is hot.
+# Excerpts that are compared in one suffix array, and occurrences from which a side is hot.
 TOGETHER = 1 << 15
 LAST_ID = (1 << 63) - 1
 # An excerpt: REACH bytes, the anchor, REACH bytes, and how many of the outer bytes on each side belong to the text.
@@ -88,7 +94,7 @@ def _sorted_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Chunk:
-    """Some documents end to end, and their anchors."""
+    """Some documents end to end, their anchors, and hashes of the anchors' sides (0 beyond the text)."""
 
     def __init__(self, texts: pa.Table):
         texts = texts.sort_by("id")
@@ -96,17 +102,33 @@ class Chunk:
         rows = texts["text"].to_pylist()
         self.bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
         self.bytes = np.frombuffer(b"".join(rows), np.uint8)
-        self.at, self.anchors = self._find_anchors()
+        self.at = self._find_anchors()
         self.doc = np.searchsorted(self.bounds, self.at, side="right") - 1
-
-    def _find_anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        self.sides = (self._hash_sides(-HALF, 1), self._hash_sides(0, 2))
+
+    def _hash_sides(self, offset: int, seed: int) -> np.ndarray:
+        """Hashes of the anchors with the HALF bytes before (offset -HALF) or behind them."""
+        size, starts = GRAM + HALF, self.at + offset
+        inside = np.flatnonzero((starts >= self.bounds[self.doc]) & (starts + size <= self.bounds[self.doc + 1]))
+        hashes = np.zeros(len(starts), np.uint64)
+        if len(inside):
+            words, hashed = np.lib.stride_tricks.sliding_window_view(self.bytes, 8), np.uint64(seed)
+            for i in (*range(0, size - 8, 8), size - 8):
+                hashed = _scramble(hashed * HASH_FACTORS[0] + words[starts[inside] + i].view(np.uint64)[:, 0])
+            hashes[inside] = np.maximum(hashed, np.uint64(1))
+        return hashes
+
+    def _with_sides(self, named: np.ndarray) -> np.ndarray:
+        """The anchors of which one side is among those named."""
+        return np.flatnonzero(np.isin(self.sides[0], named) | np.isin(self.sides[1], named))
+
+    def _find_anchors(self) -> np.ndarray:
         found = [self._anchors_from(i) for i in range(0, max(0, len(self.bytes) - LENGTH + 1), STRETCH)]
         if not found:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        at, first = np.unique(np.concatenate([f[0] for f in found]), return_index=True)
-        return at, np.concatenate([f[1] for f in found])[first]
+            return np.empty(0, np.int64)
+        return np.unique(np.concatenate(found))
 
-    def _anchors_from(self, start: int) -> tuple[np.ndarray, np.ndarray]:
+    def _anchors_from(self, start: int) -> np.ndarray:
         """Anchors of the strings that start in one stretch, small enough to stay in a core's cache."""
         grams = self.bytes[start:start + STRETCH + LENGTH - 1].astype(np.uint64)
         for width in (1, 2, 4):
@@ -126,11 +148,11 @@ class Chunk:
         least = least[inside]
         # Neighbouring strings mostly share their anchor.
         at = (least[np.flatnonzero(np.diff(least, prepend=~least[:1]))] & np.uint64((1 << 30) - 1)).astype(np.int64)
-        return at + start, hashes[at]
+        return at + start
 
     def excerpts(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Occurrences of shared anchors; their distinct excerpts; which one each has; the first document of each."""
-        found = np.flatnonzero(np.isin(self.anchors, shared))
+        """Anchors with shared sides; their distinct excerpts; which one each has; the first document of each."""
+        found = self._with_sides(shared)
         at, doc = self.at[found], self.doc[found]
         left = np.minimum(at - self.bounds[doc], REACH)
         right = np.minimum(self.bounds[doc + 1] - at - GRAM, REACH)
@@ -145,10 +167,9 @@ class Chunk:
         # Documents lie in order of their ids, so the first occurrence is the one with the smallest.
         return found, records[first], which, self.ids[doc[first]]
 
-
     def strings(self, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Starts of the strings around hot anchors; their distinct hashes; which one each has; the first document of each."""
-        found = np.flatnonzero(np.isin(self.anchors, hot))
+        """Starts of the strings around anchors with hot sides; their distinct hashes; which one each has; the first document of each."""
+        found = self._with_sides(hot)
         starts, doc = (self.at[found] - REACH)[:, None] + np.arange(WINDOWS), self.doc[found][:, None]
         starts = np.unique(starts[(starts >= self.bounds[doc]) & (starts + LENGTH <= self.bounds[doc + 1])])
         hashes = np.zeros((len(starts), 2), np.uint64)
@@ -189,37 +210,38 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _ask_anchors(parts: int):
-    """Each chunk's distinct anchors, with a byte: whether two of its own documents share it, and above, the logarithm of its occurrences."""
+def _ask_sides(parts: int):
+    """Each chunk's distinct sides, with a byte: whether two of its own documents share it, and above, the logarithm of its occurrences."""
     def ask(texts: pa.Table) -> pa.Table:
         chunk = Chunk(texts)
-        order = np.argsort(chunk.anchors, kind="stable")
-        sorted_anchors, doc = chunk.anchors[order], chunk.doc[order]
-        new = np.diff(sorted_anchors, prepend=~sorted_anchors[:1]) != 0
+        sides, docs = np.concatenate(chunk.sides), np.concatenate([chunk.doc, chunk.doc])
+        order = np.argsort(sides, kind="stable")[np.count_nonzero(sides == 0):]
+        sorted_sides, doc = sides[order], docs[order]
+        new = np.diff(sorted_sides, prepend=~sorted_sides[:1]) != 0
         begins = np.flatnonzero(new)
-        # Within an anchor, documents are in order; a change means there are several.
+        # Within a side, documents are in order; a change means there are several.
         several = np.logical_or.reduceat(~new & (np.diff(doc, prepend=-1) != 0), begins) if len(begins) else new
-        anchors = sorted_anchors[begins]
+        distinct = sorted_sides[begins]
         magnitude = np.ceil(np.log2(np.diff(begins, append=len(order)))).astype(np.uint8)
-        return _dealt(texts["chunk"][0].as_py(), (anchors % np.uint64(parts)).astype(np.int64), anchors, several.astype(np.uint8) | magnitude << 1)
+        return _dealt(texts["chunk"][0].as_py(), (distinct % np.uint64(parts)).astype(np.int64), distinct, several.astype(np.uint8) | magnitude << 1)
     return ask
 
 
-def _answer_anchors(together: int):
-    """To each chunk, those of its anchors that at least two documents hold: as part -1, or -2 if hot."""
+def _answer_sides(together: int):
+    """To each chunk, those of its sides that at least two documents hold: as part -1, or -2 if hot."""
     def answer(asked: pa.Table) -> pa.Table:
-        anchors = _joined(asked["a"], np.uint64)
-        order = np.argsort(anchors, kind="stable")
-        new = np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0
+        sides = _joined(asked["a"], np.uint64)
+        order = np.argsort(sides, kind="stable")
+        new = np.diff(sides[order], prepend=~sides[order[:1]]) != 0
         begins = np.flatnonzero(new)
         said = _joined(asked["b"], np.uint8)[order]
         # Named by two chunks, or held by two documents of one.
         shared = np.logical_or.reduceat(~new | (said & 1 > 0), begins)
         hot = np.add.reduceat(np.int64(1) << (said >> 1).astype(np.int64), begins) > together
-        kind = np.zeros(len(anchors), np.int64)
+        kind = np.zeros(len(sides), np.int64)
         kind[order] = np.where(shared, np.where(hot, -2, -1), 0)[np.cumsum(new) - 1]
         ends = np.cumsum([0] + [len(b) for b in asked["b"].to_pylist()])
-        rows = [(chunk, k, anchors[a:b][kind[a:b] == k].tobytes())
+        rows = [(chunk, k, sides[a:b][kind[a:b] == k].tobytes())
                 for chunk, a, b in zip(asked["chunk"].to_pylist(), ends, ends[1:]) for k in (-1, -2)]
         rows = [r for r in rows if r[2]]
         return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["chunk", "part", "a"])
@@ -234,7 +256,7 @@ def _answered(answers: pa.Table, first: int, last: int, kind) -> np.ndarray:
 
 
 def _ask_strings(parts: int):
-    """Each chunk's distinct excerpts around shared anchors, and strings around hot ones, with their smallest ids."""
+    """Each chunk's distinct excerpts around anchors with shared sides, and strings around those with hot ones, with their smallest ids."""
     def ask(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(texts) or not len(answers):
             return _dealt(0, np.empty(0, np.int64), np.empty((0, WIDTH + 2), np.uint8), np.empty(0, np.int64))
@@ -396,19 +418,22 @@ def remove_repeats(docs: DataFrame, work: Workspace, together: int = TOGETHER) -
     docs = docs.select(F.coalesce("id", F.lit(LAST_ID)).alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(LEAST_CHUNKS, -(-size // CHUNK_BYTES))
+    buckets, parts = min(chunks, MOST_BUCKETS), max(LEAST_PARTS, -(-size // PART_BYTES))
     name = f"chunks_{uuid.uuid4().hex[:12]}"
-    docs.withColumn("chunk", F.pmod(F.xxhash64("id", F.lit("chunk")), F.lit(chunks))).repartition(chunks, "chunk") \
-        .write.bucketBy(chunks, "chunk").option("path", f"{work.path}/{name}").saveAsTable(name)
+    docs.withColumn("chunk", F.pmod(F.xxhash64("id", F.lit("chunk")), F.lit(chunks))).repartition(buckets, "chunk") \
+        .write.bucketBy(buckets, "chunk").option("path", f"{work.path}/{name}").saveAsTable(name)
     texts = spark.table(name)
+    # The files stay; only the name, which the plan no longer needs, leaves the catalog.
+    spark.sql(f"DROP TABLE {name}")
 
-    asked = texts.groupBy("chunk").applyInArrow(_ask_anchors(chunks), "part long, chunk long, a binary, b binary")
+    asked = texts.groupBy("chunk").applyInArrow(_ask_sides(parts), "part long, chunk long, a binary, b binary")
     answers = "chunk long, part long, a binary"
-    anchors = work.keep(asked.groupBy("part").applyInArrow(_answer_anchors(together), answers))
-    asked = texts.groupBy("chunk").cogroup(anchors.groupBy("chunk")) \
-        .applyInArrow(_ask_strings(chunks), "part long, chunk long, a binary, b binary")
-    strings = work.keep(asked.groupBy("part").applyInArrow(_answer_strings(chunks, together), answers))
-    return texts.groupBy("chunk").cogroup(anchors.union(strings).groupBy("chunk")).applyInArrow(
-        _remove(chunks), "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    sides = work.keep(asked.groupBy("part").applyInArrow(_answer_sides(together), answers))
+    asked = texts.groupBy("chunk").cogroup(sides.groupBy("chunk")) \
+        .applyInArrow(_ask_strings(parts), "part long, chunk long, a binary, b binary")
+    strings = work.keep(asked.groupBy("part").applyInArrow(_answer_strings(parts, together), answers))
+    return texts.groupBy("chunk").cogroup(sides.union(strings).groupBy("chunk")).applyInArrow(
+        _remove(parts), "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,5 +441,5 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents", F.col("doc_id").alias("id"), "text")
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return remove_repeats(docs, Workspace(spark, "repeated-passages")).select(
-        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+        F.nullif("id", F.lit(LAST_ID)).alias("doc_id"), "n_bytes", removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
