@@ -157,19 +157,27 @@ def fit_classifier(rows: np.ndarray, columns: np.ndarray, targets: np.ndarray) -
 def _fit(model: LabelModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (term, weight) of one partition's examples (terms, votes); the intercept has no term."""
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = pa.Table.from_batches(list(batches)).combine_chunks()
-        lists = examples["terms"].combine_chunks()
-        named = lists.flatten().dictionary_encode()
-        columns, rows = named.indices.to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        common = np.flatnonzero(np.bincount(columns, minlength=len(named.dictionary)) >= LEAST_TEXTS)
-        number = np.full(len(named.dictionary), -1)
+        lengths, votes, parts = [], [], []
+        for batch in batches:
+            parts.append(batch["terms"].flatten())
+            lengths.append(batch["terms"].value_lengths().to_numpy())
+            votes.append(batch["votes"].to_numpy())
+        named = pa.chunked_array(parts, pa.string()).dictionary_encode().unify_dictionaries()
+        del parts
+        names = named.chunk(0).dictionary
+        columns = np.concatenate([c.indices.to_numpy() for c in named.chunks])
+        del named
+        rows = np.repeat(np.arange(sum(map(len, lengths))), np.concatenate(lengths))
+        common = np.flatnonzero(np.bincount(columns, minlength=len(names)) >= LEAST_TEXTS)
+        number = np.full(len(names), -1)
         number[common] = np.arange(len(common))
-        used = number[columns] >= 0
-        targets = posterior(_unpack(examples["votes"].to_numpy(), len(model.weight)), model)
-        weights, bias = fit_classifier(rows[used], number[columns[used]], targets)
+        columns = number[columns]
+        rows, columns = rows[columns >= 0], columns[columns >= 0]
+        targets = posterior(_unpack(np.concatenate(votes), len(model.weight)), model)
+        weights, bias = fit_classifier(rows, columns, targets)
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(named.dictionary.take(pa.array(common[kept])).to_pylist() + [None], pa.string()),
+            [pa.array(names.take(pa.array(common[kept])).to_pylist() + [None], pa.string()),
              pa.array(np.append(weights[kept], bias))], ["term", "weight"])
     return fitted
 

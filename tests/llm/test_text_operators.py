@@ -118,6 +118,34 @@ def test_languages_and_spans(spark):
     assert {r.lang_pred for r in language_id.identify(_docs(spark, texts), empty).collect()} == {"und"}
 
 
+def test_label_model_finds_how_often_voters_are_right():
+    r = np.random.default_rng(4)
+    toxic = r.random(200_000) < 0.2
+    on_toxic, on_others = np.array([0.8, 0.6, 0.7, 0.5, 0.9]), np.array([0.05, 0.1, 0.02, 0.01, 0.2])
+    votes = (r.random((len(toxic), 5)) < np.where(toxic[:, None], on_toxic, on_others)).astype(float)
+    # The last voter repeats the one before it.
+    votes = np.concatenate([votes, votes[:, -1:]], axis=1)
+    model = toxicity.fit_label_model(votes.T @ votes / len(votes), 0.2)
+    assert np.allclose(model.on_toxic[:4], on_toxic[:4], atol=0.05) and np.allclose(model.on_others[:4], on_others[:4], atol=0.02)
+    assert model.weight[4:].max() < 0.75 * model.weight[:4].min()
+    assert ((toxicity.posterior(votes, model) > 0.5) == toxic).mean() > 0.95
+
+
+def test_classifier_reaches_the_least_loss(monkeypatch):
+    r = np.random.default_rng(5)
+    x = r.random((400, 12)) < r.uniform(0.05, 0.6, 12)
+    targets = 1 / (1 + np.exp(-(x @ r.normal(0, 2, 12) - 1)))
+    monkeypatch.setattr(toxicity, "STEPS", 3000)
+    weights, bias = toxicity.fit_classifier(*np.nonzero(x), targets)
+
+    def loss(w, b):
+        odds = x @ w + b
+        return (np.log1p(np.exp(odds)) - targets * odds).mean() + toxicity.PENALTY * (np.abs(w) * x.std(axis=0)).sum()
+    least = loss(weights, bias)
+    for size in (1e-3, 1e-2, 0.1) * 100:
+        assert loss(weights + size * r.normal(size=12), bias + size * r.normal()) > least - 1e-9
+
+
 def test_toxicity_on_held_out_texts(spark):
     r = random.Random(3)
     words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
