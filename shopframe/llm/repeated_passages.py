@@ -63,6 +63,9 @@ LAST_ID = (1 << 63) - 1
 WIDTH = 2 * REACH + GRAM
 
 
+HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+
 def _scramble(x: np.ndarray) -> np.ndarray:
     for _ in range(2):
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -82,9 +85,6 @@ def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, which
 
 
-HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-
-
 def _sorted_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of rows of two numbers, and where in it a new row begins."""
     order = np.lexsort((pairs[:, 1], pairs[:, 0]))
@@ -133,7 +133,10 @@ class Chunk:
         grams = self.bytes[start:start + STRETCH + LENGTH - 1].astype(np.uint64)
         for width in (1, 2, 4):
             grams = grams[:-width] | (grams[width:] << np.uint64(8 * width))
-        hashes = _scramble(grams[:-8] * np.uint64(0x9E3779B97F4A7C15) + _scramble(grams[8:]))
+        # This runs for every byte, so it mixes no more than an even choice of anchors needs.
+        hashes = grams[:-8] * HASH_FACTORS[0] + grams[8:] * HASH_FACTORS[1]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= HASH_FACTORS[0]
         # The hash above, the position below: the minimum is the leftmost of the lowest.
         least = (hashes >> np.uint64(30) << np.uint64(30)) | np.arange(len(hashes), dtype=np.uint64)
         span = 1
