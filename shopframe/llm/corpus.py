@@ -7,6 +7,9 @@ toxic), each as ``<name>.parquet``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from shopframe.session import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 NOT_WORD = r"[\x20\x09-\x0D]+"
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of one corpus table; the scan reads no others."""
@@ -27,6 +32,17 @@ def count_words(text: F.Column) -> F.Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a query's shuffle files go when it ends, not at some later garbage collection."""
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+
+
 class Workspace:
     """Intermediate tables of one run, under the cluster's shared checkpoint folder.
 
@@ -42,5 +58,6 @@ class Workspace:
     def keep(self, df: DataFrame) -> DataFrame:
         self.written += 1
         path = f"{self.path}/{self.written:03d}"
-        df.write.parquet(path)
+        with shuffles_removed(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

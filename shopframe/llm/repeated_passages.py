@@ -41,7 +41,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm.corpus import Workspace, read_corpus
+from shopframe.llm.corpus import Workspace, read_corpus, shuffles_removed
 
 LENGTH = 50
 GRAM = 16
@@ -423,8 +423,9 @@ def remove_repeats(docs: DataFrame, work: Workspace, together: int = TOGETHER) -
     chunks = max(LEAST_CHUNKS, -(-size // CHUNK_BYTES))
     buckets, parts = min(chunks, MOST_BUCKETS), max(LEAST_PARTS, -(-size // PART_BYTES))
     name = f"chunks_{uuid.uuid4().hex[:12]}"
-    docs.withColumn("chunk", F.pmod(F.xxhash64("id", F.lit("chunk")), F.lit(chunks))).repartition(buckets, "chunk") \
-        .write.bucketBy(buckets, "chunk").option("path", f"{work.path}/{name}").saveAsTable(name)
+    chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("id", F.lit("chunk")), F.lit(chunks))).repartition(buckets, "chunk")
+    with shuffles_removed(spark):
+        chunked.write.bucketBy(buckets, "chunk").option("path", f"{work.path}/{name}").saveAsTable(name)
     texts = spark.table(name)
     # The files stay; only the name, which the plan no longer needs, leaves the catalog.
     spark.sql(f"DROP TABLE {name}")
