@@ -2,13 +2,15 @@
 password hashing, deletes and account audits.
 
 E-mails are compared byte for byte.  Per-e-mail decisions are made with a
-grouped aggregate (partial per task) joined back to the requests, never with
-a window over all requests of one e-mail, so a hot e-mail does not end up in
-a single task.
+grouped aggregate (partial per task) joined back to the requests.  Jobs write
+that aggregate first (``cut``): next to a plain scan, adaptive execution can
+split the requests of a hot e-mail over tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from shopframe.functions.values import email_ok, epoch_seconds
 from shopframe.operators.products import delete_requests, remove_keys
 from shopframe.operators.requests import with_body_fields
 
+# Writes an intermediate table and reads it back.
+Cut = Callable[[DataFrame], DataFrame]
+
 # At the default cost, a task of this size takes a few minutes.
 HASHES_PER_TASK = 4_000
 
@@ -84,15 +89,15 @@ def valid_signup() -> Column:
     return F.col("has_password") & email_ok(F.col("email"))
 
 
-def first_per_email(typed: DataFrame) -> DataFrame:
+def first_per_email(typed: DataFrame, cut: Cut) -> DataFrame:
     """Valid signups, marking the lowest seq per e-mail as the one that may claim it."""
     cands = credential_requests(typed, "signup_users").where(valid_signup()).select("seq", "email")
-    first = cands.groupBy("email").agg(F.min("seq").alias("first_seq"))
+    first = cut(cands.groupBy("email").agg(F.min("seq").alias("first_seq")))
     j = cands.join(first, "email")
     return j.select("seq", "email", (F.col("seq") == F.col("first_seq")).alias("winner"))
 
 
-def signup_users(typed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def signup_users(typed: DataFrame, users: DataFrame, cut: Cut) -> tuple[DataFrame, DataFrame]:
     """Create accounts in seq order with unique e-mails.  Returns (outcomes, created).
 
     An e-mail already stored makes every signup for it 'mail_exists'.
@@ -103,7 +108,7 @@ def signup_users(typed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFra
     reqs = credential_requests(typed, "signup_users").select("seq", "email", "has_password")
     per_email = reqs.where(F.col("email").isNotNull()).groupBy("email").agg(
         F.min(F.when(valid_signup(), F.col("seq"))).alias("winner"))
-    per_email = per_email.join(stored_emails(users), "email", "left")
+    per_email = cut(per_email.join(stored_emails(users), "email", "left"))
     j = reqs.join(per_email, "email", "left")
     taken = F.coalesce(F.col("taken"), F.lit(False))
     outcome = (F.when(F.col("email").isNotNull() & (taken | (F.col("seq") > F.col("winner"))),

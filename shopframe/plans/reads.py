@@ -12,6 +12,8 @@ from shopframe.operators import reports as Rep
 from shopframe.operators import requests as R
 from shopframe.operators import users as U
 from shopframe.plans.inputs import ShopData
+from shopframe.session import run_folder
+from shopframe.sources.sinks import Materialiser
 
 
 # Products and orders -----------------------------------------------------
@@ -140,7 +142,8 @@ def check_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.first_per_email(ShopData(spark, data_dir).requests("signup_users"))
+    cut = Materialiser(run_folder(spark, "first-per-email"))
+    return U.first_per_email(ShopData(spark, data_dir).requests("signup_users"), cut)
 
 
 def verify_logins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,7 +205,7 @@ def signup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = ShopData(spark, data_dir)
     root = run_folder(spark, "signup-users")
-    outcomes, created = U.signup_users(d.requests("signup_users"), d.users)
+    outcomes, created = U.signup_users(d.requests("signup_users"), d.users, Materialiser(f"{root}/work"))
     write_table(outcomes, f"{root}/outcomes")
     _write_accounts(d, f"{root}/created", created, "overwrite")
     return _read(spark, f"{root}/outcomes")
