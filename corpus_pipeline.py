@@ -39,11 +39,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add token ids, and whether they decode to the text they came from."""
+    """Add token ids as ``ids``, and as ``round_trip`` whether they decode to the text they came from.
+
+    Earlier columns of these two names are replaced.
+    """
     rank_file = byte_bpe.default_rank_file()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, rank_file), rank_file)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", same).drop("decoded")
+    # Longer than every column name, so none of them.
+    decoded = max(docs.columns, key=len) + "_decoded"
+    tokens = byte_bpe.decode(byte_bpe.encode(docs, rank_file), rank_file, decoded=decoded)
+    same = F.col(decoded) == F.coalesce("text", F.lit("")).cast("binary")
+    return tokens.withColumn("round_trip", same).drop(decoded)
 
 
 STAGES = [

@@ -134,10 +134,11 @@ def mix_documents(docs: DataFrame, work: Workspace, **settings) -> DataFrame:
         F.min("source").alias("source"), F.sum(count_words(F.col("text"))).alias("size")))
     copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
     planned = plan_mixture(sized, **settings).where(F.col("size") > 0) \
-        .select(F.col("doc_id").alias("_id"), copies.alias("_copies")).where("_copies > 0")
-    return docs.join(planned, docs["doc_id"].eqNullSafe(planned["_id"])) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))) \
-        .select(*[docs[c] for c in docs.columns])
+        .select("doc_id", copies.alias("copies")).where("copies > 0")
+    # Packed, the documents may have columns of any name.
+    packed = docs.select("doc_id", F.struct("*").alias("doc"))
+    return packed.join(planned, packed["doc_id"].eqNullSafe(planned["doc_id"])) \
+        .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

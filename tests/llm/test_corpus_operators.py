@@ -184,11 +184,11 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
     words = "the of and to in is that was for on river boat mill wind bank eagle town sail noon fish".split()
     texts = [" ".join(r.choices(words, k=80)) for _ in range(40)]
     texts += [texts[0], texts[1] + " more", None, "", "short", "$$ " * 90, texts[2] + " write to ann@example.com"]
-    rows = [(i, t, None if i % 7 == 0 else "en", None if i % 5 == 0 else f"s{i % 3}", zlib.crc32(b"x"), i) for i, t in enumerate(texts)]
-    schema = "doc_id long, text string, lang string, source string, n_chars long, _gone long"
+    rows = [(i, t, None if i % 7 == 0 else "en", None if i % 5 == 0 else f"s{i % 3}", zlib.crc32(b"x"), i, i, i) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _gone long, _copies long, decoded long"
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
-    assert list(out.columns) == ["doc_id", "text", "lang", "source", "n_chars", "_gone", "ids", "round_trip"]
+    assert list(out.columns) == ["doc_id", "text", "lang", "source", "n_chars", "_gone", "_copies", "decoded", "ids", "round_trip"]
     assert out.round_trip.all() and set(out.doc_id) <= set(range(40)) and (out.n_chars == out.text.str.len()).all()
     empty = tmp_path / "empty"
     spark.createDataFrame([], schema).write.parquet(str(empty / "documents.parquet"))
