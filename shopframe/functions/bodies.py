@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 JSON_START = r"^[ \t\n\r]*[\[{]"
 
 
-def media_type(content_type: Column) -> Column:
-    return F.lower(F.trim(F.split_part(content_type, F.lit(";"), F.lit(1))))
-
-
 def parse_json_body(body: Column) -> Column:
     """VARIANT of a strict JSON object or array body, else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
