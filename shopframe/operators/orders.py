@@ -141,6 +141,27 @@ def dangling_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     return agg.join(products.select(F.col("_id").alias("product")), "product", "left_anti")
 
 
+def month_of_id(_id: F.Column) -> F.Column:
+    """First day of the UTC month in which a document id was made; null for other ids.
+
+    The first 8 hex digits of an id are the second of its creation since 1970.
+    """
+    second = F.conv(F.substring(F.when(ids.is_object_id(_id), _id), 1, 8), 16, 10).cast("long")
+    return F.trunc(F.date_from_unix_date(F.floor(second / 86400).cast("int")), "month")
+
+
+def monthly_product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per month and product, at the products' present prices.
+
+    Orders of deleted products count too, without a name or revenue.
+    """
+    sold = orders.groupBy(month_of_id(F.col("_id")).alias("month"), "product").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("units"))
+    known = products.select(F.col("_id").alias("product"), "name", "price")
+    return sold.join(known, "product", "left").select(
+        "month", "product", "name", "orders", "units", (F.col("units") * F.col("price")).alias("revenue"))
+
+
 def top_products_by_orders(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The k product ids with the most orders (ties by id), ranked, with names."""
     top = orders.groupBy("product").agg(F.count(F.lit(1)).alias("orders")) \
@@ -195,3 +216,14 @@ SELECT CAST(rank AS INTEGER) AS rank, r.product, p.name, r.orders
 FROM r LEFT JOIN product_docs p ON p._id = r.product
 WHERE rank <= 10
 """
+
+MONTHLY_PRODUCT_SALES_SQL = """
+WITH o AS (
+  SELECT CASE WHEN regexp_full_match(_id, '[0-9a-fA-F]{24}')
+              THEN CAST(date_trunc('month', make_timestamp(CAST('0x' || left(_id, 8) AS BIGINT) * 1000000)) AS DATE)
+         END AS month, product, quantity
+  FROM order_docs),
+s AS (SELECT month, product, count(*) AS orders, coalesce(sum(quantity), 0) AS units FROM o GROUP BY ALL)
+SELECT month, product, name, orders, units, units * price AS revenue
+FROM s LEFT JOIN product_docs p ON p._id = s.product
+"""

@@ -78,6 +78,11 @@ def top_products_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.top_products_by_orders(d.orders, d.products)
 
 
+def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = ShopData(spark, data_dir)
+    return O.monthly_product_sales(d.orders, d.products)
+
+
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.hot_products(ShopData(spark, data_dir).orders, 0.01)
 

@@ -18,6 +18,7 @@ from shopframe import config, schemas
 from shopframe.operators import demand, history
 from shopframe.operators import orders as O
 from shopframe.operators import products as P
+from shopframe.operators import replies
 from shopframe.operators import reports as Rep
 from shopframe.operators import requests as R
 from shopframe.operators import statuses as St
@@ -473,3 +474,17 @@ def export_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.text([f"{root}/orders", f"{root}/products"])
     return lines.select(F.from_json("value", RECEIPT_SCHEMA).alias("r")).select(
         "r.seq", "r.action", "r.status", "r.body")
+
+
+def export_change_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reply to every update and delete that succeeded, one JSON document
+    per line; returns the written lines as seq, action, message, request_type, request_url."""
+    d = ShopData(spark, data_dir)
+    root = run_folder(spark, "change-replies")
+    typed = d.requests("update_products", *replies.DELETE_REPLIES)
+    write_table(P.patch_outcomes(typed), f"{root}/patches")
+    # Documents leave out the request where there is none, as the shop does.
+    replies.change_replies(typed, _read(spark, f"{root}/patches"), d.base_url) \
+        .write.option("ignoreNullFields", "true").json(f"{root}/replies")
+    return spark.read.schema(replies.REPLY_SCHEMA).json(f"{root}/replies").select(
+        "seq", "action", "message", F.col("request.type").alias("request_type"), F.col("request.url").alias("request_url"))

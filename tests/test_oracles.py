@@ -16,6 +16,7 @@ CASES = {
     "orders_per_product": (reads.orders_per_product, orders.ORDERS_PER_PRODUCT_SQL),
     "dangling_orders": (reads.dangling_orders, orders.DANGLING_ORDERS_SQL),
     "top_products_by_orders": (reads.top_products_by_orders, orders.TOP_PRODUCTS_SQL),
+    "monthly_product_sales": (reads.monthly_product_sales, orders.MONTHLY_PRODUCT_SALES_SQL),
     "screen_uploads": (reads.screen_uploads, images.SCREENED_UPLOADS_SQL),
     "ingest_images": (reads.ingest_images, images.UPLOADED_IMAGES_SQL),
     "fetch_images": (reads.fetch_images, images.PRODUCT_IMAGES_SQL),
