@@ -5,6 +5,9 @@ phrases) and each rule compares one measure with its limits.  Everything runs
 as built-in column expressions inside a single projection: no shuffle, no
 user function, no second read.
 
+The stop words are those of four languages in Latin script.  A text mostly in
+another script has no ``stop_word_ratio`` (null), and no rule on it applies.
+
 Defined results: a null or empty text has no words and fails ``too_short``;
 a ratio over zero words or lines is 0; further columns are kept unless a
 measure has the same name, which then replaces them.
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from shopframe.llm.corpus import NOT_WORD, WORD, read_corpus
 
 SYMBOL = r"[#*$%&|<>]"
+LATIN = r"\p{IsLatin}"
+OTHER_LETTER = r"[\p{L}&&[^\p{IsLatin}]]"
 
 # Up to this many repeated phrases of a text are looked up in a list, more are found by sorting.
 FEW = 32
@@ -35,7 +40,7 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A text fails when ``measure`` lies outside ``least`` to ``most``."""
+    """A text fails when ``measure`` lies outside ``least`` to ``most``; one that is null fails nothing."""
 
     name: str
     measure: str
@@ -104,6 +109,11 @@ def measure(text: Column) -> Column:
     def ratio(part: Column, whole: Column) -> Column:
         return F.when(whole > 0, part / whole).otherwise(0.0)
 
+    def other_script(c: Column) -> Column:
+        # Letters are counted only in texts with few stop words.
+        return (c["n_stop_words"] * 10 < c["n_words"]) & (
+            F.regexp_count(text, F.lit(OTHER_LETTER)) > F.regexp_count(text, F.lit(LATIN)))
+
     def measures(w: Column, ln: Column) -> Column:
         counted = F.struct(
             F.size(w).cast("long").alias("n_words"),
@@ -121,7 +131,7 @@ def measure(text: Column) -> Column:
             ratio(c["word_chars"], c["n_words"]).alias("mean_word_chars"),
             ratio(c["n_symbols"], c["n_words"]).alias("symbol_ratio"),
             ratio(c["n_exclamations"], c["n_words"]).alias("exclamation_ratio"),
-            ratio(c["n_stop_words"], c["n_words"]).alias("stop_word_ratio"),
+            F.when(~other_script(c), ratio(c["n_stop_words"], c["n_words"])).alias("stop_word_ratio"),
             ratio(c["n_repeat_words"], c["n_words"]).alias("repeated_word_ratio"),
             ratio(c["n_dup_lines"], c["n_lines"]).alias("repeated_line_ratio"),
         ))

@@ -37,8 +37,8 @@ def test_quality_measures_equal_brute_force(spark):
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
         windows = collections.Counter(zip(words, words[1:], words[2:]))
         covered = {j for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for j in (i, i + 1, i + 2)}
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == \
-            (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == \
+            (len(words), sum(map(len, words)), sum(text.count(x) for x in "#*$%&|<>"), len(lines) - len(set(lines)), len(covered))
         assert r.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
         assert not (r.base_failed and r.kept)
 
@@ -53,6 +53,15 @@ def test_quality_rules_keep_prose_and_further_columns(spark):
     assert rows[0].n_words == len(prose.split())
 
 
+def test_stop_words_are_asked_for_only_in_latin_script(spark):
+    def words(letters):
+        return " ".join(letters[i % 7:i % 7 + 3] + letters[i // 7:i // 7 + 4] for i in range(60))
+    russian, greek, latin = words("бвгджзклмнпрстфх"), words("βγδζθκλμνξπρστφχ"), words("bcdfghjkmpqrtvwz")
+    rows = quality_rules.apply_rules(_docs(spark, [russian, greek, latin, " ".join([russian, latin, latin.upper()]), " ".join(map(str, range(100, 160)))]))
+    got = [(r.kept, r.failed, r.stop_word_ratio) for r in rows.orderBy("id").collect()]
+    assert got == [(True, [], None)] * 2 + [(False, ["few_stop_words"], 0.0)] * 3
+
+
 def _base_spans(t):
     """The four base kinds by plain regular expressions."""
     out = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", t)]
