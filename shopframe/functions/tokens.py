@@ -55,6 +55,12 @@ def token_word(authorization: Column) -> Column:
     return F.when(w != "", w)
 
 
+def named_user(authorization: Column) -> Column:
+    """The userId in a header's token, whether or not the token is valid; null if it cannot be read."""
+    parts = F.split(token_word(authorization), r"\.")
+    return F.when(F.size(parts) == 3, F.try_variant_get(_b64url_json(F.get(parts, 1)), "$.userId", "string"))
+
+
 def with_token_check(df: DataFrame, authorization: str, ts: str, key: str,
                      out: str = "access") -> DataFrame:
     """Adds ``out``: struct(reason, allowed, email, user_id, iat, exp).

@@ -1,7 +1,7 @@
 """What products were called and cost at any point of the request log.
 
-Both jobs read one table of changes: a product's name and price at its creation
-(or in the snapshot), and every later patch that sets either while it exists.
+All jobs read one table of changes: a product's fields at its creation (or in the
+snapshot), and every later patch that sets any of them while it exists.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ Cut = Callable[[DataFrame], DataFrame]
 
 
 def product_changes(replay: ProductReplay) -> DataFrame:
-    """product_id, birth, and ``set_name`` and ``set_price`` as struct(value), null if unchanged."""
+    """product_id, birth, and ``set_name``, ``set_price`` and ``set_image`` as struct(value), null if not set."""
     born = replay.lifetimes.select(
         F.col("_id").alias("product_id"), "birth",
-        F.struct(F.col("name").alias("value")).alias("set_name"), F.struct(F.col("price").alias("value")).alias("set_price"))
-    return born.unionByName(replay.applied.select("product_id", F.col("seq").alias("birth"), "set_name", "set_price"))
+        F.struct(F.col("name").alias("value")).alias("set_name"), F.struct(F.col("price").alias("value")).alias("set_price"),
+        F.struct(F.col("productImage").alias("value")).alias("set_image"))
+    return born.unionByName(replay.applied.select("product_id", F.col("seq").alias("birth"), "set_name", "set_price", "set_image"))
 
 
 def price_history(replay: ProductReplay, cut: Cut, width: int = STRIPE) -> DataFrame:

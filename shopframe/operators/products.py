@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopframe.config import UPLOAD_LIMIT_BYTES, ACCEPTED_IMAGE_TYPES
 from shopframe.functions import ids, images
 from shopframe.functions.values import cast_number
+from shopframe.functions.words import words_of
 from shopframe.operators.requests import body_is_array, body_is_object, with_body_fields
 
 PRODUCT_FIELDS = ("name", "price", "productImage")
@@ -293,6 +294,17 @@ def delete_products(products: DataFrame, typed: DataFrame) -> tuple[DataFrame, D
     return remove_keys(products, deletes), deletes.select("seq", "target_id", "outcome")
 
 
+def index_names(products: DataFrame) -> DataFrame:
+    """word, product_id, positions, products: where each word stands in the product names.
+
+    Words are counted from 1; ``products`` is the number of names that hold the
+    word.  Names without a word give no row.
+    """
+    placed = products.select(F.col("_id").alias("product_id"), F.posexplode(words_of(F.col("name"))).alias("place", "word"))
+    held = placed.groupBy("word", "product_id").agg(F.sort_array(F.collect_list(F.col("place") + 1)).alias("positions"))
+    return held.join(held.groupBy("word").agg(F.count("*").alias("products")), "word")
+
+
 # Reference SQL (DuckDB, tables as views under their dump names) for the
 # listings above, used to test them.
 PRODUCT_LISTING_SQL = """

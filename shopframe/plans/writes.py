@@ -246,6 +246,18 @@ def export_product_listing(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("request.url").alias("request_url"))
 
 
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write an index of all product names by word, each word's rows together.
+
+    Rows are sorted in ranges, so a word that very many names hold spans
+    several files that follow each other.
+    """
+    path = f"{run_folder(spark, 'search-index')}/words"
+    index = P.index_names(ShopData(spark, data_dir).products).select("word", "product_id", "positions", "products")
+    write_table(index.repartitionByRange("word", "product_id").sortWithinPartitions("word", "product_id"), path)
+    return _read(spark, path)
+
+
 # Replay of the whole log ----------------------------------------------------
 
 def replay_into(spark: SparkSession, d: ShopData, typed: DataFrame, store: TableStore,
