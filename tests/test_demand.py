@@ -12,7 +12,7 @@ from shopframe.plans import writes
 from shopframe.sources.sinks import Materialiser
 from tests import model as M
 from tests.conftest import scale_dir
-from tests.test_requests import case, check  # noqa: F401
+from tests.test_requests import case, check
 
 
 def _companions(bought):
@@ -42,7 +42,7 @@ def test_companions_equal_brute_force(spark, tmp_path, most_paired):
     assert also_bought(df.where("false"), Materialiser(str(tmp_path / "none"))).count() == 0
 
 
-def test_companions_in_the_log(spark, case):  # noqa: F811
+def test_companions_in_the_log(spark, case):
     data_dir, reqs = case
     stored = pd.read_parquet(f"{data_dir}/product_docs.parquet").set_index("_id")["name"]
     bought = []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopframe.operators.timelines import first_after, latest_before, number_in_order
 from shopframe.plans import writes
 from tests import model as M
-from tests.test_requests import case, check  # noqa: F401
+from tests.test_requests import case, check
 
 
 @pytest.mark.parametrize("width", [7, 1000])
@@ -82,7 +82,7 @@ def _prices_and_invoices(data_dir, reqs):
     return [(k, i, *v) for k, vs in versions.items() for i, v in enumerate(vs, 1)], invoices
 
 
-def test_price_history_and_invoices(spark, case):  # noqa: F811
+def test_price_history_and_invoices(spark, case):
     data_dir, reqs = case
     prices, invoices = _prices_and_invoices(data_dir, reqs)
     history = writes.price_history(spark, data_dir)

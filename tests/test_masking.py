@@ -14,7 +14,7 @@ from shopframe import schemas
 from shopframe.functions.masking import prune_form, prune_json
 from shopframe.plans import writes
 from tests import model as M
-from tests.test_requests import case  # noqa: F401
+from tests.test_requests import case
 
 
 def test_fields_are_pruned_at_any_depth():
@@ -38,7 +38,7 @@ def _pruned(value):
     return [_pruned(v) for v in value] if isinstance(value, list) else value
 
 
-def test_masked_log(spark, case):  # noqa: F811
+def test_masked_log(spark, case):
     data_dir, reqs = case
     got = {r.seq: r for r in writes.mask_request_log(spark, data_dir).collect()}
     assert len(got) == len(reqs)

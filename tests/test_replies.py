@@ -8,12 +8,12 @@ from shopframe.operators import orders as O
 from shopframe.operators.replies import DELETE_REPLIES, change_replies
 from shopframe.plans import writes
 from tests import model as M
-from tests.test_requests import case, check  # noqa: F401
+from tests.test_requests import case, check
 
 BASE = "http://localhost:3000"
 
 
-def test_export_change_replies(spark, case):  # noqa: F811
+def test_export_change_replies(spark, case):
     data_dir, reqs = case
     want = []
     for r in reqs:
