@@ -9,12 +9,9 @@ agree in at least 17 bytes on one side of it.  So an anchor matters only if
 another document has it with the same 17 bytes before or behind it (a side),
 and then only the excerpt around it that a string with this anchor can reach.
 
-Comparison.  Excerpts with the same anchor are compared in a suffix array.
-Its longest common prefixes are derived from the Burrows-Wheeler transform by
-increasing value: a boundary of value v - 1 between two suffixes becomes one
-of value v between their extensions by the same character to the left.  The
-expansion stops at ``LENGTH``; suffixes with no boundary between them share
-that many bytes, and the smallest id among them is known.
+Comparison.  Excerpts with the same anchor are compared in a suffix array,
+sorted as deep as ``LENGTH`` by prefix doubling.  Its last ranks tell which
+suffixes share that many bytes, and so the smallest id among them.
 
 Hot sides.  A side with very many occurrences, as at the edges of a
 passage that a large share of the documents hold, has too many excerpts for one
@@ -271,45 +268,40 @@ def _ask_strings(parts: int):
     return ask
 
 
-def suffix_order(symbols: np.ndarray, longest: int) -> np.ndarray:
-    """The suffix array of a text in which no string longer than ``longest`` repeats, by doubling."""
+def suffix_order(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes in order of their first ``length`` symbols, and a number for each that grows where these change.
+
+    They are sorted by a few symbols at first.  Every further round sorts by
+    twice as many, the last by what is missing, from the ranks of the round
+    before.  It moves only suffixes that were equal so far.
+    """
     size, top = len(symbols), int(symbols.max()) + 2
-    if top ** 3 >= 1 << 63:
+    width = 4 if top ** 4 < 1 << 63 else 3
+    if top ** width >= 1 << 63:
         raise OverflowError("too many different symbols for 64-bit sort keys")
-    padded = np.concatenate([symbols + 1, np.zeros(2, np.int64)])
-    key, width = (padded[:-2] * top + padded[1:-1]) * top + padded[2:], 3
+    padded = np.concatenate([symbols + 1, np.zeros(width - 1, np.int64)])
+    key = padded[:size]
+    for i in range(1, width):
+        key = key * top + padded[i:size + i]
+    order, places = np.argsort(key), np.arange(size)
+    moved, ranked = order, key[order]
+    # A suffix's rank is the first place of those equal to it; beyond the end it is -1.
+    rank, first = np.full(size + length, -1), np.zeros(size, np.int64)
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        new = np.concatenate([[False], ranked[1:] != ranked[:-1]])
-        rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(new)
-        if width > longest or new[1:].all():
-            return order
-        key = rank * (size + 1) + np.concatenate([rank[width:] + 1, np.zeros(min(width, size), np.int64)])
-        width *= 2
-
-
-def repeated_intervals(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Number the suffixes, in suffix array order, so that equal numbers share ``length`` symbols.
-
-    ``boundary[r]`` tells that ranks r - 1 and r are known to differ within
-    the length.  Extending two suffixes by the same symbol to the left moves
-    the boundaries between them one symbol deeper.
-    """
-    transform = symbols[order - 1]
-    source = np.argsort(transform, kind="stable")
-    boundary = np.ones(len(order), bool)
-    boundary[1:] = transform[source[1:]] != transform[source[:-1]]
-    undecided = np.flatnonzero(~boundary)
-    for _ in range(1, length):
-        passed = np.cumsum(boundary)
-        differs = passed[source[undecided]] > passed[source[undecided - 1]]
-        if not differs.any():
-            break
-        boundary[undecided[differs]] = True
-        undecided = undecided[~differs]
-    return np.cumsum(boundary) - 1
+        new = np.diff(ranked, prepend=~ranked[:1]) != 0
+        first[places] = places[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        rank[moved] = first[places]
+        equal = ~new | ~np.append(new[1:], True)
+        places = places[equal]
+        if width >= length or not len(places):
+            return order, np.cumsum(np.diff(first, prepend=0) != 0)
+        step = min(width, length - width)
+        moved = order[places]
+        key = first[places] * (size + 1) + rank[moved + step] + 1
+        by_key = np.argsort(key)
+        moved, ranked = moved[by_key], key[by_key]
+        order[places] = moved
+        width += step
 
 
 def earliest_per_window(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -320,8 +312,7 @@ def earliest_per_window(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
     # Each excerpt ends in a symbol of its own, so no match runs beyond it.
     symbols = np.concatenate([records[:, :WIDTH].astype(np.int64) + len(records), np.arange(len(records))[:, None]], axis=1)[used]
     row, column = np.nonzero(used)
-    order = suffix_order(symbols, WIDTH)
-    group = repeated_intervals(symbols, order, LENGTH)
+    order, group = suffix_order(symbols, LENGTH)
     begins = np.flatnonzero(np.diff(group, prepend=-1))
     least = np.empty(len(order), np.int64)
     least[order] = np.minimum.reduceat(ids[row[order]], begins)[group]

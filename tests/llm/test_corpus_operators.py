@@ -114,6 +114,17 @@ def test_too_many_excerpts_for_a_sort_key_raise():
         repeated_passages.suffix_order(np.array([2_100_000, 5]), 84)
 
 
+def test_suffixes_are_sorted_and_numbered_by_their_first_symbols():
+    r = np.random.default_rng(3)
+    # Long repeats, and an end that occurs only once.
+    symbols = np.concatenate([np.tile(r.integers(0, 3, 70), 4), r.integers(0, 3, 200), [9]])
+    for length in (4, 7, 50):
+        order, group = repeated_passages.suffix_order(symbols, length)
+        heads = [tuple(symbols[i:i + length]) for i in order]
+        assert heads == sorted(heads)
+        assert group.tolist() == np.cumsum([0] + [a != b for a, b in zip(heads, heads[1:])]).tolist()
+
+
 def _links_of(spark, x, label=1):
     df = spark.createDataFrame([(i, v.tolist(), label) for i, v in enumerate(x)], "id long, vector array<double>, label int")
     return {r.id: (r.n_links, r.component_id) for r in embedding_dedup.link_vectors(df, Workspace(spark, "test")).collect()}
