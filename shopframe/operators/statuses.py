@@ -60,22 +60,26 @@ def item_reads(typed: DataFrame, action: str, lifetimes: DataFrame) -> DataFrame
     return j.select("seq", outcome.alias("outcome"))
 
 
-def logins_at_seq(typed: DataFrame, accounts: DataFrame) -> DataFrame:
+def logins_at_seq(typed: DataFrame, accounts: DataFrame, signups: DataFrame, logins: DataFrame) -> DataFrame:
     """seq and outcome ('ok' or 'auth_failed') of each login, against the
     account holding the e-mail at the request's seq.
 
-    ``accounts``: _id, email, birth, death, ``hash`` (stored password hash)
-    and ``plain`` (the signup password of an account created in the log).
+    ``accounts``: email, birth, death and ``hash`` (stored password hash).
+    ``signups`` and ``logins`` are typed requests that were not stored; an
+    account created in the log has the password of its signup.
     E-mails are unique among live accounts, so the latest account born
-    before a login is the only one that can be alive at its seq.
+    before a login is the only one that can be alive at its seq.  It is found
+    without passwords, which then join only the logins that reached one.
     """
-    attempts = credential_requests(typed, "verify_logins").select("seq", "email", "password")
-    claims = accounts.select("email", "birth", F.struct("death", "hash", "plain").alias("latest"))
-    j = latest_before(attempts, claims, "email")
+    attempts = credential_requests(typed, "verify_logins").select("seq", "email")
+    claims = accounts.select("email", "birth", F.struct("death", "hash", F.col("birth").alias("born")).alias("latest"))
     alive = F.col("latest").isNotNull() & (F.col("latest.death").isNull() | (F.col("seq") < F.col("latest.death")))
-    known = alive & F.col("password").isNotNull()
-    ok = (known & F.coalesce(F.col("latest.plain") == F.col("password"), F.lit(False))) \
-        | passwords.verify_password(F.when(known, F.col("latest.hash")), F.col("password"))
+    j = latest_before(attempts, claims, "email").select(
+        "seq", F.when(alive, F.col("latest.hash")).alias("hash"), F.when(alive, F.col("latest.born")).alias("birth"))
+    plains = credential_requests(signups, "signup_users").select(F.col("seq").alias("birth"), F.col("password").alias("plain"))
+    submitted = credential_requests(logins, "verify_logins").select("seq", "password")
+    j = j.join(plains, "birth", "left").join(submitted, "seq", "left")
+    ok = F.coalesce(F.col("plain") == F.col("password"), F.lit(False)) | passwords.verify_password(F.col("hash"), F.col("password"))
     return j.select("seq", F.when(ok, F.lit("ok")).otherwise(F.lit("auth_failed")).alias("outcome"))
 
 
@@ -128,14 +132,9 @@ def statuses_per_action_daily(statuses: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests"))
 
 
-def accounts_with_secrets(lifetimes: DataFrame, stored: DataFrame, signups: DataFrame) -> DataFrame:
-    """Account lifetimes with the stored hash of snapshot accounts and the
-    signup password of every account created in the log, deleted ones too.
-    ``signups`` are typed requests that were not stored."""
-    hashes = stored.select("_id", F.col("password").alias("hash"))
-    plains = credential_requests(signups, "signup_users").select(
-        F.col("seq").alias("birth"), F.col("password").alias("plain"))
-    return lifetimes.join(hashes, "_id", "left").join(plains, "birth", "left")
+def accounts_with_hashes(lifetimes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Account lifetimes with the stored hash of snapshot accounts."""
+    return lifetimes.join(stored.select("_id", F.col("password").alias("hash")), "_id", "left")
 
 
 def files_with_birth(store: DataFrame, product_lifetimes: DataFrame) -> DataFrame:

@@ -28,3 +28,8 @@ def test_account_replay_types_account_requests_only(spark, tmp_path):
     data_dir = _shop(spark, tmp_path / "shop", REQUESTS)
     assert _typed_tables(spark, writes.users_after_log, data_dir) == [[1, 3]]
     assert _typed_tables(spark, writes.account_lifetimes, data_dir) == [[1, 3]]
+
+
+def test_statuses_type_the_log_once(spark, tmp_path):
+    data_dir = _shop(spark, tmp_path / "shop", REQUESTS)
+    assert _typed_tables(spark, writes.request_statuses, data_dir) == [[1, 2, 3, 4]]
