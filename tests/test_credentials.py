@@ -3,6 +3,7 @@
 All accounts, passwords and requests here are made up for the test.
 """
 
+import ctypes.util
 import glob
 import hashlib
 import json
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopframe import schemas
-from shopframe.functions.passwords import verify_password
+from shopframe.functions.passwords import fastest_scrypt, verify_password
 from shopframe.plans import writes
 from shopframe.plans.inputs import ShopData
 from tests.conftest import scale_dir
@@ -44,6 +45,19 @@ def test_hash_with_high_cost_verifies(spark):
     assert [r[0] for r in df.select(verify_password(F.col("h"), F.col("p"))).collect()] == [True, False]
 
 
+@pytest.mark.parametrize("installed", [True, False])
+def test_keys_are_the_same_with_and_without_libsodium(monkeypatch, installed):
+    if not installed:
+        monkeypatch.setattr(ctypes.util, "find_library", lambda name: None)
+    scrypt = fastest_scrypt()()
+    assert (scrypt.__name__ == "native") == bool(ctypes.util.find_library("sodium"))
+    # The third test vector of RFC 7914, then passwords made up for the test.
+    assert scrypt(b"pleaseletmein", b"SodiumChloride", 16384, 8, 1, 64).hex().startswith("7023bdcb3afd7348461c06cd81fd38eb")
+    for password in ("", "a\0b", "p\u00e4ss\u2713", SECRET * 100):
+        secret = password.encode()
+        assert scrypt(secret, b"\0salt", 16, 8, 1, 32) == hashlib.scrypt(secret, salt=b"\0salt", n=16, r=8, p=1, dklen=32)
+
+
 def test_no_written_file_holds_a_password(spark, tmp_path):
     data_dir = _shop(spark, tmp_path / "shop", [
         (1, "POST", "/user/signup", _account("ann@example.com")),
