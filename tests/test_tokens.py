@@ -1,4 +1,4 @@
-"""Session tokens: how their parts are read.  All tokens here are made up for the test."""
+"""Session tokens: which are checked, and how their parts are read.  All tokens here are made up for the test."""
 
 import base64
 import hashlib
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopframe import schemas
 from shopframe.functions.tokens import with_token_check
+from shopframe.operators.requests import typed_requests
 
 KEY = "made-up-key"
 USER = "ÿþ?>~~"  # gives both '-' and '_' in base64url
@@ -34,3 +35,10 @@ def test_token_parts_are_read_without_a_lookup_per_character(spark):
     checked = with_token_check(_requests(spark, ("GET", "/orders")), "authorization", "ts", KEY)
     assert checked.select("access.allowed", "access.user_id").first() == (True, USER)
     assert "translate(" not in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_needed_tokens_are_checked_on_request(spark):
+    log = _requests(spark, ("GET", "/orders"), ("GET", "/products"))
+    for every_token, reasons in ((True, [None, None]), (False, [None, "missing"])):
+        typed = typed_requests(log, KEY, every_token=every_token)
+        assert [r.reason for r in typed.orderBy("seq").select("access.reason").collect()] == reasons
